@@ -139,55 +139,40 @@ def _reducer_groups(catalogue):
 
 
 def reduce_daily(samples: DataFrame, catalogue=DEFAULT_CATALOGUE) -> DataFrame:
-    """Reduce accepted samples per ``(subject_id, day, metric)``.
+    """Reduce accepted samples per ``(subject_id, day, metric)`` in one aggregation.
 
-    Sum and mean metrics go through a hash aggregate over exact decimals;
-    last-value metrics (typically a few readings a day) take the value with
-    the latest wall-clock start, ties to the greater ``(export_id, seq)``.
-    Keeping them apart leaves the bulk of the rows on the hash path, since
-    a struct ordering key forces a sort-based aggregate.
+    Sum and mean metrics use exact decimals; last-value metrics take the value
+    with the latest wall-clock start, ties to the greater ``(export_id, seq)``.
+    The struct ordering key makes this a sort-based aggregate, which still
+    runs partial (map-side) and final halves.  One aggregation means the
+    samples are parsed and deduplicated once; splitting by reducer would make
+    Catalyst push each metric filter below the dedup and parse twice.
 
     Columns: subject_id, day, metric, exact (decimal, NULL for last-value
     metrics), value (double), n_samples, duration_s.
     """
     additive, means, lasts = _reducer_groups(catalogue)
     keys = ["subject_id", "day", "metric"]
-    add = (
-        samples.where(F.col("metric").isin(additive))
-        .groupBy(*keys)
-        .agg(
-            F.sum("value").alias("total"),
-            F.avg("value").alias("mean"),
-            F.count(F.lit(1)).alias("n_samples"),
-            F.sum("duration_s").alias("duration_s"),
-        )
-        .select(
-            *keys,
-            F.when(F.col("metric").isin(means), F.col("mean"))
-            .otherwise(F.col("total"))
-            .cast("decimal(38,14)")
-            .alias("exact"),
-            "n_samples",
-            "duration_s",
-        )
-        .withColumn("value", F.col("exact").cast("double"))
+    g = samples.groupBy(*keys).agg(
+        F.sum("value").alias("total"),
+        F.avg("value").alias("mean"),
+        F.count(F.lit(1)).alias("n_samples"),
+        F.sum("duration_s").alias("duration_sum"),
+        F.max_by(F.struct("value_dbl", "duration_s"), F.struct("tod_us", "export_id", "seq")).alias("pick"),
     )
-    last = (
-        samples.where(F.col("metric").isin(lasts))
-        .groupBy(*keys)
-        .agg(
-            F.max_by(F.struct("value_dbl", "duration_s"), F.struct("tod_us", "export_id", "seq")).alias("pick"),
-            F.count(F.lit(1)).alias("n_samples"),
-        )
-        .select(
-            *keys,
-            F.lit(None).cast("decimal(38,14)").alias("exact"),
-            "n_samples",
-            F.col("pick.duration_s").alias("duration_s"),
-            F.col("pick.value_dbl").alias("value"),
-        )
+    is_last = F.col("metric").isin(lasts)
+    exact = (
+        F.when(F.col("metric").isin(means), F.col("mean"))
+        .when(F.col("metric").isin(additive), F.col("total"))
+        .cast("decimal(38,14)")
+    )
+    return g.select(
+        *keys,
+        exact.alias("exact"),
+        "n_samples",
+        F.when(is_last, F.col("pick.duration_s")).otherwise(F.col("duration_sum")).alias("duration_s"),
+        F.when(is_last, F.col("pick.value_dbl")).otherwise(exact.cast("double")).alias("value"),
     )
-    return add.unionByName(last)
 
 
 def daily_long(records: DataFrame, catalogue=DEFAULT_CATALOGUE) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.operators import health as H
 from daytally.session import run_dir
-from daytally.sinks.files import write_partitioned, write_text_files
+from daytally.sinks.files import write_replacing_keys, write_text_files
 from daytally.sources.tables import read_table
 
 
@@ -16,17 +18,18 @@ def run_daily_rollup(spark: SparkSession, records: DataFrame, out_dir: str) -> D
 
     Writes the rejected catalogue records with their reasons to
     ``out_dir/quarantine``, the daily table to ``out_dir/daily`` (Parquet,
-    partitioned by subject) and one CSV file per subject, ordered by date with
-    no final newline, to ``out_dir/csv/subject_id=<id>``.  Outputs are
-    partition-overwritten per subject, so rerunning a subject replaces its
-    output.  Returns the daily table as written.
+    bucketed by subject; the rows of every subject in ``records`` replace
+    that subject's earlier rows) and one CSV file per subject, ordered by
+    date with no final newline, to ``out_dir/csv/subject_id=<id>``.
+    Rerunning a subject therefore replaces its output.  Returns the stored
+    daily table.
     """
     names = [m.name for m in H.DEFAULT_CATALOGUE]
     quarantine = H.record_rejects(records).where(H.shorten_type("type").isin(names))
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    write_partitioned(H.daily_rollup(records), f"{out_dir}/daily", ["subject_id"])
-    daily = spark.read.parquet(f"{out_dir}/daily").select(
-        F.col("subject_id").cast("long").alias("subject_id"), "Date", *names
+    staging = f"{out_dir}/staging/{uuid.uuid4().hex[:12]}"
+    daily = write_replacing_keys(H.daily_rollup(records), f"{out_dir}/daily", "subject_id", staging).select(
+        "subject_id", "Date", *names
     )
     write_text_files(H.daily_csv_lines(daily), f"{out_dir}/csv", "subject_id", "line_no")
     return daily

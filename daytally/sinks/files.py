@@ -13,9 +13,15 @@ from pyspark.sql import functions as F
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the
-    partitions present in ``df``."""
+    partitions present in ``df``.
+
+    The rows are rebalanced on the partition columns first: adaptive execution
+    then coalesces small write tasks and splits a partition value that holds
+    a large share of the rows, so each folder gets few, reasonably sized files.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_cols)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .format(fmt)
@@ -90,3 +96,38 @@ def write_text_files(
     )
     manifest.write.mode("overwrite").parquet(f"{root}/_manifest")
     return lines.sparkSession.read.parquet(f"{root}/_manifest")
+
+
+def _exists(spark, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception:
+        return False
+
+
+def write_replacing_keys(df: DataFrame, path: str, key: str, staging: str, buckets: int = 64) -> DataFrame:
+    """Store ``df`` in a table partitioned by a hash bucket of ``key``; the rows
+    of every key present in ``df`` replace all earlier rows of that key, and
+    other keys keep theirs.
+
+    Only the buckets touched by ``df`` are rewritten.  The rebuilt buckets are
+    first written to ``staging`` (a table cannot be overwritten while it is
+    being read) and then replace the live buckets.  The number of folders is
+    ``buckets``, however many keys there are.  Returns the table.
+    """
+    from pyspark.sql import functions as F
+
+    spark = df.sparkSession
+    new = df.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+    if _exists(spark, path):
+        old = (
+            spark.read.parquet(path)
+            .join(new.select("bucket").distinct(), "bucket", "left_semi")
+            .join(new.select(key).distinct(), key, "left_anti")
+            .select(*new.columns)
+        )
+        new = new.unionByName(old)
+    new.write.mode("overwrite").parquet(staging)
+    write_partitioned(spark.read.parquet(staging), path, ["bucket"])
+    return spark.read.parquet(path).drop("bucket")
