@@ -67,9 +67,15 @@ def build_digests(payloads: DataFrame) -> DataFrame:
 
     Columns: subject_id, report_date, text, n_chars.
     """
-    classified = classify_payloads(payloads)
-    keys = report_keys(payloads)
-    latest = S.latest_usable_by_feed(classified)
+    from daytally.session import shared_dir
+
+    # Every section reads the parsed payloads and the per-feed picks; they are
+    # checkpointed once (to the cluster's shared checkpoint folder) so the
+    # bodies are parsed and the picks shuffled once, not once per section.
+    shared_dir(payloads.sparkSession)
+    classified = classify_payloads(payloads).checkpoint()
+    keys = report_keys(classified)
+    latest = S.latest_usable_by_feed(classified).checkpoint()
     parts = {
         "header": S.calendar_header(keys),
         "weather": S.weather_line(latest),
