@@ -91,3 +91,24 @@ def typed_csv_lines(merged: DataFrame) -> DataFrame:
             "line"
         ),
     )
+
+
+def activity_csv_lines(merged: DataFrame) -> DataFrame:
+    """Activity merge rows as CSV lines under the header
+    ``Date,Steps,Calories,Distance(km)``; NULL is an empty cell."""
+    from daytally.functions.numbers import fixed
+
+    steps = F.when(F.col("Steps") == F.floor("Steps"), F.col("Steps").cast("long").cast("string")).otherwise(
+        float_text("Steps")
+    )
+    return merged.select(
+        "subject_id",
+        "Date",
+        F.concat_ws(
+            ",",
+            F.col("Date"),
+            F.coalesce(steps, F.lit("")),
+            F.coalesce(fixed("Calories", 1), F.lit("")),
+            F.coalesce(fixed("Distance(km)", 2), F.lit("")),
+        ).alias("line"),
+    )
