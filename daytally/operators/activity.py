@@ -55,10 +55,10 @@ def coding_time_share(sessions: DataFrame, offset_minutes: int = REPORT_OFFSET_M
 def coding_line_from_shares(shares: DataFrame) -> DataFrame:
     """``花了 H 小时 M 分钟`` (seconds only under a minute) and the first three
     named editors with their truncated shares."""
-    tops = F.filter(
-        F.array_sort(F.collect_list(F.struct("pos", "editor", "percent"))), lambda e: e["pos"] <= 3
-    )
-    per_day = shares.groupBy(*KEYS).agg(F.first("total").alias("total"), tops.alias("tops"))
+    # every day has a first editor, so keeping places 1 to 3 loses no day and
+    # bounds the collected list at three entries
+    tops = F.array_sort(F.collect_list(F.struct("pos", "editor", "percent")))
+    per_day = shares.where(F.col("pos") <= 3).groupBy(*KEYS).agg(F.first("total").alias("total"), tops.alias("tops"))
     total = F.col("total")
     h = F.floor(total / 3600)
     m = F.floor((total - h * 3600) / 60)
