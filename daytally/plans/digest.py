@@ -124,14 +124,14 @@ def write_digest_archive(digests: DataFrame, path: str) -> None:
     write_partitioned(out, path, ["year", "month", "report_date"])
 
 
+# The archive's columns; giving them on read keeps the zero-padded month
+# folder ("02") a string instead of letting partition discovery infer 2.
+ARCHIVE_SCHEMA = "subject_id BIGINT, text STRING, n_chars INT, year INT, month STRING, report_date DATE"
+
+
 def read_digest_archive(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(
-        F.col("subject_id").cast("long"),
-        F.col("report_date").cast("date"),
-        "text",
-        F.col("n_chars").cast("int"),
-        F.col("year").cast("int"),
-        F.col("month").cast("string"),
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(path).select(
+        "subject_id", "report_date", "text", "n_chars", "year", "month"
     )
 
 
