@@ -15,12 +15,19 @@ from pyspark.sql import functions as F
 
 from daytally.functions.text import col_
 
-# wall clock, optional fraction, then a +HHMM / -HHMM offset
-HEALTH_TS_RE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,9})? ([+-])([0-9]{2})([0-9]{2})$"
+# wall clock (hours 00-23, minutes and seconds 00-59), optional fraction,
+# then a +HHMM / -HHMM offset of at most 23 hours 59 minutes
+HEALTH_TS_RE = (
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])(\.[0-9]{1,9})? "
+    r"([+-])([01][0-9]|2[0-3])([0-5][0-9])$"
+)
 
 # ISO form ending in Z, or the export form with a +HHMM or +HH:MM offset
 ISO_Z_RE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,9})?Z$"
-OFFSET_TS_RE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,9})? ([+-])([0-9]{2}):?([0-9]{2})$"
+OFFSET_TS_RE = (
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])(\.[0-9]{1,9})? "
+    r"([+-])([01][0-9]|2[0-3]):?([0-5][0-9])$"
+)
 
 
 def parse_health_ts(c: Column | str, pattern: str = HEALTH_TS_RE) -> Column:
@@ -32,13 +39,14 @@ def parse_health_ts(c: Column | str, pattern: str = HEALTH_TS_RE) -> Column:
     clock) and ``instant_s`` (seconds since the epoch, offset applied).
     Invalid input gives ``valid = false`` and NULL elsewhere.
 
-    One regular expression validates the layout; the fields then sit at fixed
-    positions (the offset is the last space-separated token), so they are
-    read with cheap substrings instead of one regex match per field.
+    One regular expression validates the layout and the clock and offset
+    ranges, and a date cast rejects impossible days; so validity costs one
+    match per text.  The fields then sit at fixed positions (the offset is the
+    last space-separated token) and are read with cheap substrings.
     """
     c = col_(c)
-    matched = F.coalesce(c.rlike(pattern), F.lit(False))
-    day = F.when(matched, F.substring(c, 1, 10).try_cast("date"))
+    date = F.substring(c, 1, 10).try_cast("date")
+    valid = F.coalesce(c.rlike(pattern) & date.isNotNull(), F.lit(False))
     hh = F.substring(c, 12, 2).try_cast("int")
     mi = F.substring(c, 15, 2).try_cast("int")
     ss = F.substring(c, 18, 2).try_cast("int")
@@ -48,14 +56,12 @@ def parse_health_ts(c: Column | str, pattern: str = HEALTH_TS_RE) -> Column:
     sign = F.when(F.substring(tok, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     oh = F.substring(tok, 2, 2).try_cast("int")
     om = F.substring(tok, 4, 2).try_cast("int")
-    valid = matched & day.isNotNull() & (hh <= 23) & (mi <= 59) & (ss <= 59) & (oh <= 23) & (om <= 59)
-    valid = F.coalesce(valid, F.lit(False))
     sec_of_day = (hh * 3600 + mi * 60 + ss).cast("long")
-    wall_s = F.unix_date(day).cast("long") * 86400 + sec_of_day
+    wall_s = F.unix_date(date).cast("long") * 86400 + sec_of_day
     instant_s = wall_s - sign * (oh * 3600 + om * 60)
     return F.struct(
         valid.alias("valid"),
-        F.when(valid, day).alias("day"),
+        F.when(valid, date).alias("day"),
         F.when(valid, sec_of_day * 1000000 + frac).alias("tod_us"),
         F.when(valid, wall_s).alias("wall_s"),
         F.when(valid, instant_s).alias("instant_s"),

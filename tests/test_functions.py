@@ -49,3 +49,24 @@ def test_health_timestamps(spark):
     # 08:00 +0800 to 10:00 +0900 is one hour
     assert rows[2].p.instant_s - rows[0].p.instant_s == 3600
     assert str(rows[5].d) == "2024-03-01" and rows[6].d is None and rows[3].d is None
+
+
+def test_health_timestamp_ranges(spark):
+    texts = [
+        "2024-03-01 08:60:00 +0800",
+        "2024-03-01 08:00:60 +0800",
+        "2024-03-01 08:00:00 +2400",
+        "2024-03-01 08:00:00 +0860",
+        "2024-03-01 23:59:59.5 -2359",
+        "2024-03-01 00:00:00 -0130",
+        "2024-03-01 08:00:00 +08:00",
+    ]
+    rows = spark.createDataFrame([(t,) for t in texts], "s string").select(
+        T.parse_health_ts("s").alias("p"), T.written_date("s").alias("d")
+    ).collect()
+    assert [r.p.valid for r in rows] == [False, False, False, False, True, True, False]
+    # the fraction counts towards the time of day; the offset does not move the day
+    assert rows[4].p.tod_us == 86399 * 1000000 + 500000 and str(rows[4].p.day) == "2024-03-01"
+    assert rows[5].p.instant_s - rows[5].p.wall_s == 90 * 60
+    # the written-date reader also accepts a colon in the offset
+    assert str(rows[6].d) == "2024-03-01" and rows[0].d is None
