@@ -30,41 +30,62 @@ OFFSET_TS_RE = (
 )
 
 
-def parse_health_ts(c: Column | str, pattern: str = HEALTH_TS_RE) -> Column:
-    """Parse an export timestamp into a struct.
+def health_ts_valid(c: Column | str, pattern: str = HEALTH_TS_RE) -> Column:
+    """True when the text is a well-formed export timestamp with a real
+    calendar date, time and offset; never NULL.
 
-    Fields: ``valid`` (well formed with a real calendar date, time and offset),
-    ``day`` (date as written), ``tod_us`` (microseconds since local midnight),
-    ``wall_s`` (wall clock as seconds since 1970-01-01 00:00 of the same
-    clock) and ``instant_s`` (seconds since the epoch, offset applied).
-    Invalid input gives ``valid = false`` and NULL elsewhere.
+    One regular expression checks the layout and the clock and offset ranges,
+    and a date cast rejects impossible days, so validity costs one match.
+    """
+    c = col_(c)
+    return F.coalesce(c.rlike(pattern) & F.substring(c, 1, 10).try_cast("date").isNotNull(), F.lit(False))
 
-    One regular expression validates the layout and the clock and offset
-    ranges, and a date cast rejects impossible days; so validity costs one
-    match per text.  The fields then sit at fixed positions (the offset is the
-    last space-separated token) and are read with cheap substrings.
+
+def health_ts_fields(c: Column | str) -> Column:
+    """The fields of an export timestamp, read at their fixed positions with
+    substrings: ``day``, ``tod_us``, ``wall_s`` and ``instant_s`` (see
+    :func:`parse_health_ts`).
+
+    The fields are not guarded by validity; they are meant for rows already
+    known to be valid (garbage text gives NULL or meaningless numbers, never
+    an error), which keeps the per-row code small where it is filtered first.
     """
     c = col_(c)
     date = F.substring(c, 1, 10).try_cast("date")
-    valid = F.coalesce(c.rlike(pattern) & date.isNotNull(), F.lit(False))
     hh = F.substring(c, 12, 2).try_cast("int")
     mi = F.substring(c, 15, 2).try_cast("int")
     ss = F.substring(c, 18, 2).try_cast("int")
-    tok = F.regexp_replace(F.substring_index(c, " ", -1), ":", "")
-    frac_txt = F.substring(c, 21, F.length(c) - 21 - F.length(F.substring_index(c, " ", -1)))
+    # the offset token is "+HHMM" (or "+HH:MM"): sign, hours after it, minutes last
+    tok = F.substring_index(c, " ", -1)
+    frac_txt = F.substring(c, 21, F.length(c) - 21 - F.length(tok))
     frac = F.substring(F.concat(frac_txt, F.lit("000000")), 1, 6).try_cast("long")
     sign = F.when(F.substring(tok, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     oh = F.substring(tok, 2, 2).try_cast("int")
-    om = F.substring(tok, 4, 2).try_cast("int")
+    om = F.substring(tok, -2, 2).try_cast("int")
     sec_of_day = (hh * 3600 + mi * 60 + ss).cast("long")
     wall_s = F.unix_date(date).cast("long") * 86400 + sec_of_day
-    instant_s = wall_s - sign * (oh * 3600 + om * 60)
+    return F.struct(
+        date.alias("day"),
+        (sec_of_day * 1000000 + frac).alias("tod_us"),
+        wall_s.alias("wall_s"),
+        (wall_s - sign * (oh * 3600 + om * 60)).alias("instant_s"),
+    )
+
+
+def parse_health_ts(c: Column | str, pattern: str = HEALTH_TS_RE) -> Column:
+    """Parse an export timestamp into a struct.
+
+    Fields: ``valid`` (well formed with a real calendar date, time and offset),
+    ``day`` (date as written), ``tod_us`` (microseconds since local midnight),
+    ``wall_s`` (wall clock as seconds since 1970-01-01 00:00 of the same
+    clock) and ``instant_s`` (seconds since the epoch, offset applied).
+    Invalid input gives ``valid = false`` and NULL elsewhere.
+    """
+    valid = health_ts_valid(c, pattern)
+    f = health_ts_fields(c)
     return F.struct(
         valid.alias("valid"),
-        F.when(valid, date).alias("day"),
-        F.when(valid, sec_of_day * 1000000 + frac).alias("tod_us"),
-        F.when(valid, wall_s).alias("wall_s"),
-        F.when(valid, instant_s).alias("instant_s"),
+        *[F.when(valid, f[name]).alias(name) for name in ("day", "tod_us", "wall_s", "instant_s")],
     )
 
 

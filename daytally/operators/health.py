@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from daytally.functions.numbers import EXACT_DECIMAL, FINITE_NUMBER_RE, round_binary
 from daytally.functions.text import strip_ws
-from daytally.functions.timestamps import parse_health_ts
+from daytally.functions.timestamps import health_ts_fields, health_ts_valid
 
 
 @dataclass(frozen=True)
@@ -67,23 +67,29 @@ def shorten_type(c: Column | str, enabled: bool = True) -> Column:
 
 
 def with_validation(records: DataFrame, catalogue=DEFAULT_CATALOGUE) -> DataFrame:
-    """Add ``metric``, parsed ``start``/``end`` structs and a rejection ``reason``.
+    """Add ``metric``, ``start``/``end`` timestamp fields and a rejection ``reason``.
 
     The first failing check wins: ``bad_start``, ``bad_end``, ``missing_value``,
     then ``bad_value`` for catalogue metrics whose value is not a finite
     number.  Other types pass with any non-null value.  ``reason`` is NULL for
-    accepted rows.
+    accepted rows.  The ``start``/``end`` fields are meaningful only on
+    accepted rows: the rejection filter runs first and the fields are then
+    read without a validity guard, which keeps the fused per-row code small.
     """
     names = [m.name for m in catalogue]
-    metric = shorten_type("type")
-    start = parse_health_ts("start_date")
-    end = parse_health_ts("end_date")
     df = records.withColumns(
-        {"metric": metric, "start": start, "end": end, "value_text": strip_ws("value")}
+        {
+            "metric": shorten_type("type"),
+            "start_ok": health_ts_valid("start_date"),
+            "end_ok": health_ts_valid("end_date"),
+            "start": health_ts_fields("start_date"),
+            "end": health_ts_fields("end_date"),
+            "value_text": strip_ws("value"),
+        }
     ).withColumn("number_ok", F.coalesce(F.col("value_text").rlike(FINITE_NUMBER_RE), F.lit(False)))
     reason = (
-        F.when(~F.col("start.valid"), F.lit("bad_start"))
-        .when(~F.col("end.valid"), F.lit("bad_end"))
+        F.when(~F.col("start_ok"), F.lit("bad_start"))
+        .when(~F.col("end_ok"), F.lit("bad_end"))
         .when(F.col("value").isNull(), F.lit("missing_value"))
         .when(F.col("metric").isin(names) & ~F.col("number_ok"), F.lit("bad_value"))
     )

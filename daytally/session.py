@@ -12,11 +12,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    # HotSpot does not JIT-compile methods over 8000 bytes of bytecode; a
-    # fused stage bigger than that (the timestamp and value parsing of the
-    # health records) then runs interpreted and about twice as slow as the
-    # unfused operators, so whole-stage codegen gives way above that size.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.ui.enabled": "false",
 }
 

@@ -113,21 +113,21 @@ def write_replacing_keys(df: DataFrame, path: str, key: str, staging: str, bucke
 
     Only the buckets touched by ``df`` are rewritten.  The rebuilt buckets are
     first written to ``staging`` (a table cannot be overwritten while it is
-    being read) and then replace the live buckets.  The number of folders is
+    being read) and then replace the live buckets; a table that does not
+    exist yet is written in place in one pass.  The number of folders is
     ``buckets``, however many keys there are.  Returns the table.
     """
-    from pyspark.sql import functions as F
-
     spark = df.sparkSession
     new = df.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
-    if _exists(spark, path):
-        old = (
-            spark.read.parquet(path)
-            .join(new.select("bucket").distinct(), "bucket", "left_semi")
-            .join(new.select(key).distinct(), key, "left_anti")
-            .select(*new.columns)
-        )
-        new = new.unionByName(old)
-    new.write.mode("overwrite").parquet(staging)
+    if not _exists(spark, path):
+        write_partitioned(new, path, ["bucket"])
+        return spark.read.parquet(path).drop("bucket")
+    old = (
+        spark.read.parquet(path)
+        .join(new.select("bucket").distinct(), "bucket", "left_semi")
+        .join(new.select(key).distinct(), key, "left_anti")
+        .select(*new.columns)
+    )
+    new.unionByName(old).write.mode("overwrite").parquet(staging)
     write_partitioned(spark.read.parquet(staging), path, ["bucket"])
     return spark.read.parquet(path).drop("bucket")
