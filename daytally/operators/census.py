@@ -5,7 +5,8 @@ tables: records, workouts and activity summaries (attributes as columns) and
 all other nodes (attributes as a map).  Repeated ``(export_id, seq)`` rows are
 copies and count once; the distinct step is a hash aggregate whose map-side
 half already drops copies, so a hot export cannot pile up in one task before
-the counts are combined.
+the counts are combined.  Tags and attributes are counted from one distinct
+pass over whole nodes, which the census job shares between both.
 """
 
 from __future__ import annotations
@@ -52,26 +53,48 @@ def direct_children(records: DataFrame, workouts: DataFrame, summaries: DataFram
     return out
 
 
-def tag_counts(children: DataFrame) -> DataFrame:
-    """Direct children per export and tag (``n`` sums to the export's total)."""
+def node_profiles(children: DataFrame) -> DataFrame:
+    """Distinct direct children per export, tag and attribute set: ``n`` nodes.
+
+    An ``(export_id, seq)`` names one node, so its copies carry the same tag
+    and attributes; the distinct over whole nodes is one shuffle of the
+    node rows (its map-side half drops copies early), and the count that
+    follows shrinks them to one row per export and node shape.  Tag and
+    attribute counts are both sums over this small table, so the attribute
+    names are never exploded before the shuffle.
+    """
     return (
-        children.select(*NODE_KEYS, "tag")
+        children.select(*NODE_KEYS, "tag", "attributes")
         .distinct()
-        .groupBy("subject_id", "export_id", "tag")
+        .groupBy("subject_id", "export_id", "tag", "attributes")
         .agg(F.count(F.lit(1)).alias("n"))
     )
 
 
-def attribute_counts(children: DataFrame) -> DataFrame:
-    """Direct children per export carrying each attribute name, across all tags."""
+def tags_of_profiles(profiles: DataFrame) -> DataFrame:
+    """Tag counts from :func:`node_profiles`."""
+    return profiles.groupBy("subject_id", "export_id", "tag").agg(F.sum("n").alias("n"))
+
+
+def attributes_of_profiles(profiles: DataFrame) -> DataFrame:
+    """Attribute counts from :func:`node_profiles`."""
     return (
-        children.select(*NODE_KEYS, F.explode("attributes").alias("attribute"))
-        .distinct()
+        profiles.select("subject_id", "export_id", F.explode("attributes").alias("attribute"), "n")
         .groupBy("subject_id", "export_id", "attribute")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("n").alias("n"))
     )
 
 
+def tag_counts(children: DataFrame) -> DataFrame:
+    """Direct children per export and tag (``n`` sums to the export's total)."""
+    return tags_of_profiles(node_profiles(children))
+
+
+def attribute_counts(children: DataFrame) -> DataFrame:
+    """Direct children per export carrying each attribute name, across all tags."""
+    return attributes_of_profiles(node_profiles(children))
+
+
 def record_type_counts(records: DataFrame, catalogue=DEFAULT_CATALOGUE) -> DataFrame:
     """Records per export and catalogue metric after shortening type names;
     values and dates are not checked."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from daytally.operators import census as C
 from daytally.operators import series as S
 from daytally.operators import typed as T
-from daytally.session import run_dir
+from daytally.session import run_dir, shared_dir
 from daytally.sources.tables import read_table
 
 
@@ -46,11 +46,17 @@ def export_other_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_census_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The per-export census text: tags, fields and record types."""
-    children = _children(spark, tables_dir)
+    """The per-export census text: tags, fields and record types.
+
+    The node profiles (one row per export and node shape) are checkpointed
+    to the shared folder so that the node tables are read and deduplicated
+    once for both the tag and the attribute section.
+    """
+    shared_dir(spark)
+    profiles = C.node_profiles(_children(spark, tables_dir)).checkpoint()
     return C.census_report(
-        C.tag_counts(children),
-        C.attribute_counts(children),
+        C.tags_of_profiles(profiles),
+        C.attributes_of_profiles(profiles),
         C.record_type_counts(read_table(spark, tables_dir, "health_records")),
     )
 
