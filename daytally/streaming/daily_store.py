@@ -64,14 +64,14 @@ class DailyStore:
         batch = str(batch_id)
         names = [m.name for m in self.catalogue]
         rejects = H.record_rejects(records, self.catalogue).where(H.shorten_type("type").isin(names))
-        write_partitioned(
-            rejects.withColumn("batch", F.lit(batch)).coalesce(1), f"{self.state_dir}/quarantine", ["batch"]
-        )
+        write_partitioned(rejects.withColumn("batch", F.lit(batch)), f"{self.state_dir}/quarantine", ["batch"])
 
         samples = H.accepted_samples(records, self.catalogue).withColumns(
             {"bucket": self._bucket(), "batch": F.lit(batch)}
         )
-        write_partitioned(samples.repartition("bucket"), self.samples_path, ["bucket", "batch"])
+        # write_partitioned rebalances on the folder columns, so adaptive
+        # execution splits a bucket holding a hot subject over several tasks
+        write_partitioned(samples, self.samples_path, ["bucket", "batch"])
 
         stored = spark.read.parquet(self.samples_path).where(F.col("batch") == batch)
         touched = stored.select("subject_id", "day", "bucket").distinct()
@@ -102,7 +102,7 @@ class DailyStore:
             parts = parts.unionByName(kept)
         staging = f"{self.state_dir}/staging/batch={batch}"
         parts.write.mode("overwrite").parquet(staging)
-        write_partitioned(spark.read.parquet(staging).repartition("bucket"), self.daily_path, ["bucket"])
+        write_partitioned(spark.read.parquet(staging), self.daily_path, ["bucket"])
 
     def daily(self) -> DataFrame:
         """The current daily table (same columns as the batch rollup)."""
