@@ -137,9 +137,13 @@ def read_digest_archive(spark: SparkSession, path: str) -> DataFrame:
 
 def run_daily_digest(spark: SparkSession, payloads: DataFrame, archive_dir: str) -> DataFrame:
     """Build the digests of every subject and report date in ``payloads`` and
-    archive them; returns the archived documents."""
+    archive them; returns the archived documents of those keys only, so a
+    long-lived archive is not re-read (nor its messages re-sent) in full.
+    The key filter is a semi-join on the date folders, which Spark can use to
+    skip the other dates."""
     write_digest_archive(D.build_digests(payloads), archive_dir)
-    return read_digest_archive(spark, archive_dir)
+    built = payloads.select("subject_id", "report_date").distinct()
+    return read_digest_archive(spark, archive_dir).join(built, ["subject_id", "report_date"], "left_semi")
 
 
 def daily_digest(spark: SparkSession, tables_dir: str) -> DataFrame:

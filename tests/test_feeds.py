@@ -221,3 +221,19 @@ def test_period_totals_cross_year(spark):
     got = {str(r.report_date): (r.yesterday_km, r.month_km, r.year_km) for r in A.running_period_totals(runs, keys).collect()}
     # the run at 20:00 UTC on 1 January is on 2 January at +08:00
     assert got == {"2025-01-01": (5.0, 0.0, 0.0), "2025-01-02": (0.0, 2.5, 2.5)}
+
+
+def test_archive_runs_return_their_own_days_and_rerun_replaces(spark, tmp_path):
+    from daytally.plans.digest import read_digest_archive, run_daily_digest
+
+    later = DAY + dt.timedelta(days=1)
+    first = payloads(spark, [(1, "issues", "open", 200, [], None, 1, DAY)])
+    second = payloads(spark, [(2, "issues", "open", 200, [], None, 1, later)])
+    path = str(tmp_path / "archive")
+    run_daily_digest(spark, first, path)
+    got = run_daily_digest(spark, second, path).collect()
+    assert [(r.subject_id, r.report_date) for r in got] == [(1, later)]
+    again = run_daily_digest(spark, first, path).collect()
+    assert [(r.subject_id, r.report_date) for r in again] == [(1, DAY)]
+    stored = sorted((r.report_date, r.year, r.month) for r in read_digest_archive(spark, path).collect())
+    assert stored == [(DAY, 2024, "03"), (later, 2024, "03")]
