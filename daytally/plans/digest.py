@@ -175,7 +175,12 @@ def run_backfill(spark: SparkSession, payloads: DataFrame, recipients: DataFrame
     chunks = M.chunk_documents(M.strip_headings(docs))
     outbox = M.message_outbox(chunks, recipients.where(F.col("active")))
     write_partitioned(outbox.select(*M.OUTBOX_COLUMNS, "subject_id", "report_date"), f"{out_dir}/outbox", ["report_date"])
-    return spark.read.parquet(f"{out_dir}/outbox")
+    built = payloads.select("subject_id", "report_date").distinct()
+    return (
+        spark.read.parquet(f"{out_dir}/outbox")
+        .join(built, ["subject_id", "report_date"], "left_semi")
+        .select(*M.OUTBOX_COLUMNS, "subject_id", "report_date")
+    )
 
 
 def digest_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,12 +42,18 @@ def run_message_job(spark: SparkSession, briefs: DataFrame, recipients: DataFram
     """The whole message job: read documents, report the empty ones to
     ``out_dir/rejected``, strip, remove headings, chunk, address, and write the
     outbox to ``out_dir/outbox`` partitioned by report date (a rerun replaces
-    the dates it covers).  Returns the outbox as written."""
+    the dates it covers).  Returns the outbox rows of these briefs as written
+    (a semi-join on the date folders, so other dates are not read)."""
     M.empty_briefs(briefs).write.mode("overwrite").parquet(f"{out_dir}/rejected")
     docs = M.brief_documents(briefs).select("brief_id", "subject_id", "report_date", "text")
     outbox = M.message_outbox(M.chunk_documents(M.strip_headings(docs)), recipients)
     write_partitioned(outbox.select(*M.OUTBOX_COLUMNS, "report_date"), f"{out_dir}/outbox", ["report_date"])
-    return spark.read.parquet(f"{out_dir}/outbox").select(*M.OUTBOX_COLUMNS)
+    written = briefs.select("brief_id", "report_date").distinct()
+    return (
+        spark.read.parquet(f"{out_dir}/outbox")
+        .join(written, ["brief_id", "report_date"], "left_semi")
+        .select(*M.OUTBOX_COLUMNS)
+    )
 
 
 def digest_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
