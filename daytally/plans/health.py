@@ -21,16 +21,17 @@ def run_daily_rollup(spark: SparkSession, records: DataFrame, out_dir: str) -> D
     bucketed by subject; the rows of every subject in ``records`` replace
     that subject's earlier rows) and one CSV file per subject, ordered by
     date with no final newline, to ``out_dir/csv/subject_id=<id>``.
-    Rerunning a subject therefore replaces its output.  Returns the stored
-    daily table.
+    Rerunning a subject therefore replaces its output, and subjects not in
+    ``records`` keep theirs untouched.  Returns the stored daily rows of the
+    subjects in ``records``.
     """
     names = [m.name for m in H.DEFAULT_CATALOGUE]
     quarantine = H.record_rejects(records).where(H.shorten_type("type").isin(names))
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     staging = f"{out_dir}/staging/{uuid.uuid4().hex[:12]}"
-    daily = write_replacing_keys(H.daily_rollup(records), f"{out_dir}/daily", "subject_id", staging).select(
-        "subject_id", "Date", *names
-    )
+    stored = write_replacing_keys(H.daily_rollup(records), f"{out_dir}/daily", "subject_id", staging)
+    subjects = records.select("subject_id").distinct()
+    daily = stored.join(subjects, "subject_id", "left_semi").select("subject_id", "Date", *names)
     write_text_files(H.daily_csv_lines(daily), f"{out_dir}/csv", "subject_id", "line_no")
     return daily
 

@@ -119,3 +119,22 @@ def test_rollup_independent_of_partitioning(spark, data_dir):
     a = H.daily_rollup(r).collect()
     b = H.daily_rollup(r.repartition(13, F.rand(3))).collect()
     assert same_rows(a, b)
+
+
+def test_rollup_job_replaces_only_the_subjects_it_is_given(spark, tmp_path):
+    import os
+
+    from daytally.plans.health import run_daily_rollup
+
+    one = _records(spark, [(1, P + "StepCount", "2024-03-01 08:00:00", "100")])
+    two = one.withColumn("subject_id", F.lit(2).cast("long")).withColumn("value", F.lit("7"))
+    out = str(tmp_path / "health")
+    run_daily_rollup(spark, one, out)
+    got = run_daily_rollup(spark, two, out).collect()
+    assert [(r.subject_id, r.StepCount) for r in got] == [(2, 7)]
+    # subject 1 keeps its file; rerunning it with a new value replaces its file
+    run_daily_rollup(spark, one.withColumn("value", F.lit("5")), out)
+    with open(os.path.join(out, "csv", "subject_id=1", "part.csv")) as f:
+        assert f.read().split("\n")[1] == "2024-03-01,,,,5,,,"
+    with open(os.path.join(out, "csv", "subject_id=2", "part.csv")) as f:
+        assert f.read().split("\n")[1] == "2024-03-01,,,,7,,,"
