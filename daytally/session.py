@@ -34,14 +34,18 @@ def build_session(master: str | None = None, app_name: str = "daytally", conf: d
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none, as in local tests, a fresh folder is created
-    and registered as the checkpoint directory.
+    When a local-mode session names none, as in tests, a fresh folder is
+    created and registered as the checkpoint directory.  On a cluster a
+    machine-local folder would scatter outputs over executors' disks, so a
+    missing setting is an error there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if not current:
+            if not sc.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder in the cluster's shared storage")
             current = tempfile.mkdtemp(prefix="daytally-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current
