@@ -1,3 +1,5 @@
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from daytally.functions import numbers as N
@@ -70,3 +72,46 @@ def test_health_timestamp_ranges(spark):
     assert rows[5].p.instant_s - rows[5].p.wall_s == 90 * 60
     # the written-date reader also accepts a colon in the offset
     assert str(rows[6].d) == "2024-03-01" and rows[0].d is None
+
+
+def _expected_ts(year, month, day, hh, mi, ss, frac, sign, oh, om):
+    """Plain-Python reading of one generated export timestamp: None when
+    invalid, else (day, tod_us, instant_s)."""
+    import datetime as dt
+
+    try:
+        d = dt.date(year, month, day)
+    except ValueError:
+        return None
+    if hh > 23 or mi > 59 or ss > 59 or oh > 23 or om > 59:
+        return None
+    if frac is not None and not 1 <= len(frac) <= 9:
+        return None
+    sod = hh * 3600 + mi * 60 + ss
+    tod_us = sod * 1000000 + int(((frac or "") + "000000")[:6])
+    wall = (d - dt.date(1970, 1, 1)).days * 86400 + sod
+    return d, tod_us, wall - (1 if sign == "+" else -1) * (oh * 3600 + om * 60)
+
+
+_ts_parts = st.tuples(
+    st.integers(1, 9999), st.integers(0, 13), st.integers(0, 32),
+    st.integers(0, 25), st.integers(0, 61), st.integers(0, 61),
+    st.one_of(st.none(), st.text("0123456789", max_size=10)),
+    st.sampled_from("+-"), st.integers(0, 25), st.integers(0, 61),
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(_ts_parts, min_size=1, max_size=40))
+@example([(2024, 2, 29, 23, 59, 59, "123456789", "-", 23, 59), (2023, 2, 29, 8, 0, 0, None, "+", 8, 0),
+          (1970, 1, 1, 0, 0, 0, "5", "+", 0, 0), (2024, 12, 31, 12, 30, 15, "", "+", 5, 30)])
+def test_health_timestamps_match_plain_python(spark, parts):
+    texts = [
+        f"{y:04d}-{mo:02d}-{d:02d} {hh:02d}:{mi:02d}:{ss:02d}{'' if fr is None else '.' + fr} {sg}{oh:02d}{om:02d}"
+        for y, mo, d, hh, mi, ss, fr, sg, oh, om in parts
+    ]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, s string").select(
+        "i", T.parse_health_ts("s").alias("p")
+    ).collect()
+    got = {r.i: (r.p.day, r.p.tod_us, r.p.instant_s) if r.p.valid else None for r in rows}
+    assert got == {i: _expected_ts(*p) for i, p in enumerate(parts)}
