@@ -118,7 +118,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     fewer than 35 words are kept whole.  A repeated row repeats its text.  Other
     columns are ignored.
     """
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # every bucket sends a row to every other, so there are no more than partitions need
+    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket = F.pmod(F.xxhash64("doc_id", "text"), F.lit(buckets)).cast("int").alias("bucket")
     texts = docs.select(bucket, "doc_id", "text")
 
