@@ -36,7 +36,7 @@ def _parts(words: Column, depth: int) -> Column:
         return F.floor(rest * k / count).cast("int")
 
     return F.transform(
-        F.sequence(F.lit(0), count - 1), lambda k: F.xxhash64(F.slice(words, depth + 1 + start(k), start(k + 1) - start(k)))
+        F.sequence(F.lit(0), count - 1), lambda k: F.hash(F.slice(words, depth + 1 + start(k), start(k + 1) - start(k)))
     )
 
 
@@ -52,17 +52,18 @@ def recurring_lines(
     lines = lines.where(F.size("words") > depth)
     leaf = F.xxhash64(F.size("words"), F.slice("words", 1, depth))
     lines = stored(lines.select("doc_id", "line", leaf.alias("leaf"), _parts(F.col("words"), depth).alias("parts")))
-    lines = lines.withColumn("kind", F.xxhash64("leaf", "parts"))
+    # most lines have a leaf to themselves and need no further look
+    busy = lines.groupBy("leaf").count().where(F.col("count") >= least_documents)
+    lines = stored(lines.join(busy, "leaf", "left_semi").withColumn("kind", F.xxhash64("leaf", "parts")))
 
     # equal lines become one row, so that no later step sees a common line more than once
     once = lines.groupBy("leaf", "kind", "doc_id").agg(F.min("line").alias("line"), F.first("parts").alias("parts"))
-    kinds = once.groupBy("leaf", "kind").agg(
-        F.count("*").alias("documents"), F.min(F.struct("doc_id", "line")).alias("first"), F.first("parts").alias("parts")
+    kinds = stored(
+        once.groupBy("leaf", "kind").agg(
+            F.count("*").alias("documents"), F.min(F.struct("doc_id", "line")).alias("first"), F.first("parts").alias("parts")
+        )
     )
-    kinds = stored(kinds)
-    leaves = kinds.groupBy("leaf").agg(F.sum("documents").alias("all")).where(F.col("all") >= least_documents)
-    shared = kinds.join(leaves, "leaf", "left_semi")
-    placed = shared.select("leaf", "kind", "documents", "first", F.posexplode("parts").alias("place", "part"))
+    placed = kinds.select("leaf", "kind", "documents", "first", F.posexplode("parts").alias("place", "part"))
     constant = placed.groupBy("leaf", "place", "part").agg(F.sum("documents").alias("having"))
     constant = constant.where(F.col("having") >= least_documents)
 
