@@ -17,105 +17,27 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tiktoken import Encoding
 
-from daytally.llm.words import slices, span_hashes
+from daytally.llm.words import slices
 
 CAPACITY = 2048
 END = 1
-_TEXT_BYTES = 32 << 20
 
 
 #: how this vocabulary splits a text before merging bytes
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class ByteTokenizer:
-    """A byte-level vocabulary that tokenises many texts at once, each distinct word once."""
-
-    def __init__(self, ranks: bytes):
-        known = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, ranks.splitlines())}
-        self.encoding = Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=known, special_tokens={})
-        self.sizes = np.zeros(max(known.values()) + 1, np.int64)
-        for word, rank in known.items():
-            self.sizes[rank] = len(word)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts, one after another, and each text's first; null counts as empty."""
-        texts = texts.cast(pa.large_string()).fill_null("")
-        bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        raw = texts.buffers()[2]
-        data = np.frombuffer(raw, np.uint8)[bounds[0] : bounds[-1]] if raw is not None else np.zeros(0, np.uint8)
-        bounds = bounds - bounds[0]
-        inner = inner_cuts(data)
-        inner[bounds[:-1][np.diff(bounds) > 0]] = False
-        cut = inner.copy()
-        cut[bounds] = True
-        cuts = np.flatnonzero(cut)
-        starts, ends = cuts[:-1], cuts[1:]
-        which, _ = pd.factorize(span_hashes(data, starts, ends) ^ (inner[starts] & inner[ends]))
-        where = np.zeros(which.max(initial=-1) + 1, np.int64)
-        where[which[::-1]] = np.arange(len(which))[::-1]
-        ids, sizes = self._encode_words(data.tobytes(), starts[where], ends[where], (inner[starts] & inner[ends])[where])
-        first = np.cumsum(sizes) - sizes
-        size = sizes[which]
-        stops = np.cumsum(size)
-        total = stops[-1] if len(stops) else 0
-        out = ids[np.arange(total) + np.repeat(first[which] - (stops - size), size)]
-        return out, np.concatenate([[0], stops])[np.searchsorted(starts, bounds)]
-
-    def _encode_words(
-        self, data: bytes, starts: np.ndarray, ends: np.ndarray, inner: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of the words, one after another, and how many each has.
-
-        Inner words start at a safe cut and end at one, so they are encoded many
-        at a time and told apart by the bytes that their tokens stand for.
-        """
-        order = np.argsort(~inner, kind="stable")
-        spans = list(zip(starts[order].tolist(), ends[order].tolist()))
-        n = int(inner.sum())
-        found, sizes = [np.zeros(0, np.uint32)], np.zeros(len(spans), np.int64)
-        for k in range(0, n, 5000):
-            words = [data[a:b] for a, b in spans[k : min(k + 5000, n)]]
-            ids = self.encoding.encode_to_numpy(b"".join(words).decode(), disallowed_special=())
-            stops = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(w) for w in words]), "left") + 1
-            sizes[k : k + len(words)] = np.diff(stops, prepend=0)
-            found.append(ids)
-        for k in range(n, len(spans)):
-            ids = self.encoding.encode_to_numpy(data[spans[k][0] : spans[k][1]].decode(), disallowed_special=())
-            sizes[k] = len(ids)
-            found.append(ids)
-        # back from encoding order to the order asked for
-        flat, first = np.concatenate(found), np.cumsum(sizes) - sizes
-        back = np.argsort(order)
-        size = sizes[back]
-        at = np.arange(len(flat)) + np.repeat(first[back] - (np.cumsum(size) - size), size)
-        return flat[at], size
-
-
-def inner_cuts(data: np.ndarray) -> np.ndarray:
-    """Where texts can be cut without changing their tokens: before a single space between two words.
-
-    The split pattern never joins what such a space parts.  Spaces next to
-    other white space, or to a character that might be some, are not cut at.
-    One more place than there are bytes.
-    """
-    plain = np.ones(256, bool)
-    plain[[*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3]] = False
-    ok = np.concatenate([np.zeros(3, bool), plain[data], [False]])
-    # the byte after, and the three before, where a wider white space would start
-    return np.append((data == 32) & ok[4:] & ok[2:-2] & ok[1:-3] & ok[:-4], False)
-
-
 @cache
-def load_tokenizer(ranks: bytes) -> ByteTokenizer:
-    return ByteTokenizer(ranks)
+def load_tokenizer(ranks: bytes) -> Encoding:
+    """The tokenizer whose vocabulary lists a base64 token and its id a line."""
+    known = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, ranks.splitlines())}
+    return Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=known, special_tokens={})
 
 
 def piece_lengths(n: int, capacity: int = CAPACITY) -> list[int]:
@@ -185,11 +107,10 @@ def pack_documents(docs: DataFrame, ranks_file: str, with_ids: bool = True, capa
         tokenizer = load_tokenizer(vocabulary.value)
         bins = Bins(TaskContext.get().partitionId() << 40, capacity)
         for batch in batches:
-            for a, b in slices(batch["text"], _TEXT_BYTES):
-                ids, first = tokenizer.encode(batch["text"][a:b])
+            for a, b in slices(batch["text"]):
                 rows = []
-                for k, doc in enumerate(batch["doc_id"][a:b].to_pylist()):
-                    own = np.append(ids[first[k] : first[k + 1]], np.uint32(END)).astype("<u4")
+                for doc, text in zip(batch["doc_id"][a:b].to_pylist(), batch["text"][a:b].to_pylist()):
+                    own = np.array([*tokenizer.encode_ordinary(text or ""), END], "<u4")
                     start = 0
                     for n in piece_lengths(len(own), capacity):
                         part = own[start : start + n]
