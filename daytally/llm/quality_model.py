@@ -26,6 +26,8 @@ SIZE = 32
 REACH = 2
 HIDDEN = 32
 THRESHOLD = 0.3
+#: bytes of text whose word vectors are held at a time
+_STEP = 1 << 19
 
 
 @dataclass
@@ -78,7 +80,7 @@ def index_words(texts: pa.Array, seed: int = 5) -> tuple[np.ndarray, np.ndarray]
     signs = np.array([-1, 0, 0, 0, 0, 0, 0, 1], np.float32)
     own = [rng.choice(signs, (SLOTS, SIZE)) for _ in range(2)]
     context = [np.zeros((SLOTS, SIZE), np.float32) for _ in range(2)]
-    for a, b in slices(texts):
+    for a, b in slices(texts, _STEP):
         words = Words(texts[a:b])
         both, text = _slots(words), words.text_of_word()
         index = own[0][both[0]] + own[1][both[1]]
@@ -97,7 +99,7 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 def train(texts: pa.Array, target: np.ndarray, epochs: int = 30, seed: int = 5) -> QualityModel:
     words, endings = index_words(texts, seed)
-    parts = [pooled(texts[a:b], words, endings) for a, b in slices(texts)]
+    parts = [pooled(texts[a:b], words, endings) for a, b in slices(texts, _STEP)]
     x = np.concatenate([np.zeros((0, 3 * SIZE + 2), np.float32), *parts])
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(x))
@@ -145,7 +147,7 @@ def quality_of(text: Column | str, model: QualityModel) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        parts = [model.score(texts[a:b]) for a, b in slices(texts)]
+        parts = [model.score(texts[a:b]) for a, b in slices(texts, _STEP)]
         return pa.array(np.concatenate([np.zeros(0), *parts]).astype(np.float64))
 
     return score(text)
