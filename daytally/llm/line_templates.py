@@ -23,8 +23,14 @@ FIELD = "<*>"
 
 
 def _words(line: Column) -> Column:
-    """What stands between the line's spaces, with a wildcard for each run of digits."""
-    return F.split(F.when(line.rlike("[0-9]"), F.regexp_replace(line, "[0-9]+", FIELD)).otherwise(line), " ")
+    """What stands between the line's spaces, with a wildcard for each run of digits.
+
+    Null for a line that is mostly numbers: rows of data have no text to recur.
+    """
+    masked = F.regexp_replace(line, "[0-9]+", FIELD)
+    words = F.split(masked, " ")
+    worded = F.when(2 * F.regexp_count(masked, F.lit(r"<\*>")) <= F.size(words), words)
+    return F.when(line.rlike("[0-9]"), worded).otherwise(F.split(line, " "))
 
 
 def _parts(words: Column, depth: int) -> Column:

@@ -148,7 +148,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     sketches = docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, runs array<long>, bands array<string>")
     sketches = stored(sketches.withColumn("same", F.xxhash64("runs")))
     nodes = stored(sketches.groupBy("same").agg(F.min("doc_id").alias("node"), F.first("runs").alias("runs"), F.first("bands").alias("bands")))
-    banded = nodes.select("node", F.xxhash64(F.explode("bands")).alias("band"))
+    banded = nodes.select("node", F.explode("bands").alias("band"))
     pairs = banded.alias("x").join(banded.alias("y"), "band").where("x.node < y.node").select(
         F.col("x.node").alias("a"), F.col("y.node").alias("b")
     )
