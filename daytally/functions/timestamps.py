@@ -19,14 +19,14 @@ from daytally.functions.text import col_
 # then a +HHMM / -HHMM offset of at most 23 hours 59 minutes
 HEALTH_TS_RE = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])(\.[0-9]{1,9})? "
-    r"([+-])([01][0-9]|2[0-3])([0-5][0-9])$"
+    r"([+-])([01][0-9]|2[0-3])([0-5][0-9])\z"
 )
 
 # ISO form ending in Z, or the export form with a +HHMM or +HH:MM offset
-ISO_Z_RE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,9})?Z$"
+ISO_Z_RE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,9})?Z\z"
 OFFSET_TS_RE = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])(\.[0-9]{1,9})? "
-    r"([+-])([01][0-9]|2[0-3]):?([0-5][0-9])$"
+    r"([+-])([01][0-9]|2[0-3]):?([0-5][0-9])\z"
 )
 
 

@@ -28,16 +28,20 @@ def json_type(doc: Column | str) -> Column:
     return F.regexp_extract(F.schema_of_variant(doc), r"^([A-Z]+)", 1)
 
 
+_END = "end of body"
+
+
 def parse_body(body: Column | str) -> Column:
     """The body as a VARIANT when it is exactly one complete JSON value, else NULL.
 
-    The body is wrapped as ``[body,0]``: a parser that stops after the first
-    complete value would accept trailing text, but in the wrapper any
-    trailing text either breaks the array or changes its length.
+    The body is wrapped as ``[body,"end of body"]``: a parser that stops after
+    the first complete value would accept trailing text, but in the wrapper
+    such text breaks the array or moves the closing mark.
     """
     body = F.col(body) if isinstance(body, str) else body
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
-    ok = F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]')))
+    two = F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2
+    ok = two & (F.try_variant_get(wrapped, "$[1]", "string") == _END)
     return F.when(ok, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 

@@ -53,35 +53,6 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread_scan: bool = True) -> DataFrame:
-    """Read one landed table ``<tables_dir>/<name>.parquet`` with its declared schema.
-
-    With ``spread_scan`` a scan of too few splits is dealt out over the task
-    slots (see :func:`spread`).
-    """
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
-    return spread(df) if spread_scan else df
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over the cluster when it yields fewer partitions than there
-    are task slots (a table landed as one or a few large row groups).
-
-    Large inputs already arrive in many splits and pass through untouched, so
-    this costs nothing at scale.  For a narrow scan the rows are dealt round
-    robin to ``min_partitions`` tasks; a guard on the partition id keeps
-    Catalyst from pushing the row-level parsing that follows back below the
-    exchange into the single scan task.
-    """
-    spark = df.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    from pyspark.sql import functions as F
-
-    return (
-        df.repartition(want)
-        .withColumn("_spread_part", F.spark_partition_id())
-        .where(F.col("_spread_part") >= 0)
-        .drop("_spread_part")
-    )
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read one landed table ``<tables_dir>/<name>.parquet`` with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))

@@ -115,7 +115,7 @@ def test_rollups_match_sql(spark, data_dir, scale, name, build):
 def test_rollup_independent_of_partitioning(spark, data_dir):
     from daytally.sources.tables import read_table
 
-    r = read_table(spark, f"{data_dir}/odd", "health_records", spread_scan=False)
+    r = read_table(spark, f"{data_dir}/odd", "health_records")
     a = H.daily_rollup(r).collect()
     b = H.daily_rollup(r.repartition(13, F.rand(3))).collect()
     assert same_rows(a, b)
