@@ -119,7 +119,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     columns are ignored.
     """
     # every bucket sends a row to every other, so there are no more than partitions need
-    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket = F.pmod(F.xxhash64("doc_id", "text"), F.lit(buckets)).cast("int").alias("bucket")
     texts = docs.select(bucket, "doc_id", "text")
 
