@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 #: a subtree on at least this many pages of a host, and this share of them, is a template
 LEAST_PAGES = 5
 LEAST_SHARE = 0.1
+#: a host's pages are dealt to this many groups, each with its own copy of the host's templates
+HOST_PARTS = 64
 
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _RAW = set("script style textarea title noscript template iframe svg".split())
@@ -204,6 +206,7 @@ def extract_main_text(pages: DataFrame, least_pages: int = LEAST_PAGES, least_sh
     templates = site_templates(pages, least_pages, least_share)
     # the templates of a host fit one row: each is on a fixed share of its pages at least
     known = templates.groupBy("host").agg(F.collect_set("subtree").alias("templates"))
+    known = known.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -211,8 +214,9 @@ def extract_main_text(pages: DataFrame, least_pages: int = LEAST_PAGES, least_sh
             texts = [main_text(html, frozenset(own or ())) for html, own in rows]
             yield pa.record_batch([batch["page_id"], batch["url"], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
-    hosted = pages.select("page_id", "url", "html", _host("url").alias("host"))
-    joined = hosted.join(known, "host", "left").select("page_id", "url", "html", "templates")
+    part = F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)).cast("int")
+    hosted = pages.select("page_id", "url", "html", _host("url").alias("host"), part.alias("part"))
+    joined = hosted.join(known, ["host", "part"], "left").select("page_id", "url", "html", "templates")
     return joined.mapInArrow(extract, "page_id long, url string, text string")
 
 
