@@ -243,7 +243,6 @@ def daily_csv_lines(daily: DataFrame, catalogue=DEFAULT_CATALOGUE) -> DataFrame:
 
     from daytally.functions.numbers import fixed, float_text
 
-    header = ",".join(["Date"] + [m.name for m in catalogue])
     cells = [F.date_format("Date", "yyyy-MM-dd")]
     for m in catalogue:
         c = F.col(m.name)
@@ -260,7 +259,12 @@ def daily_csv_lines(daily: DataFrame, catalogue=DEFAULT_CATALOGUE) -> DataFrame:
         (F.row_number().over(w) + 1).cast("int").alias("line_no"),
         F.concat_ws(",", *cells).alias("line"),
     )
-    heads = daily.select("subject_id").distinct().select(
+    return csv_headers(daily, catalogue).unionByName(body)
+
+
+def csv_headers(subjects: DataFrame, catalogue=DEFAULT_CATALOGUE) -> DataFrame:
+    """The first CSV line of every subject."""
+    header = ",".join(["Date"] + [m.name for m in catalogue])
+    return subjects.select("subject_id").distinct().select(
         "subject_id", F.lit(1).alias("line_no"), F.lit(header).alias("line")
     )
-    return heads.unionByName(body)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from daytally.operators import activity as A
 from daytally.operators import digest as D
@@ -11,7 +12,7 @@ from daytally.operators import feeds as FD
 from daytally.operators import messages as M
 from daytally.operators import sections as S
 from daytally.session import run_dir
-from daytally.sinks.files import write_partitioned
+from daytally.sinks.files import read_rows, replace_rows, within_dates
 from daytally.sources.tables import read_table
 
 
@@ -115,35 +116,30 @@ def running_period_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.running_period_totals(read_table(spark, tables_dir, "runs"), keys)
 
 
-def write_digest_archive(digests: DataFrame, path: str) -> None:
-    """Store digests by year, month and report date; a rerun replaces exactly
-    the dates it writes (dynamic partition overwrite)."""
-    out = digests.withColumns(
-        {"year": F.year("report_date"), "month": F.format_string("%02d", F.month("report_date"))}
-    )
-    write_partitioned(out, path, ["year", "month", "report_date"])
-
-
 # The archive's columns; giving them on read keeps the zero-padded month
 # folder ("02") a string instead of letting partition discovery infer 2.
-ARCHIVE_SCHEMA = "subject_id BIGINT, text STRING, n_chars INT, year INT, month STRING, report_date DATE"
+ARCHIVE_SCHEMA = StructType.fromDDL(
+    "subject_id BIGINT, report_date DATE, text STRING, n_chars INT, year INT, month STRING"
+)
+
+
+def _with_months(df: DataFrame) -> DataFrame:
+    return df.withColumns({"year": F.year("report_date"), "month": F.format_string("%02d", F.month("report_date"))})
 
 
 def read_digest_archive(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(path).select(
-        "subject_id", "report_date", "text", "n_chars", "year", "month"
-    )
+    return read_rows(spark, path, ARCHIVE_SCHEMA)
 
 
 def run_daily_digest(spark: SparkSession, payloads: DataFrame, archive_dir: str) -> DataFrame:
     """Build the digests of every subject and report date in ``payloads`` and
-    archive them; returns the archived documents of those keys only, so a
-    long-lived archive is not re-read (nor its messages re-sent) in full.
-    The key filter is a semi-join on the date folders, which Spark can use to
-    skip the other dates."""
-    write_digest_archive(D.build_digests(payloads), archive_dir)
-    built = payloads.select("subject_id", "report_date").distinct()
-    return read_digest_archive(spark, archive_dir).join(built, ["subject_id", "report_date"], "left_semi")
+    archive them by year, month and date, in place of earlier ones of the same
+    subjects and dates.  Returns the archived documents of those keys only."""
+    keys = ["subject_id", "report_date"]
+    built = payloads.select(*keys).distinct()
+    digests = _with_months(D.build_digests(payloads)).select(*ARCHIVE_SCHEMA.names)
+    stored = replace_rows(digests, _with_months(built), archive_dir, keys, ["year", "month", "report_date"])
+    return within_dates(stored, built).join(built, keys, "left_semi")
 
 
 def daily_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,18 +150,16 @@ def daily_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def digest_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The digest archive (partitioned by year, month and date) after a run and
-    a rerun of the same dates, which must replace rather than add."""
-    path = run_dir(spark, "digest-archive")
-    p = _payloads(spark, tables_dir)
-    run_daily_digest(spark, p, path)
-    return run_daily_digest(spark, p, path)
+    """The digest archive, partitioned by year, month and date."""
+    return run_daily_digest(spark, _payloads(spark, tables_dir), run_dir(spark, "digest-archive")).select(
+        "subject_id", "report_date", "text", "n_chars", "year", "month"
+    )
 
 
 def run_backfill(spark: SparkSession, payloads: DataFrame, recipients: DataFrame, out_dir: str) -> DataFrame:
     """Rebuild digests and their outgoing messages for every subject and report
-    date in ``payloads``; archive and outbox are partition-overwritten per
-    date, so rerunning a backfill is repeatable."""
+    date in ``payloads``.  Earlier ones of the same subjects and dates are
+    replaced, so a backfill can be repeated; all others stay."""
     archive = run_daily_digest(spark, payloads, f"{out_dir}/archive")
     docs = M.brief_documents(
         archive.select(
@@ -174,13 +168,10 @@ def run_backfill(spark: SparkSession, payloads: DataFrame, recipients: DataFrame
     )
     chunks = M.chunk_documents(M.strip_headings(docs))
     outbox = M.message_outbox(chunks, recipients.where(F.col("active")))
-    write_partitioned(outbox.select(*M.OUTBOX_COLUMNS, "subject_id", "report_date"), f"{out_dir}/outbox", ["report_date"])
-    built = payloads.select("subject_id", "report_date").distinct()
-    return (
-        spark.read.parquet(f"{out_dir}/outbox")
-        .join(built, ["subject_id", "report_date"], "left_semi")
-        .select(*M.OUTBOX_COLUMNS, "subject_id", "report_date")
-    )
+    keys = ["subject_id", "report_date"]
+    built = payloads.select(*keys).distinct()
+    stored = replace_rows(outbox.select(*M.OUTBOX_COLUMNS, *keys), built, f"{out_dir}/outbox", keys, ["report_date"])
+    return within_dates(stored, built).join(built, keys, "left_semi").select(*M.OUTBOX_COLUMNS, *keys)
 
 
 def digest_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from daytally.operators import health as H
 from daytally.session import run_dir
-from daytally.sinks.files import write_replacing_keys, write_text_files
+from daytally.sinks.files import replace_rows, with_bucket, write_text_files
 from daytally.sources.tables import read_table
 
 
@@ -21,18 +18,21 @@ def run_daily_rollup(spark: SparkSession, records: DataFrame, out_dir: str) -> D
     bucketed by subject; the rows of every subject in ``records`` replace
     that subject's earlier rows) and one CSV file per subject, ordered by
     date with no final newline, to ``out_dir/csv/subject_id=<id>``.
-    Rerunning a subject therefore replaces its output, and subjects not in
-    ``records`` keep theirs untouched.  Returns the stored daily rows of the
+    Rerunning a subject therefore replaces its output, also when none of its
+    records is accepted any more (its file then holds the header alone), and
+    subjects not in ``records`` keep theirs untouched.  Returns the stored daily rows of the
     subjects in ``records``.
     """
     names = [m.name for m in H.DEFAULT_CATALOGUE]
-    quarantine = H.record_rejects(records).where(H.shorten_type("type").isin(names))
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    staging = f"{out_dir}/staging/{uuid.uuid4().hex[:12]}"
-    stored = write_replacing_keys(H.daily_rollup(records), f"{out_dir}/daily", "subject_id", staging)
-    subjects = records.select("subject_id").distinct()
-    daily = stored.join(subjects, "subject_id", "left_semi").select("subject_id", "Date", *names)
-    write_text_files(H.daily_csv_lines(daily), f"{out_dir}/csv", "subject_id", "line_no")
+    subjects = with_bucket(records.select("subject_id").distinct(), "subject_id")
+    keys, folders = ["subject_id"], ["bucket"]
+    rejects = H.record_rejects(records).where(H.shorten_type("type").isin(names))
+    replace_rows(with_bucket(rejects, "subject_id"), subjects, f"{out_dir}/quarantine", keys, folders)
+    stored = replace_rows(with_bucket(H.daily_rollup(records), "subject_id"), subjects, f"{out_dir}/daily", keys, folders)
+    daily = stored.join(subjects, ["subject_id", "bucket"], "left_semi").select("subject_id", "Date", *names)
+    without_days = subjects.join(daily, "subject_id", "left_anti")
+    lines = H.daily_csv_lines(daily).unionByName(H.csv_headers(without_days))
+    write_text_files(lines, f"{out_dir}/csv", "subject_id", "line_no")
     return daily
 
 
@@ -53,8 +53,11 @@ def health_record_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def health_daily_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """CSV lines of each subject's daily rollup (header, then days in order)."""
-    return H.daily_csv_lines(H.daily_rollup(read_table(spark, tables_dir, "health_records")))
+    """CSV lines of each subject's daily rollup (header, then days in order),
+    also written as one file per subject."""
+    lines = H.daily_csv_lines(H.daily_rollup(read_table(spark, tables_dir, "health_records")))
+    write_text_files(lines, run_dir(spark, "health-csv"), "subject_id", "line_no")
+    return lines
 
 
 def health_observed_days(spark: SparkSession, tables_dir: str) -> DataFrame:

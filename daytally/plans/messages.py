@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from daytally.operators import messages as M
 from daytally.session import run_dir
-from daytally.sinks.files import write_partitioned
+from daytally.sinks.files import replace_rows, within_dates
 from daytally.sources.tables import read_table
 
 
@@ -16,7 +15,9 @@ def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def brief_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stripped, non-empty documents with their length in code points."""
+    """Stripped, non-empty documents with their length in code points; the
+    empty ones are listed in a table of their own."""
+    M.empty_briefs(read_table(spark, tables_dir, "briefs")).write.parquet(f"{run_dir(spark, 'briefs')}/rejected")
     return _docs(spark, tables_dir).select("brief_id", "subject_id", "report_date", "text", "n_chars")
 
 
@@ -33,27 +34,31 @@ def chunk_briefs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def message_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One outgoing message per chunk and active recipient."""
-    chunks = M.chunk_documents(M.strip_headings(_docs(spark, tables_dir).select("brief_id", "subject_id", "report_date", "text")))
-    return M.message_outbox(chunks, read_table(spark, tables_dir, "recipients")).select(*M.OUTBOX_COLUMNS)
+    """One outgoing message per chunk and active recipient, stored by report date."""
+    briefs, recipients = read_table(spark, tables_dir, "briefs"), read_table(spark, tables_dir, "recipients")
+    return write_outbox(briefs, recipients, run_dir(spark, "outbox"))
+
+
+def write_outbox(briefs: DataFrame, recipients: DataFrame, path: str) -> DataFrame:
+    """Address the documents and store the messages partitioned by report date.
+
+    All earlier messages of the dates in ``briefs`` are replaced, also when
+    nobody receives any now.  Returns the stored messages of these briefs.
+    """
+    docs = M.brief_documents(briefs).select("brief_id", "subject_id", "report_date", "text")
+    outbox = M.message_outbox(M.chunk_documents(M.strip_headings(docs)), recipients)
+    dates = ["report_date"]
+    stored = replace_rows(outbox.select(*M.OUTBOX_COLUMNS, *dates), briefs, path, dates, dates)
+    written = briefs.select("brief_id").distinct()
+    return within_dates(stored, briefs).join(written, "brief_id", "left_semi").select(*M.OUTBOX_COLUMNS)
 
 
 def run_message_job(spark: SparkSession, briefs: DataFrame, recipients: DataFrame, out_dir: str) -> DataFrame:
     """The whole message job: read documents, report the empty ones to
     ``out_dir/rejected``, strip, remove headings, chunk, address, and write the
-    outbox to ``out_dir/outbox`` partitioned by report date (a rerun replaces
-    the dates it covers).  Returns the outbox rows of these briefs as written
-    (a semi-join on the date folders, so other dates are not read)."""
+    outbox to ``out_dir/outbox`` (see :func:`write_outbox`)."""
     M.empty_briefs(briefs).write.mode("overwrite").parquet(f"{out_dir}/rejected")
-    docs = M.brief_documents(briefs).select("brief_id", "subject_id", "report_date", "text")
-    outbox = M.message_outbox(M.chunk_documents(M.strip_headings(docs)), recipients)
-    write_partitioned(outbox.select(*M.OUTBOX_COLUMNS, "report_date"), f"{out_dir}/outbox", ["report_date"])
-    written = briefs.select("brief_id", "report_date").distinct()
-    return (
-        spark.read.parquet(f"{out_dir}/outbox")
-        .join(written, ["brief_id", "report_date"], "left_semi")
-        .select(*M.OUTBOX_COLUMNS)
-    )
+    return write_outbox(briefs, recipients, f"{out_dir}/outbox")
 
 
 def digest_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

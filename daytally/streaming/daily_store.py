@@ -1,23 +1,20 @@
 """A daily health table kept current as exports land, in batches or as a stream.
 
-Layout under ``state_dir`` (a folder in the cluster's shared storage):
+Layout under ``state_dir`` (a folder in the cluster's shared storage), where a
+bucket is a hash of the subject and a month is that of the local day:
 
-- ``samples/bucket=<b>/batch=<id>``: accepted samples of each merged batch.
-  A batch rewrites only its own partition, so merging the same batch again
-  (a retried micro-batch, a rerun) replaces rather than adds.
+- ``samples/month=<m>/bucket=<b>/batch=<id>``: accepted samples of each merged
+  batch.  A batch rewrites only its own folders, so merging the same batch
+  again (a retried micro-batch, a rerun) replaces rather than adds.
 - ``quarantine/batch=<id>``: rejected catalogue records with their reason.
-- ``daily/bucket=<b>``: the daily table, partitioned by a hash bucket of the
-  subject.
-- ``staging/batch=<id>``: the rebuilt buckets of one merge, written before
-  they replace the live buckets (a table cannot be overwritten while it is
-  being read).
-
-A merge recomputes every subject day touched by the batch from all stored
-samples of that subject day (copies of an ``(export_id, seq)`` across batches
-count once, late rows land in their own day, and the last-value tie rule
-uses ``(export_id, seq)``, never arrival order), then rewrites only the
-buckets holding those days.  The result after any sequence of merges equals
-the batch rollup over all rows merged so far.
+- ``daily/month=<m>/bucket=<b>``: the daily table.
+
+A merge rebuilds the daily folders that the batch touches, each from all its
+stored samples (copies of an ``(export_id, seq)`` across batches count once,
+late rows land in their own day, and the last-value tie rule uses
+``(export_id, seq)``, never arrival order).  Other months are neither read nor
+written.  Nothing is taken over from the earlier daily table, so a merge that
+stopped half-way is mended by merging its batch again.
 """
 
 from __future__ import annotations
@@ -26,9 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.operators import health as H
-from daytally.sinks.files import write_partitioned
+from daytally.sinks.files import with_bucket, write_partitioned
+from daytally.sources.tables import SCHEMAS
 
-DAILY_COLUMNS = ["subject_id", "Date"] + [m.name for m in H.DEFAULT_CATALOGUE]
+FOLDERS = ["month", "bucket"]
 
 
 class DailyStore:
@@ -48,67 +46,33 @@ class DailyStore:
     def daily_path(self) -> str:
         return f"{self.state_dir}/daily"
 
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64("subject_id"), F.lit(self.buckets)).cast("int")
-
-    def _exists(self, path: str) -> bool:
-        try:
-            self.spark.read.parquet(path).schema
-            return True
-        except Exception:
-            return False
-
     def merge(self, records: DataFrame, batch_id: str | int) -> None:
         """Merge landed health records (any subset, any order) into the table."""
-        spark = self.spark
-        batch = str(batch_id)
+        read, batch = self.spark.read, str(batch_id)
         names = [m.name for m in self.catalogue]
         rejects = H.record_rejects(records, self.catalogue).where(H.shorten_type("type").isin(names))
         write_partitioned(rejects.withColumn("batch", F.lit(batch)), f"{self.state_dir}/quarantine", ["batch"])
 
-        samples = H.accepted_samples(records, self.catalogue).withColumns(
-            {"bucket": self._bucket(), "batch": F.lit(batch)}
-        )
-        # write_partitioned rebalances on the folder columns, so adaptive
-        # execution splits a bucket holding a hot subject over several tasks
-        write_partitioned(samples, self.samples_path, ["bucket", "batch"])
-
-        stored = spark.read.parquet(self.samples_path).where(F.col("batch") == batch)
-        touched = stored.select("subject_id", "day", "bucket").distinct()
-        if touched.isEmpty():
-            return
-        all_samples = (
-            spark.read.parquet(self.samples_path)
-            .join(touched, ["subject_id", "day", "bucket"], "left_semi")
-            .drop("batch", "bucket")
-            .distinct()
-        )
-        rebuilt = H.pivot_daily(H.reduce_daily(all_samples, self.catalogue), self.catalogue).withColumn(
-            "bucket", self._bucket()
-        )
-        parts = rebuilt.select(*DAILY_COLUMNS, "bucket")
-        if self._exists(self.daily_path):
-            buckets = touched.select("bucket").distinct()
-            kept = (
-                spark.read.parquet(self.daily_path)
-                .join(buckets, "bucket", "left_semi")
-                .join(
-                    touched.select("subject_id", F.col("day").alias("Date")),
-                    ["subject_id", "Date"],
-                    "left_anti",
-                )
-                .select(*DAILY_COLUMNS, "bucket")
-            )
-            parts = parts.unionByName(kept)
-        staging = f"{self.state_dir}/staging/batch={batch}"
-        parts.write.mode("overwrite").parquet(staging)
-        write_partitioned(spark.read.parquet(staging), self.daily_path, ["bucket"])
+        samples = self._with_folders(H.accepted_samples(records, self.catalogue), "day").withColumn("batch", F.lit(batch))
+        write_partitioned(samples, self.samples_path, [*FOLDERS, "batch"])
+
+        stored = read.schema(samples.schema).parquet(self.samples_path)
+        touched = stored.where(F.col("batch") == batch).select(*FOLDERS).distinct()
+        # a list as long as the calendar at most, so that the scan skips all other months
+        months = [r.month for r in touched.select("month").distinct().collect()]
+        whole = stored.where(F.col("month").isin(months)).join(touched, FOLDERS, "left_semi")
+        reduced = H.reduce_daily(whole.drop(*FOLDERS, "batch").distinct(), self.catalogue)
+        daily = self._with_folders(H.pivot_daily(reduced, self.catalogue), "Date")
+        write_partitioned(daily, self.daily_path, FOLDERS)
+
+    def _with_folders(self, df: DataFrame, day: str) -> DataFrame:
+        return with_bucket(df, "subject_id", self.buckets).withColumn("month", F.date_format(day, "yyyy-MM"))
 
     def daily(self) -> DataFrame:
         """The current daily table (same columns as the batch rollup)."""
-        return self.spark.read.parquet(self.daily_path).select(
-            F.col("subject_id").cast("long").alias("subject_id"), *DAILY_COLUMNS[1:]
-        )
+        empty = self.spark.createDataFrame([], SCHEMAS["health_records"])
+        schema = H.daily_rollup(empty, self.catalogue).schema
+        return self.spark.read.schema(schema).parquet(self.daily_path).select(*schema.names)
 
 
 def start_daily_stream(store: DailyStore, records_stream: DataFrame, checkpoint_dir: str, available_now: bool = True):

@@ -237,3 +237,19 @@ def test_archive_runs_return_their_own_days_and_rerun_replaces(spark, tmp_path):
     assert [(r.subject_id, r.report_date) for r in again] == [(1, DAY)]
     stored = sorted((r.report_date, r.year, r.month) for r in read_digest_archive(spark, path).collect())
     assert stored == [(DAY, 2024, "03"), (later, 2024, "03")]
+
+
+def test_backfill_of_one_subject_keeps_the_others_of_that_day(spark, tmp_path):
+    from daytally.plans.digest import read_digest_archive, run_backfill
+
+    one = payloads(spark, [(1, "issues", "open", 200, [], None, 1, DAY)])
+    two = one.selectExpr("* except (subject_id)", "2L as subject_id").select(*one.columns)
+    recipients = spark.createDataFrame(
+        [(100, 1, "c1", None, True), (200, 2, "c2", None, True)],
+        "recipient_id long, subject_id long, chat_id string, parse_mode string, active boolean",
+    )
+    out = str(tmp_path / "backfill")
+    run_backfill(spark, one.unionByName(two), recipients, out)
+    again = run_backfill(spark, one, recipients, out).collect()
+    assert [(r.subject_id, r.recipient_id) for r in again] == [(1, 100)]
+    assert sorted(r.subject_id for r in read_digest_archive(spark, f"{out}/archive").collect()) == [1, 2]

@@ -19,3 +19,14 @@ def test_merges_equal_batch_rollup(spark, data_dir):
     assert same_rows(store.daily().collect(), expected)
     store.merge(shaped.where(F.col("_b") == 0).drop("_b"), "b0")
     assert same_rows(store.daily().collect(), expected)
+
+
+def test_merging_again_restores_a_daily_table_that_was_lost(spark, data_dir, tmp_path):
+    records = read_table(spark, f"{data_dir}/odd", "health_records")
+    store = DailyStore(spark, str(tmp_path / "store"), buckets=2)
+    store.merge(records.limit(0), "none")
+    assert store.daily().count() == 0
+    store.merge(records, "all")
+    (tmp_path / "store" / "daily").rename(tmp_path / "lost")
+    store.merge(records, "all")
+    assert same_rows(store.daily().collect(), H.daily_rollup(records).collect())
