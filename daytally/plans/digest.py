@@ -118,8 +118,14 @@ def running_period_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # The archive's columns; giving them on read keeps the zero-padded month
 # folder ("02") a string instead of letting partition discovery infer 2.
-ARCHIVE_SCHEMA = StructType.fromDDL(
-    "subject_id BIGINT, report_date DATE, text STRING, n_chars INT, year INT, month STRING"
+ARCHIVE_SCHEMA = (
+    StructType()
+    .add("subject_id", "long")
+    .add("report_date", "date")
+    .add("text", "string")
+    .add("n_chars", "integer")
+    .add("year", "integer")
+    .add("month", "string")
 )
 
 
