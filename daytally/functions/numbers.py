@@ -19,24 +19,32 @@ FINITE_NUMBER_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Sums are kept exact in this decimal type so that the partitioning of the
 # input cannot change a total.
-EXACT_DECIMAL = "decimal(30,10)"
-
-
-def is_finite_number(c: Column | str) -> Column:
-    """True when the text, stripped of white space, is a finite decimal number."""
-    return F.coalesce(strip_ws(c).rlike(FINITE_NUMBER_RE), F.lit(False))
+EXACT_DECIMAL = "decimal(28,15)"
 
 
 def to_double(c: Column | str) -> Column:
-    """The text as a double when it is a finite decimal number, else NULL."""
+    """The text as a double when it is a finite decimal number, else NULL.
+
+    A number beyond a double's range (``1e400``) counts as not finite."""
     s = strip_ws(c)
-    return F.when(s.rlike(FINITE_NUMBER_RE), s.try_cast("double"))
+    number = F.when(s.rlike(FINITE_NUMBER_RE), s.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
-def to_exact_decimal(c: Column | str, dtype: str = EXACT_DECIMAL) -> Column:
-    """The text as an exact decimal when it is a finite decimal number, else NULL."""
-    s = strip_ws(c)
-    return F.when(s.rlike(FINITE_NUMBER_RE), s.try_cast(dtype))
+def exact_part(text: Column, number: Column) -> Column:
+    """The number as an exact decimal, or NULL when the decimal type is too
+    narrow for it; ``number`` is the same text as a double.
+
+    Sum this part and :func:`inexact_part` apart and add the two, so that no
+    number is lost: totals are exact unless a number has more than 13 digits
+    before the point or 15 after it."""
+    exact = text.try_cast(EXACT_DECIMAL)
+    return F.when(exact.cast("double") == number, exact)
+
+
+def inexact_part(text: Column, number: Column) -> Column:
+    """The double itself where :func:`exact_part` is NULL, else NULL."""
+    return F.when(exact_part(text, number).isNull(), number)
 
 
 def fixed(c: Column | str, digits: int) -> Column:
@@ -52,7 +60,7 @@ def grouped(c: Column | str, digits: int) -> Column:
 
 def round_binary(c: Column | str, digits: int) -> Column:
     """Python's ``round(x, digits)`` for a double: half to even on the binary value."""
-    return fixed(c, digits).cast("double")
+    return fixed(c, digits).try_cast("double")
 
 
 def float_text(c: Column | str) -> Column:

@@ -43,7 +43,7 @@ def health_ts_valid(c: Column | str, pattern: str = HEALTH_TS_RE) -> Column:
 
 def health_ts_fields(c: Column | str) -> Column:
     """The fields of an export timestamp, read at their fixed positions with
-    substrings: ``day``, ``tod_us``, ``wall_s`` and ``instant_s`` (see
+    substrings: ``day``, ``tod_ns``, ``wall_s`` and ``instant_s`` (see
     :func:`parse_health_ts`).
 
     The fields are not guarded by validity; they are meant for rows already
@@ -58,7 +58,7 @@ def health_ts_fields(c: Column | str) -> Column:
     # the offset token is "+HHMM" (or "+HH:MM"): sign, hours after it, minutes last
     tok = F.substring_index(c, " ", -1)
     frac_txt = F.substring(c, 21, F.length(c) - 21 - F.length(tok))
-    frac = F.substring(F.concat(frac_txt, F.lit("000000")), 1, 6).try_cast("long")
+    frac = F.substring(F.concat(frac_txt, F.lit("000000000")), 1, 9).try_cast("long")
     sign = F.when(F.substring(tok, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     oh = F.substring(tok, 2, 2).try_cast("int")
     om = F.substring(tok, -2, 2).try_cast("int")
@@ -66,7 +66,7 @@ def health_ts_fields(c: Column | str) -> Column:
     wall_s = F.unix_date(date).cast("long") * 86400 + sec_of_day
     return F.struct(
         date.alias("day"),
-        (sec_of_day * 1000000 + frac).alias("tod_us"),
+        (sec_of_day * 1000000000 + frac).alias("tod_ns"),
         wall_s.alias("wall_s"),
         (wall_s - sign * (oh * 3600 + om * 60)).alias("instant_s"),
     )
@@ -76,7 +76,7 @@ def parse_health_ts(c: Column | str, pattern: str = HEALTH_TS_RE) -> Column:
     """Parse an export timestamp into a struct.
 
     Fields: ``valid`` (well formed with a real calendar date, time and offset),
-    ``day`` (date as written), ``tod_us`` (microseconds since local midnight),
+    ``day`` (date as written), ``tod_ns`` (nanoseconds since local midnight),
     ``wall_s`` (wall clock as seconds since 1970-01-01 00:00 of the same
     clock) and ``instant_s`` (seconds since the epoch, offset applied).
     Invalid input gives ``valid = false`` and NULL elsewhere.
@@ -85,7 +85,7 @@ def parse_health_ts(c: Column | str, pattern: str = HEALTH_TS_RE) -> Column:
     f = health_ts_fields(c)
     return F.struct(
         valid.alias("valid"),
-        *[F.when(valid, f[name]).alias(name) for name in ("day", "tod_us", "wall_s", "instant_s")],
+        *[F.when(valid, f[name]).alias(name) for name in ("day", "tod_ns", "wall_s", "instant_s")],
     )
 
 

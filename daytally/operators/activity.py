@@ -95,11 +95,11 @@ def running_period_totals(runs: DataFrame, keys: DataFrame) -> DataFrame:
     daily = uniq.groupBy(
         "subject_id", local_day_of_instant("started_at", F.col("utc_offset_min")).alias("day")
     ).agg(F.sum(F.col("distance_km").cast(EXACT_DECIMAL)).alias("km"))
-    zero = F.lit(0).cast("decimal(38,10)")
+    zero = F.lit(0).cast("decimal(38,15)")
     timeline = (
-        daily.select("subject_id", "day", F.col("km").cast("decimal(38,10)").alias("km"), zero.alias("prev"), F.lit(False).alias("is_key"))
+        daily.select("subject_id", "day", F.col("km").cast("decimal(38,15)").alias("km"), zero.alias("prev"), F.lit(False).alias("is_key"))
         .unionByName(
-            daily.select("subject_id", F.date_add("day", 1).alias("day"), zero.alias("km"), F.col("km").cast("decimal(38,10)").alias("prev"), F.lit(False).alias("is_key"))
+            daily.select("subject_id", F.date_add("day", 1).alias("day"), zero.alias("km"), F.col("km").cast("decimal(38,15)").alias("prev"), F.lit(False).alias("is_key"))
         )
         .unionByName(
             keys.select("subject_id", F.col("report_date").alias("day"), zero.alias("km"), zero.alias("prev"), F.lit(True).alias("is_key"))

@@ -28,6 +28,25 @@ def json_type(doc: Column | str) -> Column:
     return F.regexp_extract(F.schema_of_variant(doc), r"^([A-Z]+)", 1)
 
 
+def decode_responses(responses: DataFrame) -> DataFrame:
+    """Raw responses in the ``feed_payloads`` layout, bodies read as UTF-8.
+
+    Bytes that are not valid never fail a row: each ill-formed run that could
+    have begun one character becomes one U+FFFD.  A byte-order mark stays.
+    """
+    return responses.select(
+        F.col("response_id").alias("payload_id"),
+        "subject_id",
+        "report_date",
+        "feed",
+        "request_key",
+        "status",
+        F.make_valid_utf8(F.col("body").cast("string")).alias("body"),
+        "error",
+        "fetched_at",
+    )
+
+
 _END = "end of body"
 
 
@@ -51,7 +70,11 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     reason, first that applies: ``error`` (error text or no status),
     ``http_<N>`` (status other than 200), ``parse`` (a JSON feed whose body is
     not one complete JSON value); NULL when usable.
+
+    An object that repeats a key is valid JSON and keeps the last value; Spark
+    accepts it by a session setting, which this function turns on.
     """
+    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     df = payloads.withColumn(
         "doc", F.when(~F.col("feed").isin(list(HTML_FEEDS)), parse_body("body"))
     )

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daytally.functions.numbers import EXACT_DECIMAL, FINITE_NUMBER_RE, round_binary
+from daytally.functions.numbers import exact_part, inexact_part, round_binary, to_double
 from daytally.functions.text import strip_ws
 from daytally.functions.timestamps import health_ts_fields, health_ts_valid
 
@@ -85,13 +85,14 @@ def with_validation(records: DataFrame, catalogue=DEFAULT_CATALOGUE) -> DataFram
             "start": health_ts_fields("start_date"),
             "end": health_ts_fields("end_date"),
             "value_text": strip_ws("value"),
+            "number": to_double("value"),
         }
-    ).withColumn("number_ok", F.coalesce(F.col("value_text").rlike(FINITE_NUMBER_RE), F.lit(False)))
+    )
     reason = (
         F.when(~F.col("start_ok"), F.lit("bad_start"))
         .when(~F.col("end_ok"), F.lit("bad_end"))
         .when(F.col("value").isNull(), F.lit("missing_value"))
-        .when(F.col("metric").isin(names) & ~F.col("number_ok"), F.lit("bad_value"))
+        .when(F.col("metric").isin(names) & F.col("number").isNull(), F.lit("bad_value"))
     )
     return df.withColumn("reason", reason)
 
@@ -110,13 +111,14 @@ def record_rejects(records: DataFrame, catalogue=DEFAULT_CATALOGUE) -> DataFrame
     )
 
 
-def accepted_samples(records: DataFrame, catalogue=DEFAULT_CATALOGUE) -> DataFrame:
+def accepted_samples(records: DataFrame, catalogue=DEFAULT_CATALOGUE, *more: Column) -> DataFrame:
     """Accepted catalogue samples, one row per distinct ``(export_id, seq)``.
 
     Columns: subject_id, export_id, seq, metric, day (local date as written),
-    tod_us (wall-clock time of day, for last-value ordering), value (exact
-    decimal), value_dbl (the value as a double), duration_s (end instant minus
-    start instant, sign kept).
+    tod_ns (wall-clock time of day, for last-value ordering), exact (the value
+    as a decimal) or inexact (as a double, if too large or fine for one),
+    number (the value as a double), duration_s (end instant minus start
+    instant, sign kept), then ``more``.
     """
     names = [m.name for m in catalogue]
     return (
@@ -128,15 +130,23 @@ def accepted_samples(records: DataFrame, catalogue=DEFAULT_CATALOGUE) -> DataFra
             "seq",
             "metric",
             F.col("start.day").alias("day"),
-            F.col("start.tod_us").alias("tod_us"),
-            F.col("value_text").try_cast(EXACT_DECIMAL).alias("value"),
-            F.col("value_text").try_cast("double").alias("value_dbl"),
+            F.col("start.tod_ns").alias("tod_ns"),
+            exact_part(F.col("value_text"), F.col("number")).alias("exact"),
+            inexact_part(F.col("value_text"), F.col("number")).alias("inexact"),
+            "number",
             (F.col("end.instant_s") - F.col("start.instant_s")).alias("duration_s"),
+            *more,
         )
         .distinct()
     )
 
 
+def total_of(exact: Column | str, inexact: Column | str) -> Column:
+    """A total as a double from the sums of its exact and inexact parts."""
+    exact, inexact = (F.col(c) if isinstance(c, str) else c for c in (exact, inexact))
+    return F.coalesce(exact.cast("double"), F.lit(0.0)) + F.coalesce(inexact, F.lit(0.0))
+
+
 def _reducer_groups(catalogue):
     additive = [m.name for m in catalogue if m.reducer in ("sum", "mean")]
     means = [m.name for m in catalogue if m.reducer == "mean"]
@@ -155,29 +165,32 @@ def reduce_daily(samples: DataFrame, catalogue=DEFAULT_CATALOGUE) -> DataFrame:
     Catalyst push each metric filter below the dedup and parse twice.
 
     Columns: subject_id, day, metric, exact (decimal, NULL for last-value
-    metrics), value (double), n_samples, duration_s.
+    metrics and where a value did not fit one), value (double), n_samples,
+    duration_s.
     """
     additive, means, lasts = _reducer_groups(catalogue)
     keys = ["subject_id", "day", "metric"]
     g = samples.groupBy(*keys).agg(
-        F.sum("value").alias("total"),
-        F.avg("value").alias("mean"),
+        F.sum("exact").alias("total"),
+        F.avg("exact").alias("mean"),
+        F.sum("inexact").alias("rest"),
         F.count(F.lit(1)).alias("n_samples"),
         F.sum("duration_s").alias("duration_sum"),
-        F.max_by(F.struct("value_dbl", "duration_s"), F.struct("tod_us", "export_id", "seq")).alias("pick"),
+        F.max_by(F.struct("number", "duration_s"), F.struct("tod_ns", "export_id", "seq")).alias("pick"),
     )
     is_last = F.col("metric").isin(lasts)
-    exact = (
-        F.when(F.col("metric").isin(means), F.col("mean"))
-        .when(F.col("metric").isin(additive), F.col("total"))
-        .cast("decimal(38,14)")
+    is_mean = F.col("metric").isin(means)
+    exact = F.when(
+        F.col("rest").isNull(),
+        F.when(is_mean, F.col("mean")).when(F.col("metric").isin(additive), F.col("total")).cast("decimal(38,15)"),
     )
+    inexact = total_of("total", "rest") / F.when(is_mean, F.col("n_samples")).otherwise(1)
     return g.select(
         *keys,
         exact.alias("exact"),
         "n_samples",
         F.when(is_last, F.col("pick.duration_s")).otherwise(F.col("duration_sum")).alias("duration_s"),
-        F.when(is_last, F.col("pick.value_dbl")).otherwise(exact.cast("double")).alias("value"),
+        F.when(is_last, F.col("pick.number")).otherwise(F.coalesce(exact.cast("double"), inexact)).alias("value"),
     )
 
 
@@ -191,16 +204,17 @@ def daily_long(records: DataFrame, catalogue=DEFAULT_CATALOGUE) -> DataFrame:
 
 def pivot_daily(reduced: DataFrame, catalogue=DEFAULT_CATALOGUE) -> DataFrame:
     """Pivot the reduced long table to one row per subject and day, applying
-    each metric's precision once.  A metric absent that day stays NULL."""
+    each metric's precision once.  A metric absent that day stays NULL, as does
+    a whole number beyond 64 bits."""
     cols = []
     for m in catalogue:
         is_m = F.col("metric") == m.name
         if m.digits is None:
             v = F.col("value")
         elif m.digits == 0:
-            v = F.bround(F.col("exact"), 0).cast("long")
+            v = F.coalesce(F.bround(F.col("exact"), 0).try_cast("long"), F.rint("value").try_cast("long"))
         else:
-            v = round_binary(F.col("exact").cast("double"), m.digits)
+            v = round_binary("value", m.digits)
         cols.append(F.max(F.when(is_m, v)).alias(m.name))
     return reduced.groupBy("subject_id", F.col("day").alias("Date")).agg(*cols)
 

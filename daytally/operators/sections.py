@@ -317,6 +317,42 @@ def trending_links(latest: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def trending_history(latest: DataFrame) -> DataFrame:
+    """How long and how high each repository trended, per language label.
+
+    n_days counts the report dates on which any subject's page has it,
+    longest_streak the most consecutive ones; best_place is its smallest
+    place among a page's repositories.  Pages are reduced to one row per
+    repository and date before the shuffle; the window that numbers a
+    repository's dates holds one row per calendar day.
+    """
+    listed = _feed(latest, "trending").select(
+        trending_label(F.col("request_key")).alias("label"),
+        "report_date",
+        F.posexplode(_repo_names(F.col("body"))).alias("place", "name"),
+    )
+    days = listed.groupBy("label", "name", "report_date").agg((F.min("place") + 1).alias("place"))
+    # consecutive dates minus their number give the same date
+    nth = F.row_number().over(Window.partitionBy("label", "name").orderBy("report_date"))
+    streaks = (
+        days.withColumn("streak", F.date_sub("report_date", nth))
+        .groupBy("label", "name", "streak")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min("report_date").alias("first_day"),
+            F.max("report_date").alias("last_day"),
+            F.min("place").alias("place"),
+        )
+    )
+    return streaks.groupBy("label", "name").agg(
+        F.sum("n").cast("int").alias("n_days"),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
+        F.min("place").cast("int").alias("best_place"),
+        F.max("n").cast("int").alias("longest_streak"),
+    )
+
+
 def trending_section(latest: DataFrame, k: int = 5) -> DataFrame:
     """``## 📊 GitHub <Label> Trending`` block; no row without links."""
     names = F.slice(_repo_names(F.col("body")), 1, k)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.functions.numbers import float_text, round_binary, to_double
@@ -70,14 +70,14 @@ def merge_activity(series: DataFrame) -> DataFrame:
     )
 
 
-def csv_string_cell(c) -> F.Column:
+def csv_string_cell(c) -> Column:
     """Quoted string cell with backslash and double quote escaped by a backslash."""
     c = F.col(c) if isinstance(c, str) else c
     esc = F.replace(F.replace(c, F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('\\"'))
     return F.when(c.isNotNull(), F.concat(F.lit('"'), esc, F.lit('"'))).otherwise(F.lit(""))
 
 
-def csv_number_cell(c) -> F.Column:
+def csv_number_cell(c) -> Column:
     """Bare number cell: shortest round-trip text with a decimal digit; empty for NULL."""
     return F.coalesce(float_text(c), F.lit(""))
 
@@ -93,22 +93,37 @@ def typed_csv_lines(merged: DataFrame) -> DataFrame:
     )
 
 
-def activity_csv_lines(merged: DataFrame) -> DataFrame:
-    """Activity merge rows as CSV lines under the header
-    ``Date,Steps,Calories,Distance(km)``; NULL is an empty cell."""
-    from daytally.functions.numbers import fixed
+def activity_csv_lines(series: DataFrame) -> DataFrame:
+    """Each subject's activity CSV as numbered lines: the header
+    ``Date,Steps,Calories,Distance(km)``, then one line per step key in order.
 
-    steps = F.when(F.col("Steps") == F.floor("Steps"), F.col("Steps").cast("long").cast("string")).otherwise(
-        float_text("Steps")
-    )
-    return merged.select(
-        "subject_id",
-        "Date",
-        F.concat_ws(
-            ",",
-            F.col("Date"),
-            F.coalesce(steps, F.lit("")),
-            F.coalesce(fixed("Calories", 1), F.lit("")),
-            F.coalesce(fixed("Distance(km)", 2), F.lit("")),
-        ).alias("line"),
+    Key and steps are shown as written; calories (one decimal) and distance
+    (two decimals) of the same key are empty when missing or not a number.
+    The three metrics are laid side by side by one aggregation.  Numbering
+    sorts a subject's lines in one task, one per day with steps.
+    """
+
+    def value_of(metric: str) -> Column:
+        return F.max(F.when(F.col("metric") == metric, F.col("value")))
+
+    def cell(name: str, digits: int) -> Column:
+        return csv_number_cell(round_binary(to_double(name), digits))
+
+    days = (
+        series.where(F.col("metric").isin("StepCount", "ActiveEnergyBurned", "DistanceWalkingRunning"))
+        .groupBy("subject_id", "key")
+        .agg(
+            value_of("StepCount").alias("steps"),
+            value_of("ActiveEnergyBurned").alias("calories"),
+            value_of("DistanceWalkingRunning").alias("distance"),
+        )
+        .where(F.col("steps").isNotNull())
     )
+    place = F.row_number().over(Window.partitionBy("subject_id").orderBy("key"))
+    line = F.concat_ws(",", "key", "steps", cell("calories", 1), cell("distance", 2))
+    numbered = days.select("subject_id", place.alias("place"), line.alias("line"))
+    # the first day's row also brings the header
+    header = F.struct(F.lit(1).alias("line_no"), F.lit("Date,Steps,Calories,Distance(km)").alias("line"))
+    own = F.struct((F.col("place") + 1).alias("line_no"), F.col("line"))
+    lines = F.when(F.col("place") == 1, F.array(header, own)).otherwise(F.array(own))
+    return numbered.select("subject_id", F.inline(lines))

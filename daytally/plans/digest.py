@@ -80,6 +80,16 @@ def trending_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.trending_links(_latest(spark, tables_dir))
 
 
+def trending_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days, places and longest streak of each repository over all trending pages."""
+    return S.trending_history(_latest(spark, tables_dir))
+
+
+def raw_response_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw landed responses decoded into the payload layout."""
+    return FD.decode_responses(read_table(spark, tables_dir, "raw_responses"))
+
+
 def trending_section(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.trending_section(_latest(spark, tables_dir))
 

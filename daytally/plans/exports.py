@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from daytally.functions.numbers import float_text
 from daytally.operators import census as C
 from daytally.operators import series as S
 from daytally.operators import typed as T
 from daytally.session import run_dir, shared_dir
-from daytally.sources.tables import read_table
+from daytally.sinks.files import write_partitioned, write_text_files
+from daytally.sources.tables import SCHEMAS, read_table
+from daytally.sources.xml_export import export_headers, export_records
 
 
 def _children(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,17 +88,11 @@ def metric_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_weight_merge(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Merge weight and BMI series and write one CSV per subject with header
     ``startDate,weight,bmi``, ordered by date.  Returns the merged table as written."""
-    from pyspark.sql import functions as F
-
-    from daytally.sinks.files import write_partitioned, write_text_files
-
     merged = S.merge_weight_bmi(S.metric_series(lines))
     write_partitioned(merged, f"{out_dir}/weight", ["subject_id"])
     table = spark.read.parquet(f"{out_dir}/weight").select(
         F.col("subject_id").cast("long").alias("subject_id"), "startDate", "weight", "bmi"
     )
-    from daytally.functions.numbers import float_text
-
     body = table.select(
         "subject_id",
         F.lit(1).alias("part"),
@@ -120,6 +118,27 @@ def typed_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.typed_csv_lines(S.merge_weight_bmi(S.metric_series(read_table(spark, tables_dir, "metric_csv_lines"))))
 
 
+def activity_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of each subject's activity CSV, also written as one file per subject."""
+    lines = S.activity_csv_lines(S.metric_series(read_table(spark, tables_dir, "metric_csv_lines")))
+    write_text_files(lines, run_dir(spark, "activity-csv"), "subject_id", "line_no")
+    return lines
+
+
+def run_record_landing(spark: SparkSession, files: DataFrame, out_dir: str) -> DataFrame:
+    """Land the records of raw exports in ``out_dir/records`` and list the
+    exports that are not well-formed, with the reason, in ``out_dir/faults``."""
+    faults = export_headers(files).where(F.col("fault").isNotNull()).drop("export_date")
+    faults.write.mode("overwrite").parquet(f"{out_dir}/faults")
+    export_records(files).write.mode("overwrite").parquet(f"{out_dir}/records")
+    return spark.read.schema(SCHEMAS["health_records"]).parquet(f"{out_dir}/records")
+
+
+def export_xml_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of all raw exports in the ``health_records`` layout; faulty exports are listed apart."""
+    return run_record_landing(spark, read_table(spark, tables_dir, "export_files"), run_dir(spark, "export-records"))
+
+
 def activity_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Step days with calories and distance from the per-metric CSV series."""
     return S.merge_activity(S.metric_series(read_table(spark, tables_dir, "metric_csv_lines")))

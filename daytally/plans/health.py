@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from daytally.functions.timestamps import parse_health_ts
 from daytally.operators import health as H
+from daytally.operators import health_reports as R
 from daytally.session import run_dir
 from daytally.sinks.files import replace_rows, with_bucket, write_text_files
-from daytally.sources.tables import read_table
+from daytally.sources.tables import SCHEMAS, read_table
+from daytally.sources.xml_export import export_headers, export_records
 
 
-def run_daily_rollup(spark: SparkSession, records: DataFrame, out_dir: str) -> DataFrame:
+def run_daily_rollup(
+    spark: SparkSession, records: DataFrame, out_dir: str, subjects: DataFrame | None = None
+) -> DataFrame:
     """The full rollup job over ``records``.
 
     Writes the rejected catalogue records with their reasons to
@@ -21,10 +29,11 @@ def run_daily_rollup(spark: SparkSession, records: DataFrame, out_dir: str) -> D
     Rerunning a subject therefore replaces its output, also when none of its
     records is accepted any more (its file then holds the header alone), and
     subjects not in ``records`` keep theirs untouched.  Returns the stored daily rows of the
-    subjects in ``records``.
+    subjects in ``records``.  ``subjects`` names them where some may have no record at all.
     """
     names = [m.name for m in H.DEFAULT_CATALOGUE]
-    subjects = with_bucket(records.select("subject_id").distinct(), "subject_id")
+    subjects = records if subjects is None else subjects
+    subjects = with_bucket(subjects.select("subject_id").distinct(), "subject_id")
     keys, folders = ["subject_id"], ["bucket"]
     rejects = H.record_rejects(records).where(H.shorten_type("type").isin(names))
     replace_rows(with_bucket(rejects, "subject_id"), subjects, f"{out_dir}/quarantine", keys, folders)
@@ -63,3 +72,43 @@ def health_daily_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def health_observed_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subject days with accepted catalogue data and the number of metrics seen."""
     return H.observed_days(read_table(spark, tables_dir, "health_records"))
+
+
+def run_newest_exports(spark: SparkSession, files: DataFrame, out_dir: str) -> DataFrame:
+    """The rollup job over raw exports, of which each subject's newest counts.
+
+    An export holds a subject's full history, so the latest well-formed one
+    (by its export date, then export_id) replaces what older ones gave.  Lists
+    faulty exports in ``out_dir/faults``, lands the chosen exports' records in
+    a new folder under ``out_dir/records`` and hands them to
+    :func:`run_daily_rollup`.
+    """
+    landing = f"{out_dir}/records/{uuid.uuid4().hex}"
+    export_headers(files).write.parquet(f"{landing}/headers")
+    headers = spark.read.parquet(f"{landing}/headers")
+    headers.where(F.col("fault").isNotNull()).drop("export_date").write.mode("overwrite").parquet(f"{out_dir}/faults")
+    date = parse_health_ts("export_date")
+    newest = (
+        headers.where(F.col("fault").isNull())
+        .groupBy("subject_id")
+        .agg(F.max(F.struct(date["instant_s"], date["tod_ns"] % 1000000000, F.col("export_id").alias("export_id"))).alias("newest"))
+        .select("subject_id", "newest.export_id")
+    )
+    export_records(files.join(newest, ["subject_id", "export_id"], "left_semi")).write.parquet(f"{landing}/rows")
+    records = spark.read.schema(SCHEMAS["health_records"]).parquet(f"{landing}/rows")
+    return run_daily_rollup(spark, records, out_dir, newest)
+
+
+def export_xml_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily rollup of each subject's newest raw export, with quarantine and CSV files."""
+    return run_newest_exports(spark, read_table(spark, tables_dir, "export_files"), run_dir(spark, "export-daily"))
+
+
+def health_source_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where daily totals count activity that several sources recorded at the same time."""
+    return R.source_overlap(read_table(spark, tables_dir, "health_records"))
+
+
+def health_monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity, heart rate and weight per subject and month."""
+    return R.monthly_report(H.daily_rollup(read_table(spark, tables_dir, "health_records")))

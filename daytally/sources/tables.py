@@ -44,6 +44,11 @@ SCHEMAS: dict[str, str] = {
         "payload_id long, subject_id long, report_date date, feed string, request_key string, status int, "
         "body string, error string, fetched_at timestamp"
     ),
+    "raw_responses": (
+        "response_id long, subject_id long, report_date date, feed string, request_key string, status int, "
+        "body binary, error string, fetched_at timestamp"
+    ),
+    "export_files": "export_id long, subject_id long, file_name string, xml string",
     "briefs": "brief_id long, subject_id long, report_date date, text string",
     "recipients": "recipient_id long, subject_id long, chat_id string, parse_mode string, active boolean",
 }

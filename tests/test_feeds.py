@@ -55,6 +55,42 @@ def test_usable_reasons(spark):
     }
 
 
+def test_repeated_keys_are_valid_json(spark):
+    rows = [(1, "poem", "", 200, '{"a": 1, "a": 2}', None), (2, "poem", "", 200, '{"a": 1} x', None)]
+    got = {r.payload_id: r.reason for r in FD.usable_payloads(payloads(spark, rows)).collect()}
+    assert got == {1: None, 2: "parse"}
+
+
+def test_decoding_replaces_only_invalid_bytes(spark):
+    bodies = [
+        b"\xf0\x9f\x98A", b"\xc0\x80", b"\xed\xa0\x80", b"ok\xe6\x98", b"\xef\xbb\xbfa\x00", b"", None, "晴 ok".encode()
+    ]
+    rows = [(i, 1, DAY, "poem", "", 200, b, None, TS) for i, b in enumerate(bodies)]
+    raw = spark.createDataFrame(rows, SCHEMA.replace("payload_id", "response_id").replace("body string", "body binary"))
+    got = [r.body for r in FD.decode_responses(raw).orderBy("payload_id").collect()]
+    assert got == ["\ufffdA", "\ufffd" * 2, "\ufffd" * 3, "ok\ufffd", "\ufeffa\0", "", None, "晴 ok"]
+
+
+def test_trending_history(spark):
+    def page(*names):
+        return "".join(f'<a href="/{n}">' for n in names)
+
+    def day(n):
+        return dt.date(2024, 2, 27) + dt.timedelta(n)
+
+    rows = [
+        (1, "trending", "python", 200, page("login/x", "a/b", "c/d"), None, 1, day(0)),
+        (2, "trending", "python", 200, page("c/d", "c/d", "a/b"), None, 2, day(0)),
+        (3, "trending", "python", 200, page("x/y", "z/z", "c/d"), None, 1, day(1)),
+        (4, "trending", "python", 200, page("c/d"), None, 1, day(4)),
+        (5, "trending", "", 200, page("c/d"), None, 1, day(5)),
+    ]
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in S.trending_history(latest(spark, rows + rows[:1])).collect()}
+    assert got[("Python", "c/d")] == (3, day(0), day(4), 1, 2)
+    assert got[("Python", "a/b")] == (1, day(0), day(0), 1, 1)
+    assert got[("All", "c/d")] == (1, day(5), day(5), 1, 1)
+
+
 def test_calendar_header(spark):
     keys = spark.createDataFrame([(1, DAY), (1, dt.date(2025, 12, 31))], "subject_id long, report_date date")
     got = texts(S.calendar_header(keys))

@@ -68,7 +68,7 @@ def test_health_timestamp_ranges(spark):
     ).collect()
     assert [r.p.valid for r in rows] == [False, False, False, False, True, True, False]
     # the fraction counts towards the time of day; the offset does not move the day
-    assert rows[4].p.tod_us == 86399 * 1000000 + 500000 and str(rows[4].p.day) == "2024-03-01"
+    assert rows[4].p.tod_ns == 86399 * 1000000000 + 500000000 and str(rows[4].p.day) == "2024-03-01"
     assert rows[5].p.instant_s - rows[5].p.wall_s == 90 * 60
     # the written-date reader also accepts a colon in the offset
     assert str(rows[6].d) == "2024-03-01" and rows[0].d is None
@@ -76,7 +76,7 @@ def test_health_timestamp_ranges(spark):
 
 def _expected_ts(year, month, day, hh, mi, ss, frac, sign, oh, om):
     """Plain-Python reading of one generated export timestamp: None when
-    invalid, else (day, tod_us, instant_s)."""
+    invalid, else (day, tod_ns, instant_s)."""
     import datetime as dt
 
     try:
@@ -88,9 +88,9 @@ def _expected_ts(year, month, day, hh, mi, ss, frac, sign, oh, om):
     if frac is not None and not 1 <= len(frac) <= 9:
         return None
     sod = hh * 3600 + mi * 60 + ss
-    tod_us = sod * 1000000 + int(((frac or "") + "000000")[:6])
+    tod_ns = sod * 1000000000 + int(((frac or "") + "000000000")[:9])
     wall = (d - dt.date(1970, 1, 1)).days * 86400 + sod
-    return d, tod_us, wall - (1 if sign == "+" else -1) * (oh * 3600 + om * 60)
+    return d, tod_ns, wall - (1 if sign == "+" else -1) * (oh * 3600 + om * 60)
 
 
 _ts_parts = st.tuples(
@@ -113,5 +113,5 @@ def test_health_timestamps_match_plain_python(spark, parts):
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, s string").select(
         "i", T.parse_health_ts("s").alias("p")
     ).collect()
-    got = {r.i: (r.p.day, r.p.tod_us, r.p.instant_s) if r.p.valid else None for r in rows}
+    got = {r.i: (r.p.day, r.p.tod_ns, r.p.instant_s) if r.p.valid else None for r in rows}
     assert got == {i: _expected_ts(*p) for i, p in enumerate(parts)}

@@ -53,8 +53,20 @@ def test_activity_merge_case(spark):
     series = spark.createDataFrame(rows, "subject_id long, metric string, key string, value string")
     got = sorted(tuple(r) for r in S.merge_activity(series).collect())
     assert got == [(1, "d1", 100.0, 10.3, 1.0), (1, "d2", 200.0, None, None)]
-    lines = sorted(r.line for r in S.activity_csv_lines(S.merge_activity(series)).collect())
-    assert lines == ["d1,100,10.3,1.00", "d2,200,,"]
+
+
+def test_activity_csv_shows_steps_as_written(spark):
+    rows = [
+        (1, "StepCount", "d2", " 7x"), (1, "StepCount", "d1", "0100"), (1, "StepCount", "d3", ""),
+        (1, "ActiveEnergyBurned", "d1", "10.26"), (1, "ActiveEnergyBurned", "d2", "nan"), (1, "ActiveEnergyBurned", "d4", "5"),
+        (1, "DistanceWalkingRunning", "d1", " 1.005 "), (1, "DistanceWalkingRunning", "d3", "1.255"),
+        (2, "ActiveEnergyBurned", "d1", "1"),
+    ]
+    series = spark.createDataFrame(rows, "subject_id long, metric string, key string, value string")
+    lines = S.activity_csv_lines(series).orderBy("line_no").collect()
+    assert [tuple(r) for r in lines] == [
+        (1, 1, "Date,Steps,Calories,Distance(km)"), (1, 2, "d1,0100,10.3,1.0"), (1, 3, "d2, 7x,,"), (1, 4, "d3,,,1.25"),
+    ]
 
 
 def test_documents(spark):

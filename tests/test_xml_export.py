@@ -3,6 +3,8 @@ import tempfile
 
 from daytally.operators import census as C
 from daytally.operators import health as H
+from daytally.plans import health
+from daytally.sinks.files import read_rows
 from daytally.sources import xml_export as X
 
 # A made-up export file for the test.
@@ -50,13 +52,56 @@ def test_nodes_split_into_tables(spark):
     assert [(str(r.Date), r.StepCount) for r in daily] == [("2024-03-01", 1200)]
 
 
-def test_spark_xml_rows(spark):
-    root = _write_export()
-    recs = X.read_export_rows(spark, root + "/*/export.xml", "Record").collect()
-    # Spark's rowTag reader also returns the record nested in the correlation
-    assert sorted(r.value for r in recs) == ["1000", "120", "200.5"]
-    wk = X.read_export_rows(spark, root + "/*/export.xml", "Workout").first()
-    assert wk.workout_activity_type == "HKWorkoutActivityTypeRunning" and wk.subject_id == 7
+# Made-up documents: nested and commented records, escapes and white space in
+# attributes, a declared encoding that the decoded text no longer has.
+ODD_EXPORT = """<?xml version="1.0" encoding="UTF-16"?>
+<HealthData><Me/><!-- <Record value="0"/> --><Record value="a&#10;b
+c	d" unit="" type="é&amp;"/>
+<Correlation><Record value="1"/></Correlation><record value="2"/><Record><Record value="3"/></Record></HealthData>"""
+
+
+def _files(spark, rows):
+    return spark.createDataFrame(rows, "subject_id long, export_id long, xml string")
+
+
+def test_records_of_export_texts(spark):
+    files = _files(spark, [(1, 10, ODD_EXPORT), (1, 11, ODD_EXPORT[:-5]), (2, 12, ODD_EXPORT + "<x/>"), (2, 13, ""), (2, 14, None)])
+    rows = X.export_records(files).orderBy("seq").collect()
+    assert [(r.export_id, r.seq, r.type, r.unit, r.value) for r in rows] == [
+        (10, 1, "é&", "", "a\nb c d"),
+        (10, 4, None, None, None),
+    ]
+    faults = {r.export_id: r.fault for r in X.export_headers(files).collect()}
+    assert faults[10] is None and all(faults[i] for i in (11, 12, 13, 14))
+
+
+def _export(date, *steps):
+    """A small made-up export: its date and steps per day."""
+    records = "".join(
+        f'<Record type="HKQuantityTypeIdentifierStepCount" sourceName="Phone" startDate="{day} 08:00:00 +0000" '
+        f'endDate="{day} 08:10:00 +0000" value="{n}"/>'
+        for day, n in steps
+    )
+    return f'<HealthData><ExportDate value="{date}"/>{records}</HealthData>'
+
+
+def test_newest_export_replaces_older_ones(spark, tmp_path):
+    old = _export("2024-01-03 01:00:00 +0800", ("2024-01-01", 5), ("2024-01-02", 6))
+    new = _export("2024-01-02 20:00:00 +0000", ("2024-01-02", 7))
+    undated = _export("yesterday", ("2024-01-01", 8))
+
+    def run(*rows):
+        daily = health.run_newest_exports(spark, _files(spark, rows), str(tmp_path))
+        return sorted((r.subject_id, str(r.Date), r.StepCount) for r in daily.collect())
+
+    assert run((1, 1, new), (1, 2, old), (1, 3, undated), (1, 4, new[:-3]), (2, 5, old)) == [
+        (1, "2024-01-02", 7), (2, "2024-01-01", 5), (2, "2024-01-02", 6),
+    ]
+    assert [r.export_id for r in spark.read.parquet(f"{tmp_path}/faults").collect()] == [4]
+    # a newer export without records leaves its subject no rows and other subjects alone
+    assert run((1, 6, _export("2024-02-01 00:00:00 +0000"))) == []
+    stored = read_rows(spark, f"{tmp_path}/daily", spark.read.parquet(f"{tmp_path}/daily").drop("is_row").schema)
+    assert {r.subject_id for r in stored.collect()} == {2}
 
 
 def test_snake_case():
