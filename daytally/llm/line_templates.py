@@ -59,7 +59,8 @@ def recurring_lines(
     leaf = F.xxhash64(F.size("words"), F.slice("words", 1, depth))
     lines = stored(lines.select("doc_id", "line", leaf.alias("leaf"), _parts(F.col("words"), depth).alias("parts")))
     # most lines have a leaf to themselves and need no further look
-    busy = lines.groupBy("leaf").count().where(F.col("count") >= least_documents)
+    busy = stored(lines.groupBy("leaf").count().where(F.col("count") >= least_documents).select("leaf"))
+    # read from a table, so that Spark can broadcast it if small or else split a hot leaf in the join
     lines = stored(lines.join(busy, "leaf", "left_semi").withColumn("kind", F.xxhash64("leaf", "parts")))
 
     # equal lines become one row, so that no later step sees a common line more than once
