@@ -1,11 +1,11 @@
 """Line deduplication with a tree of log templates.
 
 A line's place in the tree is fixed by its number of words and its leading
-words; numbers are variable fields.  The rest of the line is cut
-into a few parts.  A part that several documents have at the same place of a
-leaf is constant, any other is a variable field too.  Lines that are mostly
-constant follow a template that recurs across documents: all are dropped but
-the first, so that no text is lost for good.  Only DataFrame functions are used.
+words; numbers are variable fields.  A word that several
+documents have at the same place of a leaf is constant, any other is a variable
+field too.  Lines that are mostly constant follow a template that recurs across
+documents: all are dropped but the first, so that no text is lost for good.
+Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -16,34 +16,19 @@ from pyspark.sql import functions as F
 from daytally.llm.storage import stored
 
 DEPTH = 3
-PARTS = 8
 LEAST_DOCUMENTS = 3
 LEAST_CONSTANT = 0.7
 FIELD = "<*>"
 
 
-def _words(line: Column) -> Column:
-    """What stands between the line's spaces, with a wildcard for each run of digits.
+def _masked(line: Column) -> Column:
+    """The line with a wildcard for each run of digits.
 
     Null for a line that is mostly numbers: rows of data have no text to recur.
     """
     masked = F.regexp_replace(line, "[0-9]+", FIELD)
-    words = F.split(masked, " ")
-    worded = F.when(2 * F.regexp_count(masked, F.lit(r"<\*>")) <= F.size(words), words)
-    return F.when(line.rlike("[0-9]"), worded).otherwise(F.split(line, " "))
-
-
-def _parts(words: Column, depth: int) -> Column:
-    """Hashes of the parts into which the words behind the leading ones are cut, as even as can be."""
-    rest = F.size(words) - depth
-    count = F.least(rest, F.lit(PARTS))
-
-    def start(k: Column) -> Column:
-        return F.floor(rest * k / count).cast("int")
-
-    return F.transform(
-        F.sequence(F.lit(0), count - 1), lambda k: F.hash(F.slice(words, depth + 1 + start(k), start(k + 1) - start(k)))
-    )
+    worded = F.when(2 * F.regexp_count(masked, F.lit(r"<\*>")) <= F.size(F.split(masked, " ")), masked)
+    return F.when(line.rlike("[0-9]"), worded).otherwise(line)
 
 
 def recurring_lines(
@@ -54,34 +39,39 @@ def recurring_lines(
     Lines of no more than `depth` words are too short to tell and stay.  Rows
     that share a doc_id count as one document.
     """
-    lines = docs.select("doc_id", F.posexplode(F.transform(F.split("text", "\n"), _words)).alias("line", "words"))
-    lines = lines.where(F.size("words") > depth)
-    leaf = F.xxhash64(F.size("words"), F.slice("words", 1, depth))
-    lines = stored(lines.select("doc_id", "line", leaf.alias("leaf"), _parts(F.col("words"), depth).alias("parts")))
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text")).where(F.col("text").rlike(r"\S"))
+    lines = lines.select("doc_id", "line", _masked(F.col("text")).alias("text")).where(F.col("text").isNotNull())
+    length = F.length("text") - F.length(F.replace("text", F.lit(" "), F.lit(""))) + 1
+    lines = lines.where(length > depth).withColumn("leaf", F.xxhash64(length, F.substring_index("text", " ", depth)))
+
     # most lines have a leaf to themselves and need no further look
-    busy = stored(lines.groupBy("leaf").count().where(F.col("count") >= least_documents).select("leaf"))
+    leaves = stored(lines.select("doc_id", "line", "leaf"))
+    busy = leaves.select("doc_id", "leaf").distinct().groupBy("leaf").count()
+    busy = stored(busy.where(F.col("count") >= least_documents).select("leaf"))
     # read from a table, so that Spark can broadcast it if small or else split a hot leaf in the join
-    lines = stored(lines.join(busy, "leaf", "left_semi").withColumn("kind", F.xxhash64("leaf", "parts")))
-
-    # equal lines become one row, so that no later step sees a common line more than once
-    once = lines.groupBy("leaf", "kind", "doc_id").agg(F.min("line").alias("line"), F.first("parts").alias("parts"))
-    kinds = stored(
-        once.groupBy("leaf", "kind").agg(
-            F.count("*").alias("documents"), F.min(F.struct("doc_id", "line")).alias("first"), F.first("parts").alias("parts")
-        )
-    )
-    placed = kinds.select("leaf", "kind", "documents", "first", F.posexplode("parts").alias("place", "part"))
-    constant = placed.groupBy("leaf", "place", "part").agg(F.sum("documents").alias("having"))
-    constant = constant.where(F.col("having") >= least_documents)
-
-    # lines of one template agree on its most common part
-    common = F.max(F.struct("having", "place", "part")).alias("common")
-    judged = placed.join(constant, ["leaf", "place", "part"], "left").groupBy("leaf", "kind").agg(
-        F.count("having").alias("constant"), F.count("*").alias("parts"), common, F.first("first").alias("first")
+    shared = leaves.join(busy, "leaf", "left_semi")
+    # texts are dealt out by line and not by leaf, so that a hot leaf's are spread
+    words = F.split("text", " ")
+    behind = F.transform(F.slice(words, depth + 1, F.size(words)), lambda word, k: F.xxhash64("leaf", k, word))
+    lines = lines.join(shared, ["doc_id", "line", "leaf"], "left_semi")
+    lines = lines.select("doc_id", "line", "leaf", F.size(words).alias("length"), behind.alias("words"))
+    lines = stored(lines.withColumn("kind", F.xxhash64("leaf", "words")))
+
+    having = lines.select("doc_id", "kind", F.explode("words").alias("word")).distinct().groupBy("word").agg(F.count("*").alias("having"))
+    constant = having.where(F.col("having") >= least_documents)
+    # equal lines become one row, so that a common line is judged once
+    kinds = lines.groupBy("leaf", "kind", "length").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.first("words").alias("words"))
+    placed = stored(kinds).select("leaf", "kind", "length", "first", F.explode_outer("words").alias("word"))
+
+    # lines of one template agree on its most common word
+    common = F.max(F.when(F.col("having").isNotNull(), F.struct("having", "word")))
+    judged = placed.join(constant, "word", "left").groupBy("leaf", "kind", "length").agg(
+        (F.count("word") - F.count("having")).alias("variable"), common.alias("common"), F.first("first").alias("first")
     )
-    templates = stored(judged.where(F.col("constant") >= least_constant * F.col("parts")))
-    earliest = templates.groupBy("leaf", "common").agg(F.min("first").alias("kept"))
-    dropped = templates.join(earliest, ["leaf", "common"]).select("kind", "kept")
+    templates = judged.where(F.col("length") - F.col("variable") >= least_constant * F.col("length"))
+    templates = stored(templates.select("kind", "first", F.xxhash64("leaf", "common").alias("template")))
+    earliest = templates.groupBy("template").agg(F.min("first").alias("kept"))
+    dropped = templates.join(earliest, "template").select("kind", "kept")
     found = lines.select("doc_id", "line", "kind").join(dropped, "kind").where(F.struct("doc_id", "line") != F.col("kept"))
     return found.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 

@@ -86,3 +86,17 @@ def test_template_lines_keep_their_first(spark):
     got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()}
     assert got == {k: t.split("\n")[1] if k in (1, 2, 3) else t for k, t in enumerate(texts)}
     assert line_templates.drop_recurring_lines(docs.limit(0)).count() == 0
+
+
+def _without_templates(spark, *texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in line_templates.drop_recurring_lines(docs).orderBy("doc_id").collect()]
+
+
+def test_templates_are_measured_in_words(spark):
+    # made-up log lines: one field behind four constant words, and three fields scattered over a long line
+    login = [f"Logged in as user {name}" for name in ("alice", "bob", "carol")]
+    long = "the order of {} was sent from our {} store on the same day and should reach you by {} at the latest if all goes well"
+    orders = [long.format(*f) for f in (("tea", "north", "rail"), ("milk", "south", "road"), ("rice", "west", "ship"))]
+    assert _without_templates(spark, *login) == [login[0], "", ""]
+    assert _without_templates(spark, *orders) == [orders[0], "", ""]
