@@ -36,13 +36,13 @@ def recurring_lines(
 ) -> DataFrame:
     """doc_id and the numbers (from 0) of its lines to drop, for each document with any.
 
-    Lines of no more than `depth` words are too short to tell and stay.  Rows
-    that share a doc_id count as one document.
+    A line of no more than `depth` words recurs if several documents have all of
+    it.  Blank lines stay.  Rows that share a doc_id count as one document.
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text")).where(F.col("text").rlike(r"\S"))
     lines = lines.select("doc_id", "line", _masked(F.col("text")).alias("text")).where(F.col("text").isNotNull())
     length = F.length("text") - F.length(F.replace("text", F.lit(" "), F.lit(""))) + 1
-    lines = lines.where(length > depth).withColumn("leaf", F.xxhash64(length, F.substring_index("text", " ", depth)))
+    lines = lines.withColumn("leaf", F.xxhash64(length, F.substring_index("text", " ", depth)))
 
     # most lines have a leaf to themselves and need no further look
     leaves = stored(lines.select("doc_id", "line", "leaf"))

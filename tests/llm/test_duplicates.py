@@ -100,3 +100,9 @@ def test_templates_are_measured_in_words(spark):
     orders = [long.format(*f) for f in (("tea", "north", "rail"), ("milk", "south", "road"), ("rice", "west", "ship"))]
     assert _without_templates(spark, *login) == [login[0], "", ""]
     assert _without_templates(spark, *orders) == [orders[0], "", ""]
+
+
+def test_short_lines_recur_as_a_whole(spark):
+    notice = "All rights reserved."
+    texts = [f"{notice}\n\none", f"two\n\n{notice}", f"{notice}\n\nthree", "Thank you\nThank you\nThank you", "All rights sold."]
+    assert _without_templates(spark, *texts) == [texts[0], "two\n", "\nthree", *texts[3:]]
