@@ -1,7 +1,7 @@
 """Line deduplication with a tree of log templates.
 
 A line's place in the tree is fixed by its number of words and its leading
-words; numbers are variable fields.  A word that several
+words; words that hold digits are variable fields.  A word that several
 documents have at the same place of a leaf is constant, any other is a variable
 field too.  Lines that are mostly constant follow a template that recurs across
 documents: all are dropped but the first, so that no text is lost for good.
@@ -22,13 +22,16 @@ FIELD = "<*>"
 
 
 def _masked(line: Column) -> Column:
-    """The line with a wildcard for each run of digits.
+    """The line with a wildcard for each word that holds digits.
 
-    Null for a line that is mostly numbers: rows of data have no text to recur.
+    Figures between mere signs, as in a table's row, become one word, so that
+    only exact copies recur.  Null for a line of nothing but such figures: rows
+    of data have no text to recur.
     """
-    masked = F.regexp_replace(line, "[0-9]+", FIELD)
-    worded = F.when(2 * F.regexp_count(masked, F.lit(r"<\*>")) <= F.size(F.split(masked, " ")), masked)
-    return F.when(line.rlike("[0-9]"), worded).otherwise(line)
+    lettered = line.rlike(r"(?:^| )[^ 0-9\p{L}]*+\p{L}[^ 0-9]*+(?: |$)")
+    signs = line.rlike(r"(?:^| )[^ 0-9]++(?: |$)")
+    fields = F.regexp_replace(line, "(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", FIELD)
+    return F.when(~line.rlike("[0-9]"), line).when(lettered, fields).when(signs, F.translate(line, " ", "_"))
 
 
 def recurring_lines(

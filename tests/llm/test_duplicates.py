@@ -106,3 +106,12 @@ def test_short_lines_recur_as_a_whole(spark):
     notice = "All rights reserved."
     texts = [f"{notice}\n\none", f"two\n\n{notice}", f"{notice}\n\nthree", "Thank you\nThank you\nThank you", "All rights sold."]
     assert _without_templates(spark, *texts) == [texts[0], "two\n", "\nthree", *texts[3:]]
+
+
+def test_lines_with_dates_follow_templates(spark):
+    # made-up bylines
+    lines = [f"Updated 2024-05-0{k} 12:30:4{k} by admin" for k in range(3)]
+    assert _without_templates(spark, *lines) == [lines[0], "", ""]
+    # rows of a table have no words, so only exact copies recur
+    rows = [f"| {k} | {k * k} | {k + 7} |" for k in range(4)]
+    assert _without_templates(spark, *rows, rows[0], rows[0]) == [*rows, "", ""]
