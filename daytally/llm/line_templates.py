@@ -60,7 +60,7 @@ def recurring_lines(
     lines = lines.select("doc_id", "line", "leaf", F.size(words).alias("length"), behind.alias("words"))
     lines = stored(lines.withColumn("kind", F.xxhash64("leaf", "words")))
 
-    having = lines.select("doc_id", "kind", F.explode("words").alias("word")).distinct().groupBy("word").agg(F.count("*").alias("having"))
+    having = lines.select("doc_id", F.explode("words").alias("word")).distinct().groupBy("word").agg(F.count("*").alias("having"))
     constant = having.where(F.col("having") >= least_documents)
     # equal lines become one row, so that a common line is judged once
     kinds = lines.groupBy("leaf", "kind", "length").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.first("words").alias("words"))

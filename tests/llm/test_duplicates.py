@@ -115,3 +115,9 @@ def test_lines_with_dates_follow_templates(spark):
     # rows of a table have no words, so only exact copies recur
     rows = [f"| {k} | {k * k} | {k + 7} |" for k in range(4)]
     assert _without_templates(spark, *rows, rows[0], rows[0]) == [*rows, "", ""]
+
+
+def test_templates_recur_across_documents(spark):
+    prices = "\n".join(f"The price of {x} in the north market is low" for x in ("apples", "pears", "plums"))
+    other = "The price of bread at our own small shop was high"
+    assert _without_templates(spark, prices, other, other.replace("bread", "salt")) == [prices, other, other.replace("bread", "salt")]
