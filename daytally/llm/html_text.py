@@ -16,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: a subtree on at least this many pages of a host, and this share of them, is a template
+from daytally.llm.storage import stored
+
+#: a subtree on at least this many pages of a host is a template
 LEAST_PAGES = 5
-LEAST_SHARE = 0.1
-#: a host's pages are dealt to this many groups, each with its own copy of the host's templates
-HOST_PARTS = 64
+#: the pages that share a template are dealt to this many groups, each with its own copy of it
+TEMPLATE_PARTS = 16
 
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _RAW = set("script style textarea title noscript template iframe svg".split())
@@ -167,8 +168,11 @@ def _articles(element: Element) -> list[Element]:
     return []
 
 
-def site_templates(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
-    """host and subtree for each subtree hash that recurs across many pages of a host."""
+def page_templates(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
+    """page and templates: the hashes of its subtrees that recur across its host's pages, for each page with any.
+
+    `page` is a hash of page_id and url.
+    """
 
     def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,18 +181,18 @@ def site_templates(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share
                 own: set[int] = set()
                 parse(html or "").digest(own)
                 found.append(sorted(own))
-            yield pa.record_batch([batch["host"], pa.array(found, pa.list_(pa.int64()))], names=["host", "subtrees"])
+            yield pa.record_batch(
+                [batch["page"], batch["host"], pa.array(found, pa.list_(pa.int64()))], names=["page", "host", "subtrees"]
+            )
 
-    hosted = pages.select(_host("url").alias("host"), "html")
-    totals = hosted.groupBy("host").agg(F.count("*").alias("pages"))
-    seen = hosted.mapInArrow(subtrees, "host string, subtrees array<long>")
-    counts = seen.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count()
-    return (
-        counts.where(F.col("count") >= least_pages)
-        .join(totals, "host")
-        .where(F.col("count") >= least_share * F.col("pages"))
-        .select("host", "subtree")
-    )
+    hosted = pages.select(F.xxhash64("page_id", "url").alias("page"), _host("url").alias("host"), "html")
+    seen = stored(hosted.mapInArrow(subtrees, "page long, host string, subtrees array<long>"))
+    seen = seen.select("page", "host", F.explode("subtrees").alias("subtree"))
+    known = seen.groupBy("host", "subtree").count().where(F.col("count") >= least_pages)
+    # a template can be on all pages of a large host
+    known = known.select("host", "subtree", F.explode(F.sequence(F.lit(0), F.lit(TEMPLATE_PARTS - 1))).alias("part"))
+    seen = seen.withColumn("part", F.pmod("page", F.lit(TEMPLATE_PARTS)).cast("int"))
+    return seen.join(known, ["host", "subtree", "part"]).groupBy("page").agg(F.collect_set("subtree").alias("templates"))
 
 
 def _host(url: str) -> F.Column:
@@ -196,17 +200,13 @@ def _host(url: str) -> F.Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
 
 
-def extract_main_text(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
+def extract_main_text(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
     """page_id, url and text for each row of `pages`, from the whole html.
 
     Null and empty pages, and pages without an article, give an empty text.
     Repeated rows are kept and count as pages of their own.  Other columns are
     ignored.
     """
-    templates = site_templates(pages, least_pages, least_share)
-    # the templates of a host fit one row: each is on a fixed share of its pages at least
-    known = templates.groupBy("host").agg(F.collect_set("subtree").alias("templates"))
-    known = known.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -214,9 +214,8 @@ def extract_main_text(pages: DataFrame, least_pages: int = LEAST_PAGES, least_sh
             texts = [main_text(html, frozenset(own or ())) for html, own in rows]
             yield pa.record_batch([batch["page_id"], batch["url"], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
-    part = F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)).cast("int")
-    hosted = pages.select("page_id", "url", "html", _host("url").alias("host"), part.alias("part"))
-    joined = hosted.join(known, ["host", "part"], "left").select("page_id", "url", "html", "templates")
+    own = pages.select("page_id", "url", "html", F.xxhash64("page_id", "url").alias("page"))
+    joined = own.join(page_templates(pages, least_pages), "page", "left").select("page_id", "url", "html", "templates")
     return joined.mapInArrow(extract, "page_id long, url string, text string")
 
 

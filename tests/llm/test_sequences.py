@@ -58,3 +58,11 @@ def test_main_text(spark):
     got = {r.page_id: r.text for r in html_text.extract_main_text(pages).collect()}
     assert got == {**{k: f"Text {k}" for k in range(6)}, 9: "", 10: ""}
     assert html_text.extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_templates_of_a_few_pages_of_a_large_site(spark):
+    # pages made up for this test: five of eighty have the same box
+    box = "<div>Spring offer</div>"
+    rows = [(k, f"http://h.example/{k}", f"<body>{box if k < 5 else ''}<p>Text {k}</p></body>") for k in range(80)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in html_text.extract_main_text(pages).collect()} == {k: f"Text {k}" for k in range(80)}
