@@ -23,7 +23,8 @@ from daytally.llm.words import Words, segment_reduce, slices
 
 SHINGLE = 5
 VALUES = 128
-BANDS = 16
+#: with this many, less than one pair in a million at the least similarity shares no band
+BANDS = 32
 SIMILARITY = 0.8
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 32, (VALUES, 2), np.uint64).astype(np.uint32)
 _SEEDS[:, 0] |= 1

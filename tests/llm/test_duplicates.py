@@ -77,6 +77,16 @@ def test_minhash_groups_similar_texts(spark):
     assert {r.doc_id: r.component_id for r in minhash.near_duplicates(docs).collect()} == {0: 0, 1: 0, 2: 0, 3: 3, 4: 4, 5: 4}
 
 
+def test_minhash_misses_no_pair_near_the_limit(spark):
+    texts = []
+    for k in range(200):
+        words = _text(1000 + k, 400).split(" ")
+        # eight changed words leave a Jaccard similarity of 0.816
+        texts += [" ".join(words), " ".join("new" if i % 48 == 20 and i < 384 else w for i, w in enumerate(words))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in minhash.near_duplicates(docs).collect()} == {k: k - k % 2 for k in range(400)}
+
+
 def test_template_lines_keep_their_first(spark):
     letters = str.maketrans("0123456789", "abcdefghij")
     line = "Posted by user {} on day {} in the public forum section"
