@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,3 +30,10 @@ def stored(rows: DataFrame) -> DataFrame:
     """The same rows, computed once and read from reliable storage from then on."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def tabled(rows: DataFrame, name: str) -> DataFrame:
+    """As `stored`, but in a Parquet table: more compact, and of a size that the planner knows."""
+    path = f"{shared_folder(rows.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

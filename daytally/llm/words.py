@@ -59,19 +59,23 @@ def window_hashes(h: np.ndarray, size: int) -> np.ndarray:
 
 
 class Words:
-    """The words of an Arrow array of texts; a null text has none."""
+    """The words of an Arrow array of texts; a null text has none.
 
-    def __init__(self, texts: pa.Array):
+    `apart` tells of each byte whether it separates words.  `fold` gives the byte to
+    read in place of each, such as a small letter for a capital.
+    """
+
+    def __init__(self, texts: pa.Array, apart: np.ndarray = SPACE, fold: np.ndarray | None = None):
         texts = texts.cast(pa.large_string()).fill_null("")
         self.count = len(texts)
         bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + self.count + 1]
         raw = texts.buffers()[2]
         data = np.frombuffer(raw, np.uint8) if raw is not None and raw.size else np.zeros(0, np.uint8)
-        self.data = data[bounds[0] : bounds[-1]]
+        self.data = data[bounds[0] : bounds[-1]] if fold is None else fold[data[bounds[0] : bounds[-1]]]
         #: byte at which each text starts, and the end of the last
         self.bounds = bounds - bounds[0]
         inside = np.zeros(len(self.data) + 2, bool)
-        inside[1:-1] = ~SPACE[self.data]
+        inside[1:-1] = ~apart[self.data]
         starts = inside[1:-1] & ~inside[:-2]
         ends = inside[1:-1] & ~inside[2:]
         full = self.bounds[:-1][np.diff(self.bounds) > 0]
