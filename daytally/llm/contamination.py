@@ -70,7 +70,7 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slack: int = 0) -> DataFr
     """
     places = phrases.select("phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
     # a phrase with a term that no document has finds nothing
-    common = index.join(places.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("uses"))
+    common = index.groupBy("term").agg(F.count("*").alias("uses"))
     listed = places.join(common, "term").groupBy("phrase", "length").agg(
         F.array_sort(F.collect_list(F.struct("uses", "offset", "term"))).alias("terms")
     )
