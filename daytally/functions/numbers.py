@@ -17,9 +17,9 @@ from daytally.functions.text import col_, strip_ws
 # minus NaN, infinities and digit-group underscores.
 FINITE_NUMBER_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Sums are kept exact in this decimal type so that the partitioning of the
-# input cannot change a total.
-EXACT_DECIMAL = "decimal(28,15)"
+# A number as two decimals, before and behind the point, whose sums are exact and
+# leave room for 10^10 rows; `huge` is the number itself when it is too large for them.
+PARTS = ("whole", "part", "huge")
 
 
 def to_double(c: Column | str) -> Column:
@@ -31,20 +31,53 @@ def to_double(c: Column | str) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
-def exact_part(text: Column, number: Column) -> Column:
-    """The number as an exact decimal, or NULL when the decimal type is too
-    narrow for it; ``number`` is the same text as a double.
+def exact_parts(number: Column | str) -> list[Column]:
+    """A finite number, as text or double, in the columns ``PARTS``.
 
-    Sum this part and :func:`inexact_part` apart and add the two, so that no
-    number is lost: totals are exact unless a number has more than 13 digits
-    before the point or 15 after it."""
-    exact = text.try_cast(EXACT_DECIMAL)
-    return F.when(exact.cast("double") == number, exact)
-
-
-def inexact_part(text: Column, number: Column) -> Column:
-    """The double itself where :func:`exact_part` is NULL, else NULL."""
-    return F.when(exact_part(text, number).isNull(), number)
+    Below 10^10 it keeps 28 decimals, below 10^28 ten.  Larger numbers are
+    doubles, and their sums are as exact as those of doubles.  Sum each column
+    by itself and put the sums together with :func:`total_of`.
+    """
+    text = col_(number).cast("string")
+    fine, coarse = text.try_cast("decimal(38,28)"), text.try_cast("decimal(38,10)")
+    part = F.coalesce(fine % 1, coarse % 1).cast("decimal(28,28)")
+    whole = F.coalesce((fine - fine % 1).cast("decimal(28,0)"), (coarse - coarse % 1).cast("decimal(28,0)"))
+    columns = (whole, part, F.when(coarse.isNull(), text.try_cast("double")))
+    return [c.alias(name) for c, name in zip(columns, PARTS)]
+
+
+def _carried(whole: Column | str, part: Column | str) -> tuple[Column, Column]:
+    """Sums of both decimals with the second less than 1 again."""
+    whole, part = (F.coalesce(col_(c), F.lit(0)) for c in (whole, part))
+    whole, part = whole.cast("decimal(38,0)"), part.cast("decimal(38,28)")
+    rest = part % 1
+    return whole + (part - rest).cast("decimal(38,0)"), rest.cast("decimal(28,28)")
+
+
+def total_of(whole: Column | str, part: Column | str, huge: Column | str) -> Column:
+    """The double nearest to the total of the summed ``PARTS``."""
+    whole, rest = _carried(whole, part)
+    exact = F.coalesce(
+        (whole.try_cast("decimal(9,0)") + rest).cast("double"),
+        (whole.try_cast("decimal(28,0)") + rest.cast("decimal(9,9)")).cast("double"),
+        whole.cast("double"),
+    )
+    return exact + F.coalesce(huge, F.lit(0.0))
+
+
+def nearest_whole(whole: Column | str, part: Column | str, huge: Column | str, count: Column | str) -> Column:
+    """The total of the summed ``PARTS`` over ``count`` as a whole number, half to even
+    on the exact value; NULL beyond 64 bits."""
+    count = col_(count).cast("decimal(20,0)")
+    about = total_of(whole, part, huge) / count
+    whole, rest = _carried(whole, part)
+    whole, rest = whole - (rest < 0).cast("int"), (rest + (rest < 0).cast("int")).cast("decimal(28,28)")
+    below = F.when(F.abs(about) < 2.0**63, F.try_divide(whole - F.pmod(whole, count), count)).try_cast("long")
+    # twice the total against twice the middle between the two whole numbers around it
+    over = whole * 2 - ((below.cast("decimal(20,0)") * 2 + 1) * count).cast("decimal(38,0)")
+    near = over.try_cast("decimal(9,0)")
+    up = F.when(near.isNull(), over > 0).when(near == -rest * 2, below % 2 != 0).otherwise(near > -rest * 2)
+    return F.when(col_(huge).isNull(), F.try_add(below, up.cast("long")))
 
 
 def fixed(c: Column | str, digits: int) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daytally.functions.numbers import EXACT_DECIMAL
+from daytally.functions.numbers import PARTS, exact_parts, total_of
 from daytally.functions.text import strip_ws
 from daytally.functions.timestamps import local_day_of_instant
 from daytally.operators.sections import KEYS, bookmark_title, running_text
@@ -24,28 +24,29 @@ def coding_time_share(sessions: DataFrame, offset_minutes: int = REPORT_OFFSET_M
     """Per subject, report date and editor: seconds, the day's total, the share
     in percent and the editor's place (seconds descending, then name).
 
-    Seconds are summed as exact decimals so that the result does not depend on
-    partitioning.  The per-day window runs on the already aggregated rows
-    (one per editor and day).
+    Seconds are summed exactly, so that the result does not depend on
+    partitioning; sessions with an infinite length don't count.  The per-day
+    window runs on the already aggregated rows (one per editor and day).
     """
     per_editor = (
-        sessions.where(F.col("seconds") > 0)
+        sessions.where((F.col("seconds") > 0) & (F.col("seconds") < float("inf")))
         .select(
             "subject_id",
             F.date_add(local_day_of_instant("started_at", offset_minutes), 1).alias("report_date"),
             F.coalesce(F.col("editor"), F.lit("")).alias("editor"),
-            F.col("seconds").cast(EXACT_DECIMAL).alias("seconds"),
+            *exact_parts("seconds"),
         )
         .groupBy(*KEYS, "editor")
-        .agg(F.sum("seconds").alias("exact"))
+        .agg(*[F.sum(c).alias(c) for c in PARTS])
+        .withColumn("seconds", total_of(*PARTS))
     )
     day = Window.partitionBy(*KEYS)
-    rank = Window.partitionBy(*KEYS).orderBy(F.col("exact").desc(), F.col("editor").asc())
+    rank = Window.partitionBy(*KEYS).orderBy(F.col("seconds").desc(), F.col("editor").asc())
     return per_editor.select(
         *KEYS,
         "editor",
-        F.col("exact").cast("double").alias("seconds"),
-        F.sum("exact").over(day).cast("double").alias("total"),
+        "seconds",
+        total_of(*[F.sum(c).over(day) for c in PARTS]).alias("total"),
         F.row_number().over(rank).cast("int").alias("pos"),
     ).withColumn("percent", F.col("seconds") / F.col("total") * 100).select(
         *KEYS, "editor", "seconds", "total", "percent", "pos"
@@ -79,53 +80,42 @@ def coding_line_from_shares(shares: DataFrame) -> DataFrame:
 def running_period_totals(runs: DataFrame, keys: DataFrame) -> DataFrame:
     """Yesterday, month-to-date and year-to-date distance for each key.
 
-    Runs count once per (subject, start, distance) and only with a positive
-    distance; a run's local day uses its own offset.  Daily totals and the
-    keys are laid on one timeline per subject and year; running sums over
-    that timeline give month and year to date at each key, and yesterday's
-    total is carried forward by one day.  The window partitions hold one row
-    per calendar day, so their size is bounded by the calendar, not by the
-    number of runs.
+    Runs count once per (subject, start, distance) and only with a finite
+    positive distance; a run's local day uses its own offset.  Each run is laid
+    on the two days of a timeline that it matters to: its own, and the next,
+    whose yesterday it is.  The keys lie on the same timeline, one row per
+    subject and day, and running sums over a subject's year give the rest.
+    ``keys`` may hold repeats; the windows hold one row per calendar day.
     """
     uniq = (
-        runs.where(F.col("distance_km") > 0)
+        runs.where((F.col("distance_km") > 0) & (F.col("distance_km") < float("inf")))
         .groupBy("subject_id", "started_at", "distance_km")
         .agg(F.min("utc_offset_min").alias("utc_offset_min"))
     )
-    daily = uniq.groupBy(
-        "subject_id", local_day_of_instant("started_at", F.col("utc_offset_min")).alias("day")
-    ).agg(F.sum(F.col("distance_km").cast(EXACT_DECIMAL)).alias("km"))
-    zero = F.lit(0).cast("decimal(38,15)")
+    day = local_day_of_instant("started_at", F.col("utc_offset_min"))
+    both = F.array(F.struct(day.alias("day"), F.lit(True).alias("own")), F.struct(F.date_add(day, 1).alias("day"), F.lit(False).alias("own")))
+    placed = uniq.select("subject_id", F.inline(both), "distance_km").select("*", *exact_parts("distance_km"))
+    asked = keys.select("subject_id", F.col("report_date").alias("day"), F.lit(True).alias("is_key"))
     timeline = (
-        daily.select("subject_id", "day", F.col("km").cast("decimal(38,15)").alias("km"), zero.alias("prev"), F.lit(False).alias("is_key"))
-        .unionByName(
-            daily.select("subject_id", F.date_add("day", 1).alias("day"), zero.alias("km"), F.col("km").cast("decimal(38,15)").alias("prev"), F.lit(False).alias("is_key"))
+        placed.unionByName(asked, allowMissingColumns=True)
+        .groupBy("subject_id", F.year("day").alias("yr"), F.month("day").alias("mo"), "day")
+        .agg(
+            *[F.sum(F.when(F.col("own"), F.col(c))).alias(c) for c in PARTS],
+            *[F.sum(F.when(~F.col("own"), F.col(c))).alias(f"last_{c}") for c in PARTS],
+            F.max("is_key").alias("is_key"),
         )
-        .unionByName(
-            keys.select("subject_id", F.col("report_date").alias("day"), zero.alias("km"), zero.alias("prev"), F.lit(True).alias("is_key"))
-        )
-        .withColumns({"yr": F.year("day"), "mo": F.month("day")})
     )
-    upto = Window.unboundedPreceding, Window.currentRow
-    year_w = Window.partitionBy("subject_id", "yr").orderBy("day").rangeBetween(*upto)
-    month_w = Window.partitionBy("subject_id", "yr", "mo").orderBy("day").rangeBetween(*upto)
-    same_day = Window.partitionBy("subject_id", "yr", "mo", "day")
-    sums = timeline.select(
+    year = Window.partitionBy("subject_id", "yr").orderBy("day")
+    month = Window.partitionBy("subject_id", "yr", "mo").orderBy("day")
+    out = timeline.select(
         "subject_id",
-        "day",
+        F.col("day").alias("report_date"),
         "is_key",
-        F.sum("prev").over(same_day).alias("y"),
-        F.sum("km").over(month_w).alias("m"),
-        F.sum("km").over(year_w).alias("yr_total"),
+        total_of(*[f"last_{c}" for c in PARTS]).alias("yesterday_km"),
+        total_of(*[F.sum(c).over(month) for c in PARTS]).alias("month_km"),
+        total_of(*[F.sum(c).over(year) for c in PARTS]).alias("year_km"),
     ).where("is_key")
-    out = sums.select(
-        "subject_id",
-        F.col("day").alias("report_date"),
-        F.col("y").cast("double").alias("yesterday_km"),
-        F.col("m").cast("double").alias("month_km"),
-        F.col("yr_total").cast("double").alias("year_km"),
-    ).distinct()
-    return out.withColumn("text", running_text(F.col("yesterday_km"), F.col("month_km"), F.col("year_km")))
+    return out.drop("is_key").withColumn("text", running_text(F.col("yesterday_km"), F.col("month_km"), F.col("year_km")))
 
 
 def bookmarks_yesterday(bookmarks: DataFrame, k: int = 100, offset_minutes: int = REPORT_OFFSET_MINUTES) -> DataFrame:

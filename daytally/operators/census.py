@@ -5,8 +5,8 @@ tables: records, workouts and activity summaries (attributes as columns) and
 all other nodes (attributes as a map).  Repeated ``(export_id, seq)`` rows are
 copies and count once; the distinct step is a hash aggregate whose map-side
 half already drops copies, so a hot export cannot pile up in one task before
-the counts are combined.  Tags and attributes are counted from one distinct
-pass over whole nodes, which the census job shares between both.
+the counts are combined.  Which attributes a landed row has is a bit mask, so
+that counting them moves one number per node; counting tags reads no attribute.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daytally.operators.health import DEFAULT_CATALOGUE, EXPECTED_TAGS, shorten_type
+from daytally.sources.tables import SCHEMAS
 
 NODE_KEYS = ("subject_id", "export_id", "seq")
 
@@ -25,76 +26,58 @@ def camel_case(column_name: str) -> str:
     return head + "".join(p[:1].upper() + p[1:] for p in rest)
 
 
+#: the attributes that landed tables have as columns; an attribute's place is its bit
+ATTRIBUTES = sorted(
+    {camel_case(field.split()[0]) for name in ("health_records", "workouts", "activity_summaries") for field in SCHEMAS[name].split(", ")}
+    - {camel_case(key) for key in NODE_KEYS}
+)
+
+
 def present_attributes(df: DataFrame) -> Column:
-    """Array of attribute names whose column is non-null (an empty string counts
-    as present), for every column except the node keys."""
-    names = [c for c in df.columns if c not in NODE_KEYS]
-    arr = F.array(*[F.when(F.col(c).isNotNull(), F.lit(camel_case(c))) for c in names])
-    return F.filter(arr, lambda x: x.isNotNull())
+    """A bit for each attribute whose column is non-null (an empty string counts as present)."""
+    mask = F.lit(0).cast("long")
+    for c in df.columns:
+        if c not in NODE_KEYS:
+            mask = mask.bitwiseOR(F.when(F.col(c).isNotNull(), 1 << ATTRIBUTES.index(camel_case(c))).otherwise(0).cast("long"))
+    return mask
 
 
 def direct_children(records: DataFrame, workouts: DataFrame, summaries: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Every direct child of an export root: subject_id, export_id, seq, tag,
-    attributes (array of names).  Copies are not yet removed."""
-    keys = [F.col(k) for k in NODE_KEYS]
-    parts = [
-        records.select(*keys, F.lit("Record").alias("tag"), present_attributes(records).alias("attributes")),
-        workouts.select(*keys, F.lit("Workout").alias("tag"), present_attributes(workouts).alias("attributes")),
-        summaries.select(
-            *keys, F.lit("ActivitySummary").alias("tag"), present_attributes(summaries).alias("attributes")
-        ),
-        nodes.where(F.col("parent_tag").isNull()).select(
-            *keys, "tag", F.map_keys("attrs").alias("attributes")
-        ),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    """Every direct child of an export root: subject_id, export_id, seq, tag, and
+    its attributes as bits (present) or names (others).  Copies are not yet removed."""
+    tagged = {"Record": records, "Workout": workouts, "ActivitySummary": summaries}
+    others = nodes.where(F.col("parent_tag").isNull())
+    out = others.select(*NODE_KEYS, "tag", F.lit(0).cast("long").alias("present"), F.map_keys("attrs").alias("others"))
+    for tag, df in tagged.items():
+        none = F.lit(None).cast("array<string>").alias("others")
+        out = out.unionByName(df.select(*NODE_KEYS, F.lit(tag).alias("tag"), present_attributes(df).alias("present"), none))
     return out
 
 
-def node_profiles(children: DataFrame) -> DataFrame:
-    """Distinct direct children per export, tag and attribute set: ``n`` nodes.
-
-    An ``(export_id, seq)`` names one node, so its copies carry the same tag
-    and attributes; the distinct over whole nodes is one shuffle of the
-    node rows (its map-side half drops copies early), and the count that
-    follows shrinks them to one row per export and node shape.  Tag and
-    attribute counts are both sums over this small table, so the attribute
-    names are never exploded before the shuffle.
-    """
-    return (
-        children.select(*NODE_KEYS, "tag", "attributes")
-        .distinct()
-        .groupBy("subject_id", "export_id", "tag", "attributes")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-
+def tag_counts(children: DataFrame) -> DataFrame:
+    """Direct children per export and tag (``n`` sums to the export's total)."""
+    return children.select(*NODE_KEYS, "tag").distinct().groupBy("subject_id", "export_id", "tag").agg(F.count(F.lit(1)).alias("n"))
 
-def tags_of_profiles(profiles: DataFrame) -> DataFrame:
-    """Tag counts from :func:`node_profiles`."""
-    return profiles.groupBy("subject_id", "export_id", "tag").agg(F.sum("n").alias("n"))
 
+def attribute_counts(children: DataFrame) -> DataFrame:
+    """Direct children per export carrying each attribute name, across all tags.
 
-def attributes_of_profiles(profiles: DataFrame) -> DataFrame:
-    """Attribute counts from :func:`node_profiles`."""
+    Nodes with equal attributes are counted first, so names are spelled out
+    once per export and kind of node.
+    """
+    kinds = children.select(*NODE_KEYS, "present", "others").distinct().groupBy("subject_id", "export_id", "present", "others")
+    named = F.filter(
+        F.array(*[F.when(F.col("present").bitwiseAND(1 << k) != 0, F.lit(name)) for k, name in enumerate(ATTRIBUTES)]),
+        lambda name: name.isNotNull(),
+    )
     return (
-        profiles.select("subject_id", "export_id", F.explode("attributes").alias("attribute"), "n")
+        kinds.agg(F.count(F.lit(1)).alias("n"))
+        .select("subject_id", "export_id", F.explode(F.concat(named, F.coalesce("others", F.array()))).alias("attribute"), "n")
         .groupBy("subject_id", "export_id", "attribute")
         .agg(F.sum("n").alias("n"))
     )
 
 
-def tag_counts(children: DataFrame) -> DataFrame:
-    """Direct children per export and tag (``n`` sums to the export's total)."""
-    return tags_of_profiles(node_profiles(children))
-
-
-def attribute_counts(children: DataFrame) -> DataFrame:
-    """Direct children per export carrying each attribute name, across all tags."""
-    return attributes_of_profiles(node_profiles(children))
-
-
 def record_type_counts(records: DataFrame, catalogue=DEFAULT_CATALOGUE) -> DataFrame:
     """Records per export and catalogue metric after shortening type names;
     values and dates are not checked."""

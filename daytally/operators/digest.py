@@ -1,30 +1,27 @@
 """Assembly of one Markdown digest per (subject_id, report_date).
 
-Sections are stacked into one long table ``(subject_id, report_date,
-section, text)`` and folded back per key with a single aggregation, instead
-of one join per section.  Layout, top to bottom: title and year progress;
-the overview (weather, prices, coding, running; omitted when all four are
-missing); tasks; bookmarks (omitted when none); trending repositories
-(omitted when none); news; the poem (omitted when none); a rule and the
-closing greeting with the quote.  Blocks are separated by one blank line and
-the document has no final newline.
+Each payload is turned into its part of the digest where it is read.  One
+aggregation then gathers the newest part of every feed in a row per subject and
+day, so payloads are read once and shuffled once, without their bodies.
+
+Layout, top to bottom: title and year progress; the overview (weather, prices,
+coding, running; omitted when all four are missing); tasks; bookmarks (omitted
+when none); trending repositories (omitted when none); news; the poem (omitted
+when none); a rule and the closing greeting with the quote.  Blocks are
+separated by one blank line and the document has no final newline.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daytally.functions.text import markdown_link
 from daytally.operators import sections as S
-from daytally.operators.feeds import classify_payloads, report_keys
+from daytally.operators.feeds import classify_payloads
 
 KEYS = S.KEYS
 
-# Order in which sections are stacked; names index the folded columns.
-SECTION_ORDER = (
-    "header", "weather", "price", "coding", "running", "tasks", "bookmarks", "trending", "stories", "poem", "quote",
-)
-
 OVERVIEW_BULLETS = (
     ("weather", "- 今日天气。"),
     ("price", "- 今日指数。"),
@@ -33,33 +30,77 @@ OVERVIEW_BULLETS = (
 )
 
 
-def stack_sections(parts: dict[str, DataFrame]) -> DataFrame:
-    """Union the section tables, each tagged with its name."""
-    out = None
-    for name in SECTION_ORDER:
-        df = parts.get(name)
-        if df is None:
-            continue
-        tagged = df.select(*KEYS, F.lit(name).alias("section"), "text")
-        out = tagged if out is None else out.unionByName(tagged)
-    return out
+def payload_parts(classified: DataFrame) -> DataFrame:
+    """What each payload adds to its digest: text for most feeds, a ranking or a story for news.
 
-
-def fold_digests(stacked: DataFrame) -> DataFrame:
-    """One document per key from the stacked sections."""
-    folded = stacked.groupBy(*KEYS).agg(
-        *[F.max(F.when(F.col("section") == n, F.col("text"))).alias(n) for n in SECTION_ORDER]
-    )
-    bullets = F.concat_ws(
-        "\n", *[F.when(F.col(n).isNotNull(), F.concat(F.lit(prefix), F.col(n))) for n, prefix in OVERVIEW_BULLETS]
+    Tasks have a text even if the payload is unusable, as the digest says why.
+    """
+    texts = {
+        "weather": S.weather_text(),
+        "gold": S.gold_text(),
+        "bitcoin": S.bitcoin_text(),
+        "coding": S.coding_text(),
+        "running": S.running_summary(),
+        "issues": S.task_text(),
+        "bookmarks": S.link_lines(S.bookmark_entries()),
+        "trending": S.trending_text(),
+        "poem": S.poem_text(),
+        "quote": S.quote_text(),
+    }
+    feed = F.col("feed")
+    text = F.lit(None).cast("string")
+    for name, own in texts.items():
+        text = F.when(feed == name, own).otherwise(text)
+    return classified.select(
+        *KEYS,
+        "feed",
+        "request_key",
+        F.when(F.col("usable") | (feed == "issues"), F.col("payload_id")).alias("place"),
+        text.alias("text"),
+        F.when(feed == "story_ids", S.ranked_ids()).alias("ranking"),
+        F.when(feed == "story", S.story_entry()).alias("story"),
     )
-    overview = F.when(bullets != "", F.concat(F.lit("## 📈 今日概览\n\n"), bullets))
-    poem = F.when(F.col("poem").isNotNull(), F.concat(F.lit("## 📜 今日诗词\n\n"), F.col("poem")))
-    footer = F.concat(F.lit("---\n✨ Have a great day! "), F.coalesce(F.col("quote"), F.lit("")))
+
+
+def newest_parts(parts: DataFrame) -> DataFrame:
+    """One row per subject and day with the newest part of each feed; stories keep
+    the newest response per id (a feed has as many as it ranks)."""
+
+    def newest(feed: str, value: str = "text") -> Column:
+        return F.max_by(value, F.when(F.col("feed") == feed, F.col("place"))).alias(feed)
+
+    feeds = ("weather", "gold", "bitcoin", "coding", "running", "issues", "bookmarks", "trending", "poem", "quote")
+    is_story = (F.col("feed") == "story") & F.col("place").isNotNull()
+    stories = F.collect_set(F.when(is_story, F.struct("request_key", "place", "story"))).alias("stories")
+    return parts.groupBy(*KEYS).agg(*map(newest, feeds), newest("story_ids", "ranking"), stories)
+
+
+def top_story_lines(ranking: Column | str, stories: Column | str, k: int = 5) -> Column:
+    """Links to the first ``k`` qualifying stories in rank order; NULL when there are none."""
+
+    def newest(key: Column) -> Column:
+        return F.array_max(F.filter(stories, lambda s: s["request_key"] == key))["story"]
+
+    found = F.filter(F.transform(ranking, newest), lambda s: s.isNotNull())
+    return F.nullif(F.array_join(F.transform(F.slice(found, 1, k), lambda s: markdown_link(s["title"], s["url"])), "\n"), F.lit(""))
+
+
+def fold_digests(newest: DataFrame) -> DataFrame:
+    """One document per row of :func:`newest_parts`."""
+    named = newest.withColumn("price", S.price_text("gold", "bitcoin"))
+    bullets = F.concat_ws("\n", *[F.concat(F.lit(prefix), F.col(n)) for n, prefix in OVERVIEW_BULLETS])
     body = F.concat_ws(
-        "\n\n", "header", overview, "tasks", "bookmarks", "trending", "stories", poem, footer
+        "\n\n",
+        S.calendar_text(),
+        F.when(bullets != "", F.concat(F.lit("## 📈 今日概览\n\n"), bullets)),
+        S.task_block("issues"),
+        F.concat(F.lit("## 🔖 昨日收藏\n\n"), F.col("bookmarks")),
+        "trending",
+        S.story_block(top_story_lines("story_ids", "stories")),
+        F.concat(F.lit("## 📜 今日诗词\n\n"), F.col("poem")),
+        F.concat(F.lit("---\n✨ Have a great day! "), F.coalesce("quote", F.lit(""))),
     )
-    return folded.select(*KEYS, body.alias("text"))
+    return named.select(*KEYS, body.alias("text"))
 
 
 def build_digests(payloads: DataFrame) -> DataFrame:
@@ -67,26 +108,4 @@ def build_digests(payloads: DataFrame) -> DataFrame:
 
     Columns: subject_id, report_date, text, n_chars.
     """
-    from daytally.session import shared_dir
-
-    # Every section reads the parsed payloads and the per-feed picks; they are
-    # checkpointed once (to the cluster's shared checkpoint folder) so the
-    # bodies are parsed and the picks shuffled once, not once per section.
-    shared_dir(payloads.sparkSession)
-    classified = classify_payloads(payloads).checkpoint()
-    keys = report_keys(classified)
-    latest = S.latest_usable_by_feed(classified).checkpoint()
-    parts = {
-        "header": S.calendar_header(keys),
-        "weather": S.weather_line(latest),
-        "price": S.price_line(latest),
-        "coding": S.coding_line(latest),
-        "running": S.running_line(latest),
-        "tasks": S.task_section(keys, classified),
-        "bookmarks": S.bookmark_section(S.bookmark_items(latest)),
-        "trending": S.trending_section(latest),
-        "stories": S.story_section(keys, S.top_stories(classified, latest)),
-        "poem": S.poem_line(latest),
-        "quote": S.quote_line(latest),
-    }
-    return fold_digests(stack_sections(parts)).withColumn("n_chars", F.length("text"))
+    return fold_digests(newest_parts(payload_parts(classify_payloads(payloads)))).withColumn("n_chars", F.length("text"))

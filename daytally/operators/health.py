@@ -5,11 +5,10 @@ plus offset, and a value written as text.  The rollup keeps seven catalogue
 metrics, reduces each per person and local day by sum, mean or last reading,
 and rounds once after aggregation.
 
-Plan shape: parse and validate row by row (narrow), drop repeated
-``(export_id, seq)`` copies with a hash aggregate (partial dedup happens
-map-side, so a hot group of copies is cut down before the shuffle), reduce
-per ``(subject_id, day, metric)`` with partial + final aggregation, then pivot
-the small long table into one row per subject and day.
+Plan shape: parse and validate row by row (narrow), then place the accepted
+samples by subject and day, once.  Dropping repeated ``(export_id, seq)``
+copies, reducing per metric and pivoting to one row per day all work on that
+placement, so the rollup has a single exchange.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daytally.functions.numbers import exact_part, inexact_part, round_binary, to_double
+from daytally.functions.numbers import PARTS, exact_parts, nearest_whole, round_binary, to_double, total_of
 from daytally.functions.text import strip_ws
 from daytally.functions.timestamps import health_ts_fields, health_ts_valid
 
@@ -97,100 +96,86 @@ def with_validation(records: DataFrame, catalogue=DEFAULT_CATALOGUE) -> DataFram
     return df.withColumn("reason", reason)
 
 
+REJECT_COLUMNS = ("export_id", "seq", "subject_id", "type", "value", "reason")
+
+
 def record_rejects(records: DataFrame, catalogue=DEFAULT_CATALOGUE) -> DataFrame:
     """Every rejected record, once per ``(export_id, seq)``, with its reason.
 
     Rows are filtered before the dedup so that only the (rare) rejects are
     shuffled; copies share their reason because copies are identical rows.
     """
-    return (
-        with_validation(records, catalogue)
-        .where(F.col("reason").isNotNull())
-        .select("export_id", "seq", "subject_id", "type", "value", "reason")
-        .distinct()
-    )
+    return with_validation(records, catalogue).where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS).distinct()
 
 
-def accepted_samples(records: DataFrame, catalogue=DEFAULT_CATALOGUE, *more: Column) -> DataFrame:
-    """Accepted catalogue samples, one row per distinct ``(export_id, seq)``.
+def checked_records(records: DataFrame, catalogue=DEFAULT_CATALOGUE, *more: Column) -> DataFrame:
+    """Records of catalogue metrics, accepted or not, with what a rollup needs of them.
 
-    Columns: subject_id, export_id, seq, metric, day (local date as written),
-    tod_ns (wall-clock time of day, for last-value ordering), exact (the value
-    as a decimal) or inexact (as a double, if too large or fine for one),
-    number (the value as a double), duration_s (end instant minus start
-    instant, sign kept), then ``more``.
+    Columns: those of a reject (``reason`` is NULL for accepted records),
+    metric, day (local date as written), tod_ns (wall-clock time of day, for
+    last-value ordering), duration_s (end instant minus start instant, sign
+    kept), then ``more``.  Copies are not yet removed.
     """
-    names = [m.name for m in catalogue]
     return (
         with_validation(records, catalogue)
-        .where(F.col("reason").isNull() & F.col("metric").isin(names))
+        .where(F.col("metric").isin([m.name for m in catalogue]))
         .select(
-            "subject_id",
-            "export_id",
-            "seq",
+            *REJECT_COLUMNS,
             "metric",
             F.col("start.day").alias("day"),
             F.col("start.tod_ns").alias("tod_ns"),
-            exact_part(F.col("value_text"), F.col("number")).alias("exact"),
-            inexact_part(F.col("value_text"), F.col("number")).alias("inexact"),
-            "number",
             (F.col("end.instant_s") - F.col("start.instant_s")).alias("duration_s"),
             *more,
         )
-        .distinct()
     )
 
 
-def total_of(exact: Column | str, inexact: Column | str) -> Column:
-    """A total as a double from the sums of its exact and inexact parts."""
-    exact, inexact = (F.col(c) if isinstance(c, str) else c for c in (exact, inexact))
-    return F.coalesce(exact.cast("double"), F.lit(0.0)) + F.coalesce(inexact, F.lit(0.0))
+def samples_of(checked: DataFrame) -> DataFrame:
+    """The accepted samples among :func:`checked_records`, one row per distinct
+    ``(export_id, seq)``, placed by subject and day.
 
+    The value is in the column number as a double and in those of
+    :data:`~daytally.functions.numbers.PARTS` for exact sums.
+    """
+    placed = checked.where(F.col("reason").isNull()).drop("type", "reason").repartition("subject_id", "day").distinct()
+    text = strip_ws("value")
+    return placed.select(*[c for c in placed.columns if c != "value"], text.try_cast("double").alias("number"), *exact_parts(text))
 
-def _reducer_groups(catalogue):
-    additive = [m.name for m in catalogue if m.reducer in ("sum", "mean")]
-    means = [m.name for m in catalogue if m.reducer == "mean"]
-    lasts = [m.name for m in catalogue if m.reducer == "last"]
-    return additive, means, lasts
+
+def accepted_samples(records: DataFrame, catalogue=DEFAULT_CATALOGUE, *more: Column) -> DataFrame:
+    """Accepted catalogue samples of ``records``; see :func:`samples_of`."""
+    return samples_of(checked_records(records, catalogue, *more).where(F.col("reason").isNull()))
 
 
 def reduce_daily(samples: DataFrame, catalogue=DEFAULT_CATALOGUE) -> DataFrame:
     """Reduce accepted samples per ``(subject_id, day, metric)`` in one aggregation.
 
-    Sum and mean metrics use exact decimals; last-value metrics take the value
+    Sums and means are exact in decimal; last-value metrics take the value
     with the latest wall-clock start, ties to the greater ``(export_id, seq)``.
-    The struct ordering key makes this a sort-based aggregate, which still
-    runs partial (map-side) and final halves.  One aggregation means the
-    samples are parsed and deduplicated once; splitting by reducer would make
-    Catalyst push each metric filter below the dedup and parse twice.
-
-    Columns: subject_id, day, metric, exact (decimal, NULL for last-value
-    metrics and where a value did not fit one), value (double), n_samples,
-    duration_s.
+    The struct ordering key makes this a sort-based aggregate.  Splitting by
+    reducer would avoid that, but read the samples twice.
+
+    Columns: subject_id, day, metric, value (double), rounded (the value of a
+    sum or mean as a whole number), n_samples, duration_s.
     """
-    additive, means, lasts = _reducer_groups(catalogue)
-    keys = ["subject_id", "day", "metric"]
-    g = samples.groupBy(*keys).agg(
-        F.sum("exact").alias("total"),
-        F.avg("exact").alias("mean"),
-        F.sum("inexact").alias("rest"),
+    lasts = [m.name for m in catalogue if m.reducer == "last"]
+    means = [m.name for m in catalogue if m.reducer == "mean"]
+    g = samples.groupBy("subject_id", "day", "metric").agg(
+        *[F.sum(c).alias(c) for c in PARTS],
         F.count(F.lit(1)).alias("n_samples"),
         F.sum("duration_s").alias("duration_sum"),
         F.max_by(F.struct("number", "duration_s"), F.struct("tod_ns", "export_id", "seq")).alias("pick"),
     )
     is_last = F.col("metric").isin(lasts)
-    is_mean = F.col("metric").isin(means)
-    exact = F.when(
-        F.col("rest").isNull(),
-        F.when(is_mean, F.col("mean")).when(F.col("metric").isin(additive), F.col("total")).cast("decimal(38,15)"),
-    )
-    inexact = total_of("total", "rest") / F.when(is_mean, F.col("n_samples")).otherwise(1)
+    count = F.when(F.col("metric").isin(means), F.col("n_samples")).otherwise(1)
     return g.select(
-        *keys,
-        exact.alias("exact"),
+        "subject_id",
+        "day",
+        "metric",
+        F.when(is_last, F.col("pick.number")).otherwise(total_of(*PARTS) / count).alias("value"),
+        F.when(~is_last, nearest_whole(*PARTS, count)).alias("rounded"),
         "n_samples",
         F.when(is_last, F.col("pick.duration_s")).otherwise(F.col("duration_sum")).alias("duration_s"),
-        F.when(is_last, F.col("pick.number")).otherwise(F.coalesce(exact.cast("double"), inexact)).alias("value"),
     )
 
 
@@ -212,7 +197,7 @@ def pivot_daily(reduced: DataFrame, catalogue=DEFAULT_CATALOGUE) -> DataFrame:
         if m.digits is None:
             v = F.col("value")
         elif m.digits == 0:
-            v = F.coalesce(F.bround(F.col("exact"), 0).try_cast("long"), F.rint("value").try_cast("long"))
+            v = F.coalesce("rounded", F.rint("value").try_cast("long"))
         else:
             v = round_binary("value", m.digits)
         cols.append(F.max(F.when(is_m, v)).alias(m.name))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from daytally.functions.numbers import PARTS, total_of
 from daytally.functions.text import strip_ws
-from daytally.operators.health import DEFAULT_CATALOGUE, accepted_samples, total_of
+from daytally.operators.health import DEFAULT_CATALOGUE, accepted_samples
 
 DAY = ["subject_id", "day", "metric"]
 
@@ -21,8 +22,8 @@ def source_overlap(records: DataFrame) -> DataFrame:
     and belongs to the day it starts on.
 
     Each record becomes a mark where it starts and one where it ends.  Marks of
-    one source and second are added up before the shuffle, so a day's rows are
-    bounded by its seconds however many records it has.  Running sums over the
+    one source and second are added up, so what the windows sort is bounded by
+    a day's seconds however many records it has.  Running sums over the
     marks tell when a source is active, then how many are.
     """
     summed = [m for m in DEFAULT_CATALOGUE if m.reducer == "sum"]
@@ -32,15 +33,14 @@ def source_overlap(records: DataFrame) -> DataFrame:
         F.coalesce(strip_ws("source_name"), F.lit("")).alias("source"),
         F.col("start.instant_s").alias("at"),
     )
-    no_value = [F.lit(None).cast(samples.schema[c].dataType).alias(c) for c in ("exact", "inexact")]
+    no_value = [F.lit(None).cast(samples.schema[c].dataType).alias(c) for c in PARTS]
     lasts = F.col("duration_s") > 0
-    start = F.struct("at", F.when(lasts, 1).otherwise(0).alias("step"), "exact", "inexact")
+    start = F.struct("at", F.when(lasts, 1).otherwise(0).alias("step"), *PARTS)
     end = F.struct((F.col("at") + F.col("duration_s")).alias("at"), F.lit(-1).alias("step"), *no_value)
     marks = (
         samples.select(*DAY, "source", F.inline(F.when(lasts, F.array(start, end)).otherwise(F.array(start))))
         .groupBy(*DAY, "source", "at")
-        .agg(F.sum("step").alias("step"), F.sum("exact").alias("exact"), F.sum("inexact").alias("inexact"))
-        .repartition(*DAY)
+        .agg(F.sum("step").alias("step"), *[F.sum(c).alias(c) for c in PARTS])
     )
 
     source = Window.partitionBy(*DAY, "source")
@@ -48,19 +48,17 @@ def source_overlap(records: DataFrame) -> DataFrame:
     active = marks.select(
         *DAY,
         "at",
-        "exact",
-        "inexact",
+        *PARTS,
         (F.sum("step").over(in_time) > 0).cast("int").alias("active"),
         (F.row_number().over(in_time) == 1).cast("int").alias("new_source"),
-        total_of(F.sum("exact").over(source), F.sum("inexact").over(source)).alias("source_total"),
+        total_of(*[F.sum(c).over(source) for c in PARTS]).alias("source_total"),
         F.col("source"),
     ).withColumn("change", F.col("active") - F.lag("active", 1, 0).over(in_time))
     moments = active.groupBy(*DAY, "at").agg(
         F.sum("change").alias("change"),
         F.sum("new_source").alias("new_sources"),
         F.max("source_total").alias("source_total"),
-        F.sum("exact").alias("exact"),
-        F.sum("inexact").alias("inexact"),
+        *[F.sum(c).alias(c) for c in PARTS],
     )
     day = Window.partitionBy(*DAY).orderBy("at")
     spans = moments.withColumns(
@@ -72,7 +70,7 @@ def source_overlap(records: DataFrame) -> DataFrame:
 
     return spans.groupBy(*DAY).agg(
         F.sum("new_sources").cast("int").alias("n_sources"),
-        total_of(F.sum("exact"), F.sum("inexact")).alias("total"),
+        total_of(*map(F.sum, PARTS)).alias("total"),
         F.max("source_total").alias("best_source_total"),
         seconds_with(1).alias("covered_s"),
         seconds_with(2).alias("overlap_s"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from daytally.functions.numbers import fixed, grouped, to_double
 from daytally.functions.text import capitalize, first_nonempty, markdown_link, strip_ws, truncate_chars
-from daytally.operators.feeds import jget, json_type, latest_any, latest_usable, pick_latest
+from daytally.operators.feeds import jget, json_type, latest_any, pick_latest
 
 KEYS = ["subject_id", "report_date"]
 
@@ -71,8 +71,8 @@ def _map_literal(d: dict) -> Column:
 # ---------------------------------------------------------------- header
 
 
-def calendar_header(keys: DataFrame) -> DataFrame:
-    """Title and year-progress line for each (subject_id, report_date)."""
+def calendar_text() -> Column:
+    """Title and year-progress line of a report date."""
     d = F.col("report_date")
     n = F.dayofyear(d)
     total = F.dayofyear(F.make_date(F.year(d), F.lit(12), F.lit(31)))
@@ -87,7 +87,12 @@ def calendar_header(keys: DataFrame) -> DataFrame:
         F.year(d).cast("string"), F.lit(" 年已过去 "), pct, F.lit("% ("), n.cast("string"), F.lit("/"),
         total.cast("string"), F.lit(")，今年还剩下 "), (total - n).cast("string"), F.lit(" 天，要珍惜时间哦！"),
     )
-    return keys.select(*KEYS, F.concat(title, F.lit("\n\n"), progress).alias("text"))
+    return F.concat(title, F.lit("\n\n"), progress)
+
+
+def calendar_header(keys: DataFrame) -> DataFrame:
+    """Title and year-progress line for each (subject_id, report_date)."""
+    return keys.select(*KEYS, calendar_text().alias("text"))
 
 
 # ---------------------------------------------------------------- overview lines
@@ -105,44 +110,55 @@ def _feed(latest: DataFrame, feed: str) -> DataFrame:
     return latest.where(F.col("feed") == feed)
 
 
-def weather_line(latest: DataFrame) -> DataFrame:
+def weather_text() -> Column:
     """``city：condition，min°C - max°C`` with the condition translated."""
-    w = _feed(latest, "weather").where(json_type("doc") == "OBJECT")
     cond = strip_ws(F.coalesce(jget("doc", "$.current_condition[0].weatherDesc[0].value"), F.lit("")))
     label = F.coalesce(F.try_element_at(_map_literal(WEATHER_LABELS_ZH), cond), cond)
     lo = F.coalesce(jget("doc", "$.weather[0].mintempC"), F.lit("N/A"))
     hi = F.coalesce(jget("doc", "$.weather[0].maxtempC"), F.lit("N/A"))
     text = F.concat(F.col("request_key"), F.lit("："), label, F.lit("，"), lo, F.lit("°C - "), hi, F.lit("°C"))
-    return w.select(*KEYS, text.alias("text"))
+    return F.when(json_type("doc") == "OBJECT", text)
+
+
+def _lines(latest: DataFrame, feed: str, text: Column) -> DataFrame:
+    """The section line of every key that has one."""
+    return _feed(latest, feed).select(*KEYS, text.alias("text")).where(F.col("text").isNotNull())
+
+
+def weather_line(latest: DataFrame) -> DataFrame:
+    """The weather line; no row when the response isn't an object."""
+    return _lines(latest, "weather", weather_text())
 
 
 _NUMERIC_JSON = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT"]
 
 
-def price_line(latest: DataFrame) -> DataFrame:
-    """Gold and bitcoin prices joined by ``。``; no row when neither is present."""
-    gold = to_double(jget("doc", "$.data.f43"))
-    gold_part = F.concat(F.lit("黄金 "), fixed(gold / 100, 2), F.lit(" 元/克"))
+def gold_text() -> Column:
+    return F.concat(F.lit("黄金 "), fixed(to_double(jget("doc", "$.data.f43")) / 100, 2), F.lit(" 元/克"))
+
+
+def bitcoin_text() -> Column:
     usd_v = F.try_variant_get(F.col("doc"), "$.bitcoin.usd", "variant")
     usd = F.when(json_type(usd_v).isin(_NUMERIC_JSON), F.try_variant_get(usd_v, "$", "double"))
-    btc_part = F.concat(
-        F.lit("比特币 $"), F.when(usd >= 1000, grouped(usd, 0)).otherwise(grouped(usd, 2)), F.lit(" USD")
-    )
-    parts = latest.where(F.col("feed").isin("gold", "bitcoin")).select(
-        *KEYS,
-        F.when(F.col("feed") == "gold", gold_part).alias("gold"),
-        F.when(F.col("feed") == "bitcoin", btc_part).alias("btc"),
-    )
-    return (
-        parts.groupBy(*KEYS)
-        .agg(F.max("gold").alias("gold"), F.max("btc").alias("btc"))
-        .select(*KEYS, F.concat_ws("。", "gold", "btc").alias("text"))
-        .where(F.col("text") != "")
+    return F.concat(F.lit("比特币 $"), F.when(usd >= 1000, grouped(usd, 0)).otherwise(grouped(usd, 2)), F.lit(" USD"))
+
+
+def price_text(gold: Column | str, bitcoin: Column | str) -> Column:
+    """Both prices joined by ``。``; NULL when neither is present."""
+    return F.nullif(F.concat_ws("。", gold, bitcoin), F.lit(""))
+
+
+def price_line(latest: DataFrame) -> DataFrame:
+    """Gold and bitcoin prices; no row when neither is present."""
+    parts = latest.where(F.col("feed").isin("gold", "bitcoin")).groupBy(*KEYS).agg(
+        F.max(F.when(F.col("feed") == "gold", gold_text())).alias("gold"),
+        F.max(F.when(F.col("feed") == "bitcoin", bitcoin_text())).alias("bitcoin"),
     )
+    return parts.select(*KEYS, price_text("gold", "bitcoin").alias("text")).where(F.col("text").isNotNull())
 
 
-def poem_line(latest: DataFrame) -> DataFrame:
-    """Poem content with optional ``—— author`` and ``《title》``."""
+def poem_text() -> Column:
+    """Poem content with optional ``—— author`` and ``《title》``; NULL when empty."""
     c = strip_ws(F.coalesce(jget("doc", "$.content"), F.lit("")))
     a = strip_ws(F.coalesce(jget("doc", "$.author"), F.lit("")))
     o = strip_ws(F.coalesce(jget("doc", "$.origin"), F.lit("")))
@@ -152,13 +168,21 @@ def poem_line(latest: DataFrame) -> DataFrame:
         .when(o != "", F.concat(c, F.lit("《"), o, F.lit("》")))
         .otherwise(c)
     )
-    return _feed(latest, "poem").select(*KEYS, text.alias("text")).where(F.col("text") != "")
+    return F.nullif(text, F.lit(""))
+
+
+def poem_line(latest: DataFrame) -> DataFrame:
+    """The day's poem; no row when empty."""
+    return _lines(latest, "poem", poem_text())
+
+
+def quote_text() -> Column:
+    return F.nullif(strip_ws(jget("doc", "$.data.text")), F.lit(""))
 
 
 def quote_line(latest: DataFrame) -> DataFrame:
     """The day's quote, stripped; no row when empty."""
-    t = strip_ws(jget("doc", "$.data.text"))
-    return _feed(latest, "quote").select(*KEYS, t.alias("text")).where(F.col("text") != "")
+    return _lines(latest, "quote", quote_text())
 
 
 def _duration_words(t: Column) -> Column:
@@ -176,8 +200,8 @@ def _editor_parts(editors: Column) -> Column:
     return F.transform(kept, lambda e: F.concat(e["name"], F.lit(" "), e["percent"].try_cast("long").cast("string"), F.lit("%")))
 
 
-def coding_line(latest: DataFrame) -> DataFrame:
-    """Yesterday's coding time and top editor shares from the coding feed."""
+def coding_text() -> Column:
+    """Yesterday's coding time and top editor shares; NULL when the response isn't an object."""
     secs = F.coalesce(jget("doc", "$.cumulative_total.seconds", "double"), F.lit(0.0))
     t = _duration_words(F.coalesce(jget("doc", "$.cumulative_total.text"), F.lit("")))
     editors = F.transform(
@@ -190,8 +214,12 @@ def coding_line(latest: DataFrame) -> DataFrame:
     parts = _editor_parts(editors)
     line = F.concat(F.lit("花了 "), strip_ws(t))
     line = F.when(F.size(parts) > 0, F.concat(line, F.lit("。"), F.array_join(parts, "，"))).otherwise(line)
-    text = F.when(secs <= 0, F.lit(NO_CODING)).otherwise(line)
-    return _feed(latest, "coding").where(json_type("doc") == "OBJECT").select(*KEYS, text.alias("text"))
+    return F.when(json_type("doc") == "OBJECT", F.when(secs <= 0, F.lit(NO_CODING)).otherwise(line))
+
+
+def coding_line(latest: DataFrame) -> DataFrame:
+    """Yesterday's coding line from the coding feed."""
+    return _lines(latest, "coding", coding_text())
 
 
 def running_text(y: Column, m: Column, yr: Column) -> Column:
@@ -202,46 +230,49 @@ def running_text(y: Column, m: Column, yr: Column) -> Column:
     return F.concat_ws("；", part(y, "昨天"), part(m, "本月"), part(yr, "今年"))
 
 
-def running_line(latest: DataFrame) -> DataFrame:
-    """Yesterday, month and year distances from the running feed."""
+def running_summary() -> Column:
+    """Yesterday, month and year distances from the running feed; NULL without any period."""
     p = F.try_variant_get(F.col("doc"), "$.stats.period_stats", "variant")
-    nonempty = (json_type(p) == "OBJECT") & (
-        F.size(F.try_variant_get(p, "$", "map<string,variant>")) > 0
-    )
+    nonempty = (json_type(p) == "OBJECT") & (F.size(F.try_variant_get(p, "$", "map<string,variant>")) > 0)
 
     def km(period):
         return F.coalesce(to_double(F.try_variant_get(p, f"$.{period}.total_distance", "string")), F.lit(0.0))
 
-    return (
-        _feed(latest, "running")
-        .where(json_type("doc") == "OBJECT")
-        .where(nonempty)
-        .select(*KEYS, running_text(km("yesterday"), km("month"), km("year")).alias("text"))
-    )
+    text = running_text(km("yesterday"), km("month"), km("year"))
+    return F.when((json_type("doc") == "OBJECT") & nonempty, text)
+
+
+def running_line(latest: DataFrame) -> DataFrame:
+    """The running line from the running feed."""
+    return _lines(latest, "running", running_summary())
 
 
 # ---------------------------------------------------------------- tasks
 
 
-def issue_items(picked: DataFrame) -> DataFrame:
-    """Open tasks of one picked issues payload per key: the first 20 array
-    elements, minus non-objects, pull requests and the dependency dashboard."""
-    elems = F.slice(F.try_variant_get(F.col("doc"), "$", "array<variant>"), 1, 20)
-    x = picked.select(*KEYS, F.posexplode(elems).alias("p", "e"))
-    pr = F.try_variant_get(F.col("e"), "$.pull_request", "variant")
-    raw_title = F.try_variant_get(F.col("e"), "$.title", "string")
-    title = strip_ws(F.coalesce(F.nullif(raw_title, F.lit("")), F.lit(NO_TITLE)))
-    return (
-        x.where(json_type("e") == "OBJECT")
-        .where(pr.isNull() | F.is_variant_null(pr))
-        .where(strip_ws(F.coalesce(raw_title, F.lit(""))) != "Dependency Dashboard")
-        .select(
-            *KEYS,
-            (F.col("p") + 1).cast("int").alias("pos"),
-            title.alias("title"),
-            F.coalesce(F.try_variant_get(F.col("e"), "$.html_url", "string"), F.lit("")).alias("url"),
-        )
-    )
+def _entries(items: Column, k: int, keep, fields) -> Column:
+    """Structs (pos from 1, then ``fields``) of the first ``k`` array elements that are objects and pass ``keep``."""
+    placed = F.transform(F.slice(items, 1, k), lambda e, i: F.struct((i + 1).alias("pos"), e.alias("e")))
+    kept = F.filter(placed, lambda x: (json_type(x["e"]) == "OBJECT") & keep(x["e"]))
+    return F.transform(kept, lambda x: F.struct(x["pos"].alias("pos"), *fields(x["e"])))
+
+
+def issue_entries() -> Column:
+    """Open tasks of an issues response: the first 20 array elements, minus
+    non-objects, pull requests and the dependency dashboard."""
+
+    def title(e: Column) -> Column:
+        return F.try_variant_get(e, "$.title", "string")
+
+    def keep(e: Column) -> Column:
+        pr = F.try_variant_get(e, "$.pull_request", "variant")
+        return (pr.isNull() | F.is_variant_null(pr)) & (strip_ws(F.coalesce(title(e), F.lit(""))) != "Dependency Dashboard")
+
+    def fields(e: Column) -> list[Column]:
+        shown = strip_ws(F.coalesce(F.nullif(title(e), F.lit("")), F.lit(NO_TITLE)))
+        return [shown.alias("title"), F.coalesce(F.try_variant_get(e, "$.html_url", "string"), F.lit("")).alias("url")]
+
+    return _entries(F.try_variant_get(F.col("doc"), "$", "array<variant>"), 20, keep, fields)
 
 
 def task_items(classified: DataFrame) -> DataFrame:
@@ -249,7 +280,12 @@ def task_items(classified: DataFrame) -> DataFrame:
     picked = pick_latest(
         classified.where((F.col("feed") == "issues") & F.col("usable") & (json_type("doc") == "ARRAY")), KEYS
     )
-    return issue_items(picked)
+    return picked.select(*KEYS, F.inline(issue_entries()))
+
+
+def link_lines(entries: Column) -> Column:
+    """Entries with title and url as one text, a link a line; NULL when there are none."""
+    return F.nullif(F.array_join(F.transform(entries, lambda x: markdown_link(x["title"], x["url"])), "\n"), F.lit(""))
 
 
 def _ordered_lines(df: DataFrame, order: str, line: Column, name: str = "lines") -> DataFrame:
@@ -263,27 +299,30 @@ def _ordered_lines(df: DataFrame, order: str, line: Column, name: str = "lines")
     )
 
 
-def task_section(keys: DataFrame, classified: DataFrame) -> DataFrame:
-    """The task block for every key, with a fallback bullet when tasks are
-    unavailable (not configured, request error, HTTP status, parse error, none)."""
-    picked = latest_any(classified, "issues")
-    items = issue_items(picked.where(F.col("usable") & (json_type("doc") == "ARRAY")))
-    lines = _ordered_lines(items, "pos", markdown_link("title", "url"))
-    body = (
-        F.when(F.col("payload_id").isNull(), F.lit(TASKS_UNCONFIGURED))
-        .when(F.col("error").isNotNull(), F.concat(F.lit("- "), F.col("error")))
+def task_text() -> Column:
+    """What an issues payload, usable or not, makes of the task block: its tasks,
+    or a fallback bullet (request error, HTTP status, parse error, none)."""
+    return (
+        F.when(F.col("error").isNotNull(), F.concat(F.lit("- "), F.col("error")))
         .when(F.col("status").isNull(), F.lit(TASKS_REQUEST_FAILED))
         .when(F.col("status") != 200, F.concat(F.lit("- HTTP "), F.col("status").cast("string")))
         .when(F.col("doc").isNull(), F.lit(TASKS_PARSE_FAILED))
-        .otherwise(F.coalesce(F.col("lines"), F.lit(TASKS_NONE)))
-    )
-    return (
-        keys.join(picked.select(*KEYS, "payload_id", "error", "status", "doc"), KEYS, "left")
-        .join(lines, KEYS, "left")
-        .select(*KEYS, F.concat(F.lit(TASKS_HEADING + "\n\n"), body).alias("text"))
+        .when(json_type("doc") == "ARRAY", F.coalesce(link_lines(issue_entries()), F.lit(TASKS_NONE)))
+        .otherwise(F.lit(TASKS_NONE))
     )
 
 
+def task_block(text: Column | str) -> Column:
+    """The task section, with its fallback when no issues payload landed."""
+    return F.concat(F.lit(TASKS_HEADING + "\n\n"), F.coalesce(text, F.lit(TASKS_UNCONFIGURED)))
+
+
+def task_section(keys: DataFrame, classified: DataFrame) -> DataFrame:
+    """The task block for every key, from its newest issues payload."""
+    picked = latest_any(classified, "issues").select(*KEYS, task_text().alias("tasks"))
+    return keys.join(picked, KEYS, "left").select(*KEYS, task_block("tasks").alias("text"))
+
+
 # ---------------------------------------------------------------- trending
 
 
@@ -353,18 +392,19 @@ def trending_history(latest: DataFrame) -> DataFrame:
     )
 
 
-def trending_section(latest: DataFrame, k: int = 5) -> DataFrame:
-    """``## 📊 GitHub <Label> Trending`` block; no row without links."""
+def trending_text(k: int = 5) -> Column:
+    """``## 📊 GitHub <Label> Trending`` block; NULL without links."""
     names = F.slice(_repo_names(F.col("body")), 1, k)
     lines = F.array_join(
         F.transform(names, lambda n: markdown_link(n, F.concat(F.lit(REPO_URL_PREFIX + "/"), n))), "\n"
     )
     text = F.concat(F.lit("## 📊 GitHub "), trending_label(F.col("request_key")), F.lit(" Trending\n\n"), lines)
-    return (
-        _feed(latest, "trending")
-        .where(F.size(names) > 0)
-        .select(*KEYS, text.alias("text"))
-    )
+    return F.when(F.size(names) > 0, text)
+
+
+def trending_section(latest: DataFrame) -> DataFrame:
+    """The trending repositories block; no row without links."""
+    return _lines(latest, "trending", trending_text())
 
 
 # ---------------------------------------------------------------- bookmarks
@@ -387,82 +427,70 @@ def bookmark_title(url: Column, title: Column, website_title: Column, max_len: i
     return truncate_chars(chosen, max_len)
 
 
-def bookmark_items(latest: DataFrame, k: int = 100) -> DataFrame:
-    """Yesterday's bookmarks from the bookmarks feed: the list is the body or
-    its ``results``; the first ``k`` entries, minus non-objects and blank URLs."""
+def bookmark_entries(k: int = 100) -> Column:
+    """Yesterday's bookmarks of a response: the list is the body or its
+    ``results``; the first ``k`` entries, minus non-objects and blank URLs."""
     doc = F.col("doc")
-    lst = (
+    found = (
         F.when(json_type(doc) == "ARRAY", F.try_variant_get(doc, "$", "array<variant>"))
         .when(json_type(doc) == "OBJECT", F.try_variant_get(doc, "$.results", "array<variant>"))
     )
-    x = _feed(latest, "bookmarks").select(*KEYS, F.posexplode(F.slice(F.coalesce(lst, F.array()), 1, k)).alias("p", "e"))
-    e = F.col("e")
-    url = strip_ws(F.coalesce(F.try_variant_get(e, "$.url", "string"), F.lit("")))
-    return (
-        x.where(json_type(e) == "OBJECT")
-        .withColumn("url", url)
-        .where(F.col("url") != "")
-        .select(
-            *KEYS,
-            (F.col("p") + 1).cast("int").alias("pos"),
-            bookmark_title(
-                F.col("url"),
-                F.try_variant_get(e, "$.title", "string"),
-                F.try_variant_get(e, "$.website_title", "string"),
-            ).alias("title"),
-            "url",
-        )
-    )
 
+    def url(e: Column) -> Column:
+        return strip_ws(F.coalesce(F.try_variant_get(e, "$.url", "string"), F.lit("")))
+
+    def fields(e: Column) -> list[Column]:
+        titles = (F.try_variant_get(e, f"$.{name}", "string") for name in ("title", "website_title"))
+        return [bookmark_title(url(e), *titles).alias("title"), url(e).alias("url")]
 
-def bookmark_section(items: DataFrame) -> DataFrame:
-    """``## 🔖 昨日收藏`` block; no row without bookmarks."""
-    lines = _ordered_lines(items, "pos", markdown_link("title", "url"))
-    return lines.select(*KEYS, F.concat(F.lit("## 🔖 昨日收藏\n\n"), F.col("lines")).alias("text"))
+    return _entries(F.coalesce(found, F.array()), k, lambda e: url(e) != "", fields)
+
+
+def bookmark_items(latest: DataFrame) -> DataFrame:
+    """Yesterday's bookmarks from the bookmarks feed, with display titles."""
+    return _feed(latest, "bookmarks").select(*KEYS, F.inline(bookmark_entries()))
 
 
 # ---------------------------------------------------------------- stories
 
 
-def top_stories(classified: DataFrame, latest: DataFrame, scan: int = 30, k: int = 5, min_score: int = 50) -> DataFrame:
-    """Up to ``k`` stories scoring at least ``min_score`` among the first
-    ``scan`` ranked ids, in rank order."""
-    ids = _feed(latest, "story_ids").select(
-        *KEYS,
-        F.posexplode(F.slice(F.try_variant_get(F.col("doc"), "$", "array<variant>"), 1, scan)).alias("p", "e"),
-    )
-    ids = ids.select(
-        *KEYS,
-        (F.col("p") + 1).cast("int").alias("rank"),
-        F.try_variant_get(F.col("e"), "$", "string").alias("request_key"),
-    ).where(F.col("request_key").isNotNull())
-    stories = pick_latest(
-        classified.where((F.col("feed") == "story") & F.col("usable")), ["subject_id", "report_date", "request_key"]
-    ).where(json_type("doc") == "OBJECT")
+def ranked_ids(scan: int = 30) -> Column:
+    """The first ``scan`` ids of a ranking response, as text."""
+    ids = F.slice(F.try_variant_get(F.col("doc"), "$", "array<variant>"), 1, scan)
+    return F.transform(ids, lambda e: F.try_variant_get(e, "$", "string"))
+
+
+def story_entry(min_score: int = 50) -> Column:
+    """title, url and score of a story response; NULL when it isn't an object or scores less than ``min_score``."""
     score = F.coalesce(F.try_variant_get(F.col("doc"), "$.score", "double"), F.lit(0.0))
     url = F.try_variant_get(F.col("doc"), "$.url", "string")
-    joined = ids.join(stories.select(*KEYS, "request_key", "doc"), KEYS + ["request_key"], "inner").where(score >= min_score)
-    w = Window.partitionBy(*KEYS).orderBy("rank")
+    own = F.when(url.isNull() | url.isin("", "null"), F.concat(F.lit(STORY_URL_PREFIX), F.col("request_key"))).otherwise(url)
+    title = F.coalesce(F.nullif(F.try_variant_get(F.col("doc"), "$.title", "string"), F.lit("")), F.lit(NO_TITLE))
+    entry = F.struct(title.alias("title"), own.alias("url"), score.try_cast("long").alias("score"))
+    return F.when((json_type("doc") == "OBJECT") & (score >= min_score), entry)
+
+
+def top_stories(classified: DataFrame, latest: DataFrame, k: int = 5) -> DataFrame:
+    """Up to ``k`` qualifying stories among the first ranked ids, in rank order."""
+    ids = _feed(latest, "story_ids").select(*KEYS, F.posexplode(ranked_ids()).alias("p", "request_key"))
+    stories = pick_latest(
+        classified.where((F.col("feed") == "story") & F.col("usable")), ["subject_id", "report_date", "request_key"]
+    ).select(*KEYS, "request_key", story_entry().alias("story"))
+    joined = ids.join(stories.where(F.col("story").isNotNull()), KEYS + ["request_key"])
+    place = F.row_number().over(Window.partitionBy(*KEYS).orderBy("p"))
     return (
-        joined.select(
-            *KEYS,
-            "rank",
-            F.col("request_key").try_cast("long").alias("story_id"),
-            F.coalesce(F.nullif(F.try_variant_get(F.col("doc"), "$.title", "string"), F.lit("")), F.lit(NO_TITLE)).alias("title"),
-            F.when(url.isNull() | url.isin("", "null"), F.concat(F.lit(STORY_URL_PREFIX), F.col("request_key")))
-            .otherwise(url)
-            .alias("url"),
-            score.try_cast("long").alias("score"),
-        )
-        .withColumn("_n", F.row_number().over(w))
-        .where(F.col("_n") <= k)
-        .drop("_n")
+        joined.withColumn("n", place)
+        .where(F.col("n") <= k)
+        .select(*KEYS, (F.col("p") + 1).cast("int").alias("rank"), F.col("request_key").try_cast("long").alias("story_id"), "story.*")
     )
 
 
+def story_block(lines: Column | str) -> Column:
+    """``## 🔥 Hacker News`` block with its fallback line."""
+    return F.concat(F.lit(STORIES_HEADING + "\n\n"), F.coalesce(lines, F.lit(STORIES_NONE)))
+
+
 def story_section(keys: DataFrame, stories: DataFrame) -> DataFrame:
-    """``## 🔥 Hacker News`` block for every key, with its fallback line."""
+    """The news block for every key, with its fallback line."""
     lines = _ordered_lines(stories, "rank", markdown_link("title", "url"))
-    return keys.join(lines, KEYS, "left").select(
-        *KEYS, F.concat(F.lit(STORIES_HEADING + "\n\n"), F.coalesce("lines", F.lit(STORIES_NONE))).alias("text")
-    )
+    return keys.join(lines, KEYS, "left").select(*KEYS, story_block("lines").alias("text"))

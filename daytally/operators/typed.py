@@ -46,7 +46,7 @@ def activity_summaries_typed(summaries: DataFrame) -> DataFrame:
     Several rows may share a subject and date (different exports); all are kept.
     """
     dc = F.col("date_components")
-    day = F.when(dc.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), dc.try_cast("date"))
+    day = F.when(dc.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), dc.try_cast("date"))
     return summaries.select(
         "subject_id",
         "export_id",

@@ -12,7 +12,7 @@ from daytally.operators import feeds as FD
 from daytally.operators import messages as M
 from daytally.operators import sections as S
 from daytally.session import run_dir
-from daytally.sinks.files import read_rows, replace_rows, within_dates
+from daytally.sinks.tables import StoredTable
 from daytally.sources.tables import read_table
 
 
@@ -143,8 +143,9 @@ def _with_months(df: DataFrame) -> DataFrame:
     return df.withColumns({"year": F.year("report_date"), "month": F.format_string("%02d", F.month("report_date"))})
 
 
-def read_digest_archive(spark: SparkSession, path: str) -> DataFrame:
-    return read_rows(spark, path, ARCHIVE_SCHEMA)
+def digest_table(spark: SparkSession, path: str) -> StoredTable:
+    """The digest archive at ``path``."""
+    return StoredTable(spark, path, ARCHIVE_SCHEMA, ["year", "month", "report_date"])
 
 
 def run_daily_digest(spark: SparkSession, payloads: DataFrame, archive_dir: str) -> DataFrame:
@@ -154,8 +155,7 @@ def run_daily_digest(spark: SparkSession, payloads: DataFrame, archive_dir: str)
     keys = ["subject_id", "report_date"]
     built = payloads.select(*keys).distinct()
     digests = _with_months(D.build_digests(payloads)).select(*ARCHIVE_SCHEMA.names)
-    stored = replace_rows(digests, _with_months(built), archive_dir, keys, ["year", "month", "report_date"])
-    return within_dates(stored, built).join(built, keys, "left_semi")
+    return digest_table(spark, archive_dir).replace(digests, _with_months(built), keys).join(built, keys, "left_semi")
 
 
 def daily_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,8 +186,9 @@ def run_backfill(spark: SparkSession, payloads: DataFrame, recipients: DataFrame
     outbox = M.message_outbox(chunks, recipients.where(F.col("active")))
     keys = ["subject_id", "report_date"]
     built = payloads.select(*keys).distinct()
-    stored = replace_rows(outbox.select(*M.OUTBOX_COLUMNS, *keys), built, f"{out_dir}/outbox", keys, ["report_date"])
-    return within_dates(stored, built).join(built, keys, "left_semi").select(*M.OUTBOX_COLUMNS, *keys)
+    outbox = outbox.select(*M.OUTBOX_COLUMNS, *keys)
+    stored = StoredTable(spark, f"{out_dir}/outbox", outbox.schema, ["report_date"]).replace(outbox, built, keys)
+    return stored.join(built, keys, "left_semi")
 
 
 def digest_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:

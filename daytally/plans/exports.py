@@ -9,8 +9,9 @@ from daytally.functions.numbers import float_text
 from daytally.operators import census as C
 from daytally.operators import series as S
 from daytally.operators import typed as T
-from daytally.session import run_dir, shared_dir
-from daytally.sinks.files import write_partitioned, write_text_files
+from daytally.session import run_dir
+from daytally.sinks.files import with_bucket, write_text_files
+from daytally.sinks.tables import StoredTable
 from daytally.sources.tables import SCHEMAS, read_table
 from daytally.sources.xml_export import export_headers, export_records
 
@@ -50,19 +51,10 @@ def export_other_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_census_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The per-export census text: tags, fields and record types.
-
-    The node profiles (one row per export and node shape) are checkpointed
-    to the shared folder so that the node tables are read and deduplicated
-    once for both the tag and the attribute section.
-    """
-    shared_dir(spark)
-    profiles = C.node_profiles(_children(spark, tables_dir)).checkpoint()
-    return C.census_report(
-        C.tags_of_profiles(profiles),
-        C.attributes_of_profiles(profiles),
-        C.record_type_counts(read_table(spark, tables_dir, "health_records")),
-    )
+    """The per-export census text: tags, fields and record types."""
+    children = _children(spark, tables_dir)
+    types = C.record_type_counts(read_table(spark, tables_dir, "health_records"))
+    return C.census_report(C.tag_counts(children), C.attribute_counts(children), types)
 
 
 def workouts_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,12 +79,13 @@ def metric_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_weight_merge(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Merge weight and BMI series and write one CSV per subject with header
-    ``startDate,weight,bmi``, ordered by date.  Returns the merged table as written."""
-    merged = S.merge_weight_bmi(S.metric_series(lines))
-    write_partitioned(merged, f"{out_dir}/weight", ["subject_id"])
-    table = spark.read.parquet(f"{out_dir}/weight").select(
-        F.col("subject_id").cast("long").alias("subject_id"), "startDate", "weight", "bmi"
-    )
+    ``startDate,weight,bmi``, ordered by date.  The merged table is stored in
+    ``out_dir/weight``, bucketed by subject; subjects in ``lines`` replace their
+    earlier rows there.  Returns the rows of the subjects in ``lines``."""
+    given = with_bucket(lines.select("subject_id").distinct(), "subject_id")
+    merged = with_bucket(S.merge_weight_bmi(S.metric_series(lines)), "subject_id")
+    stored = StoredTable(spark, f"{out_dir}/weight", merged.schema, ["bucket"]).replace(merged, given, ["subject_id"])
+    table = stored.join(given, ["subject_id", "bucket"], "left_semi").drop("bucket")
     body = table.select(
         "subject_id",
         F.lit(1).alias("part"),

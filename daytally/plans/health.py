@@ -10,36 +10,54 @@ from pyspark.sql import functions as F
 from daytally.functions.timestamps import parse_health_ts
 from daytally.operators import health as H
 from daytally.operators import health_reports as R
-from daytally.session import run_dir
-from daytally.sinks.files import replace_rows, with_bucket, write_text_files
+from daytally.session import run_dir, scratch_table, shared_dir
+from daytally.sinks.files import with_bucket, write_text_files
+from daytally.sinks.tables import StoredTable
 from daytally.sources.tables import SCHEMAS, read_table
 from daytally.sources.xml_export import export_headers, export_records
 
 
+def daily_table(spark: SparkSession, out_dir: str) -> StoredTable:
+    """The daily table that :func:`run_daily_rollup` keeps in ``out_dir``."""
+    columns = H.daily_rollup(spark.createDataFrame([], SCHEMAS["health_records"])).schema
+    return StoredTable(spark, f"{out_dir}/daily", columns.add("bucket", "integer"), ["bucket"])
+
+
+def quarantine_table(spark: SparkSession, out_dir: str) -> StoredTable:
+    """The rejected catalogue records that :func:`run_daily_rollup` keeps in ``out_dir``."""
+    columns = "export_id long, seq long, subject_id long, type string, value string, reason string, bucket int"
+    return StoredTable(spark, f"{out_dir}/quarantine", columns, ["bucket"])
+
+
 def run_daily_rollup(
     spark: SparkSession, records: DataFrame, out_dir: str, subjects: DataFrame | None = None
 ) -> DataFrame:
     """The full rollup job over ``records``.
 
     Writes the rejected catalogue records with their reasons to
-    ``out_dir/quarantine``, the daily table to ``out_dir/daily`` (Parquet,
-    bucketed by subject; the rows of every subject in ``records`` replace
-    that subject's earlier rows) and one CSV file per subject, ordered by
-    date with no final newline, to ``out_dir/csv/subject_id=<id>``.
+    ``out_dir/quarantine``, the daily table to ``out_dir/daily`` (both stored
+    tables, bucketed by subject; the rows of every subject in ``records``
+    replace that subject's earlier rows) and one CSV file per subject, ordered
+    by date with no final newline, to ``out_dir/csv/subject_id=<id>``.
     Rerunning a subject therefore replaces its output, also when none of its
     records is accepted any more (its file then holds the header alone), and
     subjects not in ``records`` keep theirs untouched.  Returns the stored daily rows of the
     subjects in ``records``.  ``subjects`` names them where some may have no record at all.
+
+    The records are parsed once, into a table that rejects and samples are
+    both taken from.
     """
     names = [m.name for m in H.DEFAULT_CATALOGUE]
-    subjects = records if subjects is None else subjects
-    subjects = with_bucket(subjects.select("subject_id").distinct(), "subject_id")
-    keys, folders = ["subject_id"], ["bucket"]
-    rejects = H.record_rejects(records).where(H.shorten_type("type").isin(names))
-    replace_rows(with_bucket(rejects, "subject_id"), subjects, f"{out_dir}/quarantine", keys, folders)
-    stored = replace_rows(with_bucket(H.daily_rollup(records), "subject_id"), subjects, f"{out_dir}/daily", keys, folders)
-    daily = stored.join(subjects, ["subject_id", "bucket"], "left_semi").select("subject_id", "Date", *names)
-    without_days = subjects.join(daily, "subject_id", "left_anti")
+    shared_dir(spark)
+    given = (records if subjects is None else subjects).select("subject_id").distinct()
+    given = with_bucket(given, "subject_id").checkpoint()
+    with scratch_table(H.checked_records(records)) as checked:
+        rejects = checked.where(F.col("reason").isNotNull()).select(*H.REJECT_COLUMNS).distinct()
+        quarantine_table(spark, out_dir).replace(with_bucket(rejects, "subject_id"), given, ["subject_id"])
+        daily = with_bucket(H.pivot_daily(H.reduce_daily(H.samples_of(checked))), "subject_id")
+        stored = daily_table(spark, out_dir).replace(daily, given, ["subject_id"])
+    daily = stored.join(given, ["subject_id", "bucket"], "left_semi").select("subject_id", "Date", *names)
+    without_days = given.join(daily, "subject_id", "left_anti")
     lines = H.daily_csv_lines(daily).unionByName(H.csv_headers(without_days))
     write_text_files(lines, f"{out_dir}/csv", "subject_id", "line_no")
     return daily

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daytally.operators import messages as M
 from daytally.session import run_dir
-from daytally.sinks.files import replace_rows, within_dates
+from daytally.sinks.tables import StoredTable
 from daytally.sources.tables import read_table
 
 
@@ -48,9 +48,9 @@ def write_outbox(briefs: DataFrame, recipients: DataFrame, path: str) -> DataFra
     docs = M.brief_documents(briefs).select("brief_id", "subject_id", "report_date", "text")
     outbox = M.message_outbox(M.chunk_documents(M.strip_headings(docs)), recipients)
     dates = ["report_date"]
-    stored = replace_rows(outbox.select(*M.OUTBOX_COLUMNS, *dates), briefs, path, dates, dates)
-    written = briefs.select("brief_id").distinct()
-    return within_dates(stored, briefs).join(written, "brief_id", "left_semi").select(*M.OUTBOX_COLUMNS)
+    outbox = outbox.select(*M.OUTBOX_COLUMNS, *dates)
+    stored = StoredTable(briefs.sparkSession, path, outbox.schema, dates).replace(outbox, briefs, dates)
+    return stored.join(briefs.select("brief_id").distinct(), "brief_id", "left_semi").select(*M.OUTBOX_COLUMNS)
 
 
 def run_message_job(spark: SparkSession, briefs: DataFrame, recipients: DataFrame, out_dir: str) -> DataFrame:

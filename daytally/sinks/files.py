@@ -11,7 +11,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
@@ -49,7 +48,7 @@ def write_text_files(
     """
     import pandas as pd
 
-    root = path.rstrip("/")
+    root = qualified(lines.sparkSession, path).rstrip("/")
 
     def stream(batches):
         import pyarrow.fs as pafs
@@ -99,56 +98,14 @@ def write_text_files(
     return lines.sparkSession.read.parquet(f"{root}/_manifest")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether the file system holds ``path``; a storage error is raised, not taken for a missing table."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that executors write where the session's
+    default file system is and not on their own disks."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
-
-
-def _matching(rows: DataFrame, others: DataFrame, columns: list[str], how: str) -> DataFrame:
-    """``rows`` with (``left_semi``) or without (``left_anti``) a match in ``others``; nulls match nulls."""
-    right = others.select(*[F.col(c).alias(f"_{c}") for c in columns]).distinct()
-    return rows.join(right, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns], how)
-
-
-def replace_rows(df: DataFrame, covered: DataFrame, path: str, keys: list[str], folders: list[str]) -> DataFrame:
-    """Store ``df`` at ``path``, partitioned by ``folders``, in place of all
-    earlier rows whose ``keys`` occur in ``covered``.
-
-    ``covered`` has the key and folder columns of everything the run was given,
-    so a key that yields no rows any more loses its old ones.  Each folder it
-    names gets a mark, a row with ``is_row`` false, and is therefore rewritten
-    even when no row is left in it.  Other keys keep their rows and other
-    folders are not read.  The rebuilt folders are written beside the table
-    first, as a table cannot be overwritten while it is being read.  Returns
-    the stored rows; see :func:`read_rows`.
-    """
-    spark = df.sparkSession
-    marks = covered.select(*folders).distinct().withColumn("is_row", F.lit(False))
-    new = df.withColumn("is_row", F.lit(True)).unionByName(marks, allowMissingColumns=True)
-    if path_exists(spark, path):
-        old = _matching(read_rows(spark, path, df.schema), covered, folders, "left_semi")
-        kept = _matching(old, covered, keys, "left_anti").withColumn("is_row", F.lit(True))
-        staging = f"{path.rstrip('/')}-staging/{uuid.uuid4().hex}"
-        new.unionByName(kept).write.parquet(staging)
-        new = spark.read.schema(new.schema).parquet(staging)
-    write_partitioned(new, path, folders)
-    return read_rows(spark, path, df.schema)
-
-
-def read_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows of a table written by :func:`replace_rows`, which may be empty."""
-    stored = StructType([*schema.fields, StructField("is_row", BooleanType())])
-    return spark.read.schema(stored).parquet(path).where("is_row").select(*schema.names)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toString()
 
 
 def with_bucket(df: DataFrame, key: str, buckets: int = 64) -> DataFrame:
     """Add ``bucket``, a hash of ``key``: a folder column whose number of values does not grow."""
     return df.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
 
-
-def within_dates(stored: DataFrame, covered: DataFrame) -> DataFrame:
-    """``stored`` between the first and last report date in ``covered``, so that
-    the scan skips the folders of all other dates; rows without a date stay."""
-    first, last = covered.agg(F.min("report_date"), F.max("report_date")).first()
-    return stored.where(F.col("report_date").between(F.lit(first), F.lit(last)) | F.col("report_date").isNull())

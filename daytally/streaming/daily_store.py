@@ -3,18 +3,21 @@
 Layout under ``state_dir`` (a folder in the cluster's shared storage), where a
 bucket is a hash of the subject and a month is that of the local day:
 
-- ``samples/month=<m>/bucket=<b>/batch=<id>``: accepted samples of each merged
-  batch.  A batch rewrites only its own folders, so merging the same batch
-  again (a retried micro-batch, a rerun) replaces rather than adds.
+- ``samples``: the accepted samples of all batches, by month and bucket.
+- ``daily``: the daily table, by month and bucket.
 - ``quarantine/batch=<id>``: rejected catalogue records with their reason.
-- ``daily/month=<m>/bucket=<b>``: the daily table.
-
-A merge rebuilds the daily folders that the batch touches, each from all its
-stored samples (copies of an ``(export_id, seq)`` across batches count once,
-late rows land in their own day, and the last-value tie rule uses
-``(export_id, seq)``, never arrival order).  Other months are neither read nor
-written.  Nothing is taken over from the earlier daily table, so a merge that
-stopped half-way is mended by merging its batch again.
+
+The first two are stored tables, which change in one step.  A merge rebuilds the
+daily folders that the batch touches, each from all its stored samples (copies
+of an ``(export_id, seq)`` across batches count once, late rows land in their own
+day, and the last-value tie rule uses ``(export_id, seq)``, never arrival order).
+Other months are neither read nor written.  Nothing is taken over from the
+earlier daily table, so a merge that stopped half-way is mended by merging its
+batch again.
+
+Each batch adds its samples to a folder as a version of their own.  Once a folder
+has ``most_parts`` of them, the next merge that touches it, and so reads it
+anyway, writes them back as one.
 """
 
 from __future__ import annotations
@@ -23,7 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.operators import health as H
+from daytally.session import scratch_table
 from daytally.sinks.files import with_bucket, write_partitioned
+from daytally.sinks.tables import StoredTable
 from daytally.sources.tables import SCHEMAS
 
 FOLDERS = ["month", "bucket"]
@@ -32,47 +37,43 @@ FOLDERS = ["month", "bucket"]
 class DailyStore:
     """The stored daily table and the samples it is computed from."""
 
-    def __init__(self, spark: SparkSession, state_dir: str, buckets: int = 64, catalogue=H.DEFAULT_CATALOGUE):
+    def __init__(
+        self, spark: SparkSession, state_dir: str, buckets: int = 64, catalogue=H.DEFAULT_CATALOGUE, most_parts: int = 16
+    ):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
         self.buckets = buckets
         self.catalogue = catalogue
+        self.most_parts = most_parts
+        none = spark.createDataFrame([], SCHEMAS["health_records"])
 
-    @property
-    def samples_path(self) -> str:
-        return f"{self.state_dir}/samples"
+        def table(name: str, rows: DataFrame, day: str) -> StoredTable:
+            return StoredTable(spark, f"{self.state_dir}/{name}", self._with_folders(rows, day).schema, FOLDERS)
 
-    @property
-    def daily_path(self) -> str:
-        return f"{self.state_dir}/daily"
+        self.samples = table("samples", H.checked_records(none, catalogue), "day")
+        self.table = table("daily", H.daily_rollup(none, catalogue), "Date")
 
     def merge(self, records: DataFrame, batch_id: str | int) -> None:
         """Merge landed health records (any subset, any order) into the table."""
-        read, batch = self.spark.read, str(batch_id)
-        names = [m.name for m in self.catalogue]
-        rejects = H.record_rejects(records, self.catalogue).where(H.shorten_type("type").isin(names))
-        write_partitioned(rejects.withColumn("batch", F.lit(batch)), f"{self.state_dir}/quarantine", ["batch"])
-
-        samples = self._with_folders(H.accepted_samples(records, self.catalogue), "day").withColumn("batch", F.lit(batch))
-        write_partitioned(samples, self.samples_path, [*FOLDERS, "batch"])
-
-        stored = read.schema(samples.schema).parquet(self.samples_path)
-        touched = stored.where(F.col("batch") == batch).select(*FOLDERS).distinct()
-        # a list as long as the calendar at most, so that the scan skips all other months
-        months = [r.month for r in touched.select("month").distinct().collect()]
-        whole = stored.where(F.col("month").isin(months)).join(touched, FOLDERS, "left_semi")
-        reduced = H.reduce_daily(whole.drop(*FOLDERS, "batch").distinct(), self.catalogue)
-        daily = self._with_folders(H.pivot_daily(reduced, self.catalogue), "Date")
-        write_partitioned(daily, self.daily_path, FOLDERS)
+        with scratch_table(self._with_folders(H.checked_records(records, self.catalogue), "day")) as checked:
+            rejects = checked.where(F.col("reason").isNotNull()).select(*H.REJECT_COLUMNS).distinct()
+            write_partitioned(rejects.withColumn("batch", F.lit(str(batch_id))), f"{self.state_dir}/quarantine", ["batch"])
+
+            new = checked.where(F.col("reason").isNull())
+            touched = self.samples.folder_names(new)
+            parts = self.samples.manifest()[1]
+            crowded = {name for name in touched if len(parts.get(name, ())) >= self.most_parts}
+            merged = new.unionByName(self.samples.read(crowded)).distinct() if crowded else new
+            self.samples.write(merged, replaced=crowded)
+        reduced = H.reduce_daily(H.samples_of(self.samples.read(touched).drop(*FOLDERS)), self.catalogue)
+        self.table.write(self._with_folders(H.pivot_daily(reduced, self.catalogue), "Date"), replaced=touched)
 
     def _with_folders(self, df: DataFrame, day: str) -> DataFrame:
         return with_bucket(df, "subject_id", self.buckets).withColumn("month", F.date_format(day, "yyyy-MM"))
 
     def daily(self) -> DataFrame:
         """The current daily table (same columns as the batch rollup)."""
-        empty = self.spark.createDataFrame([], SCHEMAS["health_records"])
-        schema = H.daily_rollup(empty, self.catalogue).schema
-        return self.spark.read.schema(schema).parquet(self.daily_path).select(*schema.names)
+        return self.table.read().drop(*FOLDERS)
 
 
 def start_daily_stream(store: DailyStore, records_stream: DataFrame, checkpoint_dir: str, available_now: bool = True):

@@ -260,7 +260,7 @@ def test_period_totals_cross_year(spark):
 
 
 def test_archive_runs_return_their_own_days_and_rerun_replaces(spark, tmp_path):
-    from daytally.plans.digest import read_digest_archive, run_daily_digest
+    from daytally.plans.digest import digest_table, run_daily_digest
 
     later = DAY + dt.timedelta(days=1)
     first = payloads(spark, [(1, "issues", "open", 200, [], None, 1, DAY)])
@@ -271,12 +271,12 @@ def test_archive_runs_return_their_own_days_and_rerun_replaces(spark, tmp_path):
     assert [(r.subject_id, r.report_date) for r in got] == [(1, later)]
     again = run_daily_digest(spark, first, path).collect()
     assert [(r.subject_id, r.report_date) for r in again] == [(1, DAY)]
-    stored = sorted((r.report_date, r.year, r.month) for r in read_digest_archive(spark, path).collect())
+    stored = sorted((r.report_date, r.year, r.month) for r in digest_table(spark, path).read().collect())
     assert stored == [(DAY, 2024, "03"), (later, 2024, "03")]
 
 
 def test_backfill_of_one_subject_keeps_the_others_of_that_day(spark, tmp_path):
-    from daytally.plans.digest import read_digest_archive, run_backfill
+    from daytally.plans.digest import digest_table, run_backfill
 
     one = payloads(spark, [(1, "issues", "open", 200, [], None, 1, DAY)])
     two = one.selectExpr("* except (subject_id)", "2L as subject_id").select(*one.columns)
@@ -288,4 +288,4 @@ def test_backfill_of_one_subject_keeps_the_others_of_that_day(spark, tmp_path):
     run_backfill(spark, one.unionByName(two), recipients, out)
     again = run_backfill(spark, one, recipients, out).collect()
     assert [(r.subject_id, r.recipient_id) for r in again] == [(1, 100)]
-    assert sorted(r.subject_id for r in read_digest_archive(spark, f"{out}/archive").collect()) == [1, 2]
+    assert sorted(r.subject_id for r in digest_table(spark, f"{out}/archive").read().collect()) == [1, 2]

@@ -115,3 +115,56 @@ def test_health_timestamps_match_plain_python(spark, parts):
     ).collect()
     got = {r.i: (r.p.day, r.p.tod_ns, r.p.instant_s) if r.p.valid else None for r in rows}
     assert got == {i: _expected_ts(*p) for i, p in enumerate(parts)}
+
+
+def test_sums_are_exact_in_any_partitioning(spark):
+    from fractions import Fraction
+    from random import Random
+
+    from daytally.functions.numbers import PARTS, exact_parts, nearest_whole, total_of
+
+    draw = Random(5)
+    groups = [["0.0719999999999999", "0.0280000000000001", "0.2"], ["9007199254740993"], ["1", "1", "2"], ["-0.5", "-1.5", ".3"]]
+    groups += [["1e14", "-3.25"], ["72.5"], ["73.5"], ["-2.5"], ["1e300"], ["2.5", "2.50000000000000000001"], ["-7", "6.6"]]
+    for _ in range(80):
+        digits = [str(draw.randrange(10 ** draw.randrange(1, 17))) for _ in range(2 * draw.randrange(1, 9))]
+        groups.append([f"{draw.choice('+-')}{a}.{b}" for a, b in zip(digits[::2], digits[1::2])])
+    rows = [(k, v) for k, values in enumerate(groups) for v in values]
+    parts = spark.createDataFrame(rows, "k int, v string").repartition(7).select("k", *exact_parts("v"))
+    sums = parts.groupBy("k").agg(*[F.sum(c).alias(c) for c in PARTS], F.count("*").alias("n"))
+    found = sums.select("k", total_of(*PARTS), nearest_whole(*PARTS, F.lit(1)), nearest_whole(*PARTS, "n")).collect()
+    for k, *got in found:
+        exact = sum(map(Fraction, groups[k]))
+        whole = [round(x) if abs(x) < 2**63 else None for x in (exact, exact / len(groups[k]))]
+        assert got == [float(exact), *whole]
+
+
+def test_large_amounts_fail_no_job(spark):
+    import datetime as dt
+
+    from daytally.operators import activity as A
+
+    day = dt.datetime(2025, 3, 1, 8)
+    runs = spark.createDataFrame(
+        [(k, 1, day + dt.timedelta(hours=k), 0, km, 60) for k, km in enumerate([1e14, 1e300, float("inf"), float("nan"), 0.5])],
+        "run_id long, subject_id long, started_at timestamp, utc_offset_min int, distance_km double, moving_s long",
+    )
+    keys = spark.createDataFrame([(1, dt.date(2025, 3, 2)), (1, dt.date(2025, 3, 2))], "subject_id long, report_date date")
+    totals = A.running_period_totals(runs, keys).collect()
+    assert [r.yesterday_km for r in totals] == [1e300]
+    sessions = spark.createDataFrame(
+        [(1, 1, day, "a", "x", 1e13), (2, 1, day, "b", "x", 1e308), (3, 1, day, "a", "x", 0.25)],
+        "session_id long, subject_id long, started_at timestamp, editor string, language string, seconds double",
+    )
+    shares = {r.editor: r.seconds for r in A.coding_time_share(sessions).collect()}
+    assert shares == {"a": 1e13 + 0.25, "b": 1e308}
+    assert A.coding_line_from_shares(A.coding_time_share(sessions)).count() == 1
+
+
+def test_summary_dates_end_with_the_day(spark):
+    from daytally.operators.typed import activity_summaries_typed
+    from daytally.sources.tables import SCHEMAS
+
+    rows = [(1, 1, k, date, *["1"] * 7) for k, date in enumerate(["2024-03-01", "2024-03-01\n", "2024-02-30"])]
+    typed = activity_summaries_typed(spark.createDataFrame(rows, SCHEMAS["activity_summaries"])).orderBy("seq").collect()
+    assert [str(r.date_components) for r in typed] == ["2024-03-01", "None", "None"]

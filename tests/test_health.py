@@ -141,7 +141,7 @@ def test_rollup_job_replaces_only_the_subjects_it_is_given(spark, tmp_path):
 
 
 def test_rollup_job_clears_a_subject_without_accepted_records(spark, tmp_path):
-    from daytally.plans.health import run_daily_rollup
+    from daytally.plans.health import quarantine_table, run_daily_rollup
 
     one = _records(spark, [(1, P + "StepCount", "2024-03-01 08:00:00", "100")])
     two = one.withColumn("subject_id", F.lit(2).cast("long"))
@@ -152,5 +152,5 @@ def test_rollup_job_clears_a_subject_without_accepted_records(spark, tmp_path):
     assert (out / "csv" / "subject_id=1" / "part.csv").read_text().count("\n") == 0
     # the other subject's run leaves the first one's rejects alone
     assert [r.StepCount for r in run_daily_rollup(spark, two, str(out)).collect()] == [100]
-    rejects = spark.read.parquet(str(out / "quarantine")).where("is_row").collect()
+    rejects = quarantine_table(spark, str(out)).read().collect()
     assert [(r.subject_id, r.reason) for r in rejects] == [(1, "bad_value")]

@@ -27,6 +27,6 @@ def test_merging_again_restores_a_daily_table_that_was_lost(spark, data_dir, tmp
     store.merge(records.limit(0), "none")
     assert store.daily().count() == 0
     store.merge(records, "all")
-    (tmp_path / "store" / "daily").rename(tmp_path / "lost")
+    (tmp_path / "store" / "daily").rename(tmp_path / "lost")  # made up: a table lost between two merges
     store.merge(records, "all")
     assert same_rows(store.daily().collect(), H.daily_rollup(records).collect())

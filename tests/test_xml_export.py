@@ -4,7 +4,6 @@ import tempfile
 from daytally.operators import census as C
 from daytally.operators import health as H
 from daytally.plans import health
-from daytally.sinks.files import read_rows
 from daytally.sources import xml_export as X
 
 # A made-up export file for the test.
@@ -100,8 +99,7 @@ def test_newest_export_replaces_older_ones(spark, tmp_path):
     assert [r.export_id for r in spark.read.parquet(f"{tmp_path}/faults").collect()] == [4]
     # a newer export without records leaves its subject no rows and other subjects alone
     assert run((1, 6, _export("2024-02-01 00:00:00 +0000"))) == []
-    stored = read_rows(spark, f"{tmp_path}/daily", spark.read.parquet(f"{tmp_path}/daily").drop("is_row").schema)
-    assert {r.subject_id for r in stored.collect()} == {2}
+    assert {r.subject_id for r in health.daily_table(spark, str(tmp_path)).read().collect()} == {2}
 
 
 def test_snake_case():
