@@ -34,50 +34,47 @@ def to_double(c: Column | str) -> Column:
 def exact_parts(number: Column | str) -> list[Column]:
     """A finite number, as text or double, in the columns ``PARTS``.
 
-    Below 10^10 it keeps 28 decimals, below 10^28 ten.  Larger numbers are
+    Below 10^10 it keeps 27 decimals, below 10^28 ten.  Larger numbers are
     doubles, and their sums are as exact as those of doubles.  Sum each column
     by itself and put the sums together with :func:`total_of`.
     """
     text = col_(number).cast("string")
-    fine, coarse = text.try_cast("decimal(38,28)"), text.try_cast("decimal(38,10)")
-    part = F.coalesce(fine % 1, coarse % 1).cast("decimal(28,28)")
+    fine, coarse = text.try_cast("decimal(37,27)"), text.try_cast("decimal(38,10)")
+    part = F.coalesce(fine % 1, coarse % 1).cast("decimal(27,27)")
     whole = F.coalesce((fine - fine % 1).cast("decimal(28,0)"), (coarse - coarse % 1).cast("decimal(28,0)"))
     columns = (whole, part, F.when(coarse.isNull(), text.try_cast("double")))
     return [c.alias(name) for c, name in zip(columns, PARTS)]
 
 
-def _carried(whole: Column | str, part: Column | str) -> tuple[Column, Column]:
-    """Sums of both decimals with the second less than 1 again."""
-    whole, part = (F.coalesce(col_(c), F.lit(0)) for c in (whole, part))
-    whole, part = whole.cast("decimal(38,0)"), part.cast("decimal(38,28)")
-    rest = part % 1
-    return whole + (part - rest).cast("decimal(38,0)"), rest.cast("decimal(28,28)")
+def _decimals(whole: Column | str, part: Column | str) -> list[Column]:
+    """The total of both sums: exact below 10^9, and with nine decimals for others."""
+    whole, part = col_(whole), col_(part)
+    return [whole.try_cast("decimal(9,0)") + part, whole.try_cast("decimal(28,0)") + part.cast("decimal(19,9)")]
 
 
 def total_of(whole: Column | str, part: Column | str, huge: Column | str) -> Column:
     """The double nearest to the total of the summed ``PARTS``."""
-    whole, rest = _carried(whole, part)
-    exact = F.coalesce(
-        (whole.try_cast("decimal(9,0)") + rest).cast("double"),
-        (whole.try_cast("decimal(28,0)") + rest.cast("decimal(9,9)")).cast("double"),
-        whole.cast("double"),
-    )
+    exact = F.coalesce(*[d.cast("double") for d in _decimals(whole, part)], col_(whole).cast("double"), F.lit(0.0))
     return exact + F.coalesce(huge, F.lit(0.0))
 
 
-def nearest_whole(whole: Column | str, part: Column | str, huge: Column | str, count: Column | str) -> Column:
-    """The total of the summed ``PARTS`` over ``count`` as a whole number, half to even
-    on the exact value; NULL beyond 64 bits."""
-    count = col_(count).cast("decimal(20,0)")
-    about = total_of(whole, part, huge) / count
-    whole, rest = _carried(whole, part)
-    whole, rest = whole - (rest < 0).cast("int"), (rest + (rest < 0).cast("int")).cast("decimal(28,28)")
-    below = F.when(F.abs(about) < 2.0**63, F.try_divide(whole - F.pmod(whole, count), count)).try_cast("long")
-    # twice the total against twice the middle between the two whole numbers around it
-    over = whole * 2 - ((below.cast("decimal(20,0)") * 2 + 1) * count).cast("decimal(38,0)")
-    near = over.try_cast("decimal(9,0)")
-    up = F.when(near.isNull(), over > 0).when(near == -rest * 2, below % 2 != 0).otherwise(near > -rest * 2)
-    return F.when(col_(huge).isNull(), F.try_add(below, up.cast("long")))
+def whole_total(whole: Column | str, part: Column | str, huge: Column | str) -> Column:
+    """The total as a whole number, half to even on the exact value; NULL beyond 64 bits."""
+    return F.when(col_(huge).isNull(), F.coalesce(*[F.bround(d, 0).try_cast("long") for d in _decimals(whole, part)]))
+
+
+def whole_mean(whole: Column | str, part: Column | str, huge: Column | str, count: Column | str) -> Column:
+    """The mean over ``count`` as a whole number, half to even; NULL beyond 64 bits.
+
+    Next to the middle of two whole numbers, where a double could mislead, the exact sums decide.
+    """
+    mean = total_of(whole, part, huge) / col_(count)
+    below = F.floor(mean)
+    # twice the total against twice what it would be in the middle
+    over = (col_(whole) * 2 - (below * 2 + 1) * col_(count)).cast("decimal(10,0)") + (col_(part) + col_(part))
+    decided = F.when(over == 0, below + F.pmod(below, F.lit(2))).otherwise(below + (over > 0).cast("long"))
+    close = (F.abs(mean) < 1e9) & (F.abs(mean - below - 0.5) < 1e-3)
+    return F.when(close, decided).otherwise(F.rint(mean).try_cast("long"))
 
 
 def fixed(c: Column | str, digits: int) -> Column:

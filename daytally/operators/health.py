@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daytally.functions.numbers import PARTS, exact_parts, nearest_whole, round_binary, to_double, total_of
+from daytally.functions.numbers import PARTS, exact_parts, round_binary, to_double, total_of, whole_mean, whole_total
 from daytally.functions.text import strip_ws
 from daytally.functions.timestamps import health_ts_fields, health_ts_valid
 
@@ -167,13 +167,13 @@ def reduce_daily(samples: DataFrame, catalogue=DEFAULT_CATALOGUE) -> DataFrame:
         F.max_by(F.struct("number", "duration_s"), F.struct("tod_ns", "export_id", "seq")).alias("pick"),
     )
     is_last = F.col("metric").isin(lasts)
-    count = F.when(F.col("metric").isin(means), F.col("n_samples")).otherwise(1)
+    is_mean = F.col("metric").isin(means)
     return g.select(
         "subject_id",
         "day",
         "metric",
-        F.when(is_last, F.col("pick.number")).otherwise(total_of(*PARTS) / count).alias("value"),
-        F.when(~is_last, nearest_whole(*PARTS, count)).alias("rounded"),
+        F.when(is_last, F.col("pick.number")).otherwise(total_of(*PARTS) / F.when(is_mean, F.col("n_samples")).otherwise(1)).alias("value"),
+        F.when(is_mean, whole_mean(*PARTS, "n_samples")).when(~is_last, whole_total(*PARTS)).alias("rounded"),
         "n_samples",
         F.when(is_last, F.col("pick.duration_s")).otherwise(F.col("duration_sum")).alias("duration_s"),
     )

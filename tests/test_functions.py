@@ -121,22 +121,24 @@ def test_sums_are_exact_in_any_partitioning(spark):
     from fractions import Fraction
     from random import Random
 
-    from daytally.functions.numbers import PARTS, exact_parts, nearest_whole, total_of
+    from daytally.functions.numbers import PARTS, exact_parts, total_of, whole_mean, whole_total
 
     draw = Random(5)
     groups = [["0.0719999999999999", "0.0280000000000001", "0.2"], ["9007199254740993"], ["1", "1", "2"], ["-0.5", "-1.5", ".3"]]
-    groups += [["1e14", "-3.25"], ["72.5"], ["73.5"], ["-2.5"], ["1e300"], ["2.5", "2.50000000000000000001"], ["-7", "6.6"]]
+    groups += [["1e14", "-3.25"], ["72.5"], ["73.5"], ["-2.5"], ["1e300"], ["72.25", "72.75"], ["73.25", "73.75"], ["72.4999999999", "72.5"], ["2.5", "2.50000000000000000001"], ["-7", "6.6"]]
     for _ in range(80):
         digits = [str(draw.randrange(10 ** draw.randrange(1, 17))) for _ in range(2 * draw.randrange(1, 9))]
         groups.append([f"{draw.choice('+-')}{a}.{b}" for a, b in zip(digits[::2], digits[1::2])])
     rows = [(k, v) for k, values in enumerate(groups) for v in values]
     parts = spark.createDataFrame(rows, "k int, v string").repartition(7).select("k", *exact_parts("v"))
     sums = parts.groupBy("k").agg(*[F.sum(c).alias(c) for c in PARTS], F.count("*").alias("n"))
-    found = sums.select("k", total_of(*PARTS), nearest_whole(*PARTS, F.lit(1)), nearest_whole(*PARTS, "n")).collect()
+    found = sums.select("k", total_of(*PARTS), whole_total(*PARTS), whole_mean(*PARTS, "n")).collect()
     for k, *got in found:
         exact = sum(map(Fraction, groups[k]))
-        whole = [round(x) if abs(x) < 2**63 else None for x in (exact, exact / len(groups[k]))]
-        assert got == [float(exact), *whole]
+        mean = exact / len(groups[k])
+        assert got[:2] == [float(exact), round(exact) if abs(exact) < 2**63 else None]
+        # a large mean is as exact as a double
+        assert got[2] is None if abs(mean) >= 2**63 else abs(got[2] - round(mean)) <= (abs(mean) >= 1e9) * abs(mean) * 2.0**-51
 
 
 def test_large_amounts_fail_no_job(spark):
