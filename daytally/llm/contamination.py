@@ -84,7 +84,8 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slack: int = 0) -> DataFr
         bits = F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("offset"))))
         return found.groupBy("doc", "phrase", "start", "length").agg(bits.alias("terms")).where(F.col("terms") == terms).drop("terms")
 
-    rarest = needed(listed, F.slice("terms", 1, RAREST if slack == 0 else 1))
+    # a table of its own, so that the planner sees how small it is and the index needs no shuffle
+    rarest = tabled(needed(listed, F.slice("terms", 1, RAREST if slack == 0 else 1)), "rarest")
     first = index.join(rarest, "term").select("doc", "phrase", "length", "offset", (F.col("pos") - F.col("offset")).alias("start"))
     first = whole(first, F.least(F.col("length"), F.lit(RAREST)) if slack == 0 else F.lit(1))
     first = tabled(first, "candidates")
