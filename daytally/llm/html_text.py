@@ -33,14 +33,21 @@ _DROPPED = _RAW | set("head nav header footer aside form button select dialog me
 _CONTENT = set("html body main article h1".split())
 _CONTAINERS = set("aside details dialog div dl fieldset figure footer form header menu nav ol section table ul".split())
 #: words in a class, id or role that name a part other than the article
-_FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|footer|masthead|cookies?|"
+_FURNITURE = (
+    r"ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|footer|masthead|cookies?|"
     r"consent|notice|popup|modal|newsletter|subscribe|share|social|related|recommend\w*|comments?|disqus|replies|"
-    r"complementary|contentinfo|search|pagination|pager|login|signup)(?=$|[\s_-]|\d)",
-    re.I,
+    r"complementary|contentinfo|search|pagination|pager|login|signup"
 )
-_TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.S)
-_NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+#: words that say nothing more about such a part
+_PLAIN = r"site|page|main|global|top|bottom|left|right|box|bar|block|section|list|wrap\w*|container|slot|area|widget|links?|items?|inner|form|\d+"
+#: a name made of such words alone: a share-box, but no share-price
+_NAME = re.compile(rf"(?:^|\s)(?:(?:{_PLAIN})[_-])*(?:{_FURNITURE})\d*(?:[_-](?:{_FURNITURE}|{_PLAIN})\d*)*(?=$|\s)", re.I)
+#: these hold text of the article, whatever their names
+_TEXT = set("p h1 h2 h3 h4 h5 h6 blockquote pre li td th figcaption".split())
+_TAG = re.compile(
+    r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)(?:>|$)", re.S
+)
+_NAMED = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: an opening tag on the left closes an open element on the right
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
@@ -55,25 +62,32 @@ class Element:
         #: hash of the subtree if it could be a template
         self.subtree: int | None = None
 
-    def digest(self, found: set[int]) -> tuple[bytes, bool]:
-        """A hash of the subtree, and whether it holds an article's frame or title.
-
-        Containers without those could be templates: their hashes go to `found`.
-        Paragraphs could not, so articles that a site repeats keep their text.
-        """
-        h = blake2b(f"<{self.name}{self.attributes}>".encode(), digest_size=8)
-        own = self.name in _CONTENT
-        for part in self.parts:
-            if isinstance(part, str):
-                h.update(part.encode())
-            else:
-                below, content = part.digest(found)
-                h.update(below)
-                own = own or content
-        if not own and self.name in _CONTAINERS:
-            self.subtree = int.from_bytes(h.digest(), "big", signed=True)
-            found.add(self.subtree)
-        return h.digest(), own
+
+def mark_subtrees(root: Element) -> set[int]:
+    """Hash all subtrees; returns the hashes of those that could be templates.
+
+    These are containers without an article's frame or title.  Paragraphs could
+    not be templates, so articles that a site repeats keep their text.
+    """
+    order, open_parts = [], [root]
+    while open_parts:
+        element = open_parts.pop()
+        order.append(element)
+        open_parts += [p for p in element.parts if not isinstance(p, str)]
+    found, known = set(), {}
+    # from the innermost elements outwards, however deep they are
+    for element in reversed(order):
+        h = blake2b(f"<{element.name}{element.attributes}>".encode(), digest_size=8)
+        own = element.name in _CONTENT
+        for part in element.parts:
+            below, content = (part.encode(), False) if isinstance(part, str) else known.pop(id(part))
+            h.update(below)
+            own = own or content
+        if not own and element.name in _CONTAINERS:
+            element.subtree = int.from_bytes(h.digest(), "big", signed=True)
+            found.add(element.subtree)
+        known[id(element)] = h.digest(), own
+    return found
 
 
 def parse(html: str) -> Element:
@@ -117,36 +131,33 @@ def parse(html: str) -> Element:
 def is_furniture(element: Element) -> bool:
     if element.name in _DROPPED:
         return True
-    if element.name in ("html", "body", "main") or not element.attributes:
+    if element.name in ("html", "body", "main") or element.name in _TEXT or not element.attributes:
         return False
-    return any(_FURNITURE.search(unescape(next(filter(None, m.groups()), ""))) for m in _NAMED.finditer(element.attributes))
+    return any(_NAME.search(unescape(next(filter(None, m.groups()), ""))) for m in _NAMED.finditer(element.attributes))
 
 
 def main_text(html: str | None, templates: frozenset[int] | set[int] = frozenset()) -> str:
     """The article's blocks, one a line; white space inside a block becomes one space."""
     root = parse(html or "")
     if templates:
-        root.digest(set())
+        mark_subtrees(root)
     blocks: list[list[str]] = [[]]
-
-    def collect(element: Element) -> None:
-        for part in element.parts:
-            if isinstance(part, str):
+    for article in _articles(root) or [root]:
+        # what is still to read, last first; None ends a block
+        left: list[Element | str | None] = [None, *reversed(article.parts)]
+        while left:
+            part = left.pop()
+            if part is None:
+                blocks.append([])
+            elif isinstance(part, str):
                 blocks[-1].append(unescape(part))
             elif part.name == "br":
                 blocks[-1].append(" ")
             elif not is_furniture(part) and part.subtree not in templates:
                 if part.name in _BLOCK:
                     blocks.append([])
-                    collect(part)
-                    blocks.append([])
-                else:
-                    collect(part)
-
-    articles = _articles(root)
-    for element in articles or [root]:
-        collect(element)
-        blocks.append([])
+                    left.append(None)
+                left += reversed(part.parts)
     lines = (" ".join("".join(b).split()) for b in blocks)
     return "\n".join(line for line in lines if line)
 
@@ -178,9 +189,7 @@ def page_templates(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFram
         for batch in batches:
             found = []
             for html in batch["html"].to_pylist():
-                own: set[int] = set()
-                parse(html or "").digest(own)
-                found.append(sorted(own))
+                found.append(sorted(mark_subtrees(parse(html or ""))))
             yield pa.record_batch(
                 [batch["page"], batch["host"], pa.array(found, pa.list_(pa.int64()))], names=["page", "host", "subtrees"]
             )
