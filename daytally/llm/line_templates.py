@@ -24,14 +24,12 @@ FIELD = "<*>"
 def _masked(line: Column) -> Column:
     """The line with a wildcard for each word that holds digits.
 
-    Figures between mere signs, as in a table's row, become one word, so that
-    only exact copies recur.  Null for a line of nothing but such figures: rows
-    of data have no text to recur.
+    A line without any other word, such as a table's row, becomes one word, so
+    that only exact copies of it recur.
     """
     lettered = line.rlike(r"(?:^| )[^ 0-9\p{L}]*+\p{L}[^ 0-9]*+(?: |$)")
-    signs = line.rlike(r"(?:^| )[^ 0-9]++(?: |$)")
     fields = F.regexp_replace(line, "(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", FIELD)
-    return F.when(~line.rlike("[0-9]"), line).when(lettered, fields).when(signs, F.translate(line, " ", "_"))
+    return F.when(~line.rlike("[0-9]"), line).when(lettered, fields).otherwise(F.translate(line, " ", "_"))
 
 
 def recurring_lines(
@@ -40,10 +38,12 @@ def recurring_lines(
     """doc_id and the numbers (from 0) of its lines to drop, for each document with any.
 
     A line of no more than `depth` words recurs if several documents have all of
-    it.  Blank lines stay.  Rows that share a doc_id count as one document.
+    it.  Longer ones need a constant word behind those too, as the leading words
+    alone don't make a template.  Blank lines stay.  Rows that share a doc_id
+    count as one document and must have one text.
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text")).where(F.col("text").rlike(r"\S"))
-    lines = lines.select("doc_id", "line", _masked(F.col("text")).alias("text")).where(F.col("text").isNotNull())
+    lines = lines.select("doc_id", "line", _masked(F.col("text")).alias("text"))
     length = F.length("text") - F.length(F.replace("text", F.lit(" "), F.lit(""))) + 1
     lines = lines.withColumn("leaf", F.xxhash64(length, F.substring_index("text", " ", depth)))
 
@@ -66,13 +66,17 @@ def recurring_lines(
     kinds = lines.groupBy("leaf", "kind", "length").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.first("words").alias("words"))
     placed = stored(kinds).select("leaf", "kind", "length", "first", F.explode_outer("words").alias("word"))
 
-    # lines of one template agree on its most common word
-    common = F.max(F.when(F.col("having").isNotNull(), F.struct("having", "word")))
+    # a template is named by all its constant words, whose hashes tell their places
+    constants = F.bit_xor(F.when(F.col("having").isNotNull(), F.col("word")))
     judged = placed.join(constant, "word", "left").groupBy("leaf", "kind", "length").agg(
-        (F.count("word") - F.count("having")).alias("variable"), common.alias("common"), F.first("first").alias("first")
+        (F.count("word") - F.count("having")).alias("variable"),
+        F.count("having").alias("behind"),
+        constants.alias("constants"),
+        F.first("first").alias("first"),
     )
-    templates = judged.where(F.col("length") - F.col("variable") >= least_constant * F.col("length"))
-    templates = stored(templates.select("kind", "first", F.xxhash64("leaf", "common").alias("template")))
+    mostly = F.col("length") - F.col("variable") >= least_constant * F.col("length")
+    templates = judged.where(mostly & ((F.col("behind") > 0) | (F.col("length") <= depth)))
+    templates = stored(templates.select("kind", "first", F.xxhash64("leaf", "constants").alias("template")))
     earliest = templates.groupBy("template").agg(F.min("first").alias("kept"))
     dropped = templates.join(earliest, "template").select("kind", "kept")
     found = lines.select("doc_id", "line", "kind").join(dropped, "kind").where(F.struct("doc_id", "line") != F.col("kept"))

@@ -1,3 +1,4 @@
+import random
 import hashlib
 import re
 from collections import Counter
@@ -94,7 +95,8 @@ def test_template_lines_keep_their_first(spark):
     texts += [None, "", "one\none", *["1 2 3 4 5 6 7 8"] * 4]
     docs = spark.createDataFrame([(k, t, k) for k, t in enumerate(texts)], "doc_id long, text string, lines int")
     got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()}
-    assert got == {k: t.split("\n")[1] if k in (1, 2, 3) else t for k, t in enumerate(texts)}
+    # of equal rows of figures, the first stays too
+    assert got == {k: t.split("\n")[1] if k in (1, 2, 3) else "" if k > 7 else t for k, t in enumerate(texts)}
     assert line_templates.drop_recurring_lines(docs.limit(0)).count() == 0
 
 
@@ -112,6 +114,41 @@ def test_templates_are_measured_in_words(spark):
     assert _without_templates(spark, *orders) == [orders[0], "", ""]
 
 
+def test_templates_with_a_common_word_stay_apart(spark):
+    # sentences made up for this test
+    bread = ["The price of bread in north shops fell again today"] * 3 + ["The price of bread at our small stall rose sharply"] * 3
+    assert _without_templates(spark, *bread) == [bread[0], "", "", bread[3], "", ""]
+    trips = [f"I went to {place}" for place in ("Paris", "London", "Rome")]
+    assert _without_templates(spark, *trips) == trips
+
+
+def test_line_templates_match_brute_force(spark):
+    draw = random.Random(8)
+    texts = ["\n".join(" ".join(draw.choices("ab7c", k=draw.randrange(1, 7))) for _ in range(draw.randrange(5))) for _ in range(40)]
+    found = {}
+    for doc, text in enumerate(texts):
+        for at, line in enumerate(text.split("\n")):
+            words = line.split()
+            if words and set(words) == {"7"}:
+                words = ["_".join(words)]
+            elif words:
+                words = [w.replace("7", "<*>") for w in words]
+            if words:
+                found[doc, at] = (len(words), *words[:3]), [*enumerate(words)][3:]
+    docs_with = {}
+    for (doc, _), (leaf, behind) in found.items():
+        for place in [None, *behind]:
+            docs_with.setdefault((leaf, place), set()).add(doc)
+    kept, gone = {}, set()
+    for where, (leaf, behind) in sorted(found.items()):
+        constant = tuple(p for p in behind if len(docs_with[leaf, p]) >= 3)
+        enough = leaf[0] - len(behind) + len(constant) >= 0.7 * leaf[0]
+        if len(docs_with[leaf, None]) >= 3 and enough and (constant or leaf[0] <= 3) and kept.setdefault((leaf, constant), where) != where:
+            gone.add(where)
+    expected = ["\n".join(line for at, line in enumerate(t.split("\n")) if (doc, at) not in gone) for doc, t in enumerate(texts)]
+    assert gone and _without_templates(spark, *texts) == expected
+
+
 def test_short_lines_recur_as_a_whole(spark):
     notice = "All rights reserved."
     texts = [f"{notice}\n\none", f"two\n\n{notice}", f"{notice}\n\nthree", "Thank you\nThank you\nThank you", "All rights sold."]
