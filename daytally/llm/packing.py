@@ -1,11 +1,11 @@
 """Packing tokenised documents into training sequences of a fixed length.
 
 Harmonic packing puts pieces into classes by how many of them fill a sequence,
-and fills each class's sequences with just that many.  Documents may be cut,
-so every piece is made as long as the capacity over a power of two: its class
-is exactly full with 1, 2, 4, ... pieces.  What is left of a class at the end
-of a partition is closed in groups that are powers of two long as well, which
-need no padding.  Partitions are packed independently of each other.
+and fills each class's sequences with just that many.  A document stays whole
+if it nearly fills its place in that class.  Otherwise a piece that does is cut
+off first, so there is little padding and documents are cut into few pieces.
+What is left of the classes at the end of a partition is packed together,
+longest pieces first.  Partitions are packed independently of each other.
 """
 
 from __future__ import annotations
@@ -27,7 +27,10 @@ from daytally.llm.words import slices
 
 CAPACITY = 2048
 END = 1
-
+#: share of a sequence that a class may leave empty before documents are cut for it
+SLACK = 0.05
+#: a text's copy of this is one id, as by the tokenizer that the vocabulary comes from
+SPECIAL = {"<|endoftext|>": 50256}
 
 #: how this vocabulary splits a text before merging bytes
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -37,13 +40,18 @@ _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 def load_tokenizer(ranks: bytes) -> Encoding:
     """The tokenizer whose vocabulary lists a base64 token and its id a line."""
     known = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, ranks.splitlines())}
-    return Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=known, special_tokens={})
+    return Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=known, special_tokens=SPECIAL)
 
 
 def piece_lengths(n: int, capacity: int = CAPACITY) -> list[int]:
-    """Whole sequences first, then the binary parts of the rest, longest first."""
-    rest = n % capacity
-    return [capacity] * (n // capacity) + [1 << k for k in reversed(range(rest.bit_length())) if rest >> k & 1]
+    """Whole sequences first, then the rest, in one piece if that wastes little of its place."""
+    out, rest = [capacity] * (n // capacity), n % capacity
+    while rest:
+        fit = capacity // rest
+        part = rest if capacity - fit * rest <= SLACK * capacity else capacity // (fit + 1)
+        out.append(part)
+        rest -= part
+    return out
 
 
 class Bins:
@@ -51,26 +59,37 @@ class Bins:
 
     def __init__(self, first_id: int, capacity: int = CAPACITY):
         self.capacity, self.next_id = capacity, first_id
-        self.open: dict[int, list[tuple]] = {}
+        #: pieces with their lengths, by the number that fills a sequence
+        self.open: dict[int, list[tuple[int, tuple]]] = {}
 
     def add(self, length: int, piece: tuple) -> Iterator[tuple]:
-        held = self.open.setdefault(length, [])
-        held.append(piece)
-        if len(held) * length == self.capacity:
-            yield from self._close(length, len(held))
-
-    def _close(self, length: int, count: int) -> Iterator[tuple]:
-        held = self.open[length]
-        for k in range(count):
-            yield (*held[k], self.next_id, k * length)
+        fit = self.capacity // length
+        held = self.open.setdefault(fit, [])
+        held.append((length, piece))
+        if len(held) == fit:
+            yield from self._close(self.open.pop(fit))
+
+    def _close(self, held: list[tuple[int, tuple]]) -> Iterator[tuple]:
+        offset = 0
+        for length, piece in held:
+            yield (*piece, self.next_id, offset)
+            offset += length
         self.next_id += 1
-        self.open[length] = held[count:]
 
     def rest(self) -> Iterator[tuple]:
-        """What is left of each class, in groups that are powers of two long."""
-        for length in sorted(self.open):
-            while n := len(self.open[length]):
-                yield from self._close(length, 1 << n.bit_length() - 1)
+        """What is left of all classes: each piece goes to the first sequence with room for it."""
+        left = sorted((held for of_class in self.open.values() for held in of_class), key=lambda held: -held[0])
+        sequences: list[list[tuple[int, tuple]]] = []
+        room: list[int] = []
+        for length, piece in left:
+            at = next((k for k, free in enumerate(room) if free >= length), len(room))
+            if at == len(room):
+                sequences.append([])
+                room.append(self.capacity)
+            sequences[at].append((length, piece))
+            room[at] -= length
+        for held in sequences:
+            yield from self._close(held)
 
 
 def pack_documents(docs: DataFrame, ranks_file: str, with_ids: bool = True, capacity: int = CAPACITY) -> DataFrame:
@@ -80,11 +99,8 @@ def pack_documents(docs: DataFrame, ranks_file: str, with_ids: bool = True, capa
     ids_crc32, doc_tokens, sequence_id, offset and, unless `with_ids` is false,
     ids.  A document's ids end with an id of 1; null and empty texts have only
     that.  `ranks_file` holds a byte-level vocabulary, a base64 token and its id a
-    line.  `capacity` is a power of two.  Repeated rows are packed as rows of
-    their own; other columns are ignored.
+    line.  Repeated rows are packed as rows of their own; other columns are ignored.
     """
-    if capacity & (capacity - 1):
-        raise ValueError("the capacity must be a power of two")
     with open(ranks_file, "rb") as file:
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
     fields = [
@@ -110,7 +126,7 @@ def pack_documents(docs: DataFrame, ranks_file: str, with_ids: bool = True, capa
             for a, b in slices(batch["text"]):
                 rows = []
                 for doc, text in zip(batch["doc_id"][a:b].to_pylist(), batch["text"][a:b].to_pylist()):
-                    own = np.array([*tokenizer.encode_ordinary(text or ""), END], "<u4")
+                    own = np.array([*tokenizer.encode(text or "", allowed_special="all"), END], "<u4")
                     start = 0
                     for n in piece_lengths(len(own), capacity):
                         part = own[start : start + n]

@@ -1,4 +1,5 @@
 import os
+import random
 
 from tokenizers import Tokenizer
 
@@ -12,15 +13,29 @@ def test_packed_sequences_give_back_all_ids(spark):
     docs = spark.createDataFrame([(k, t, 0) for k, t in enumerate(ODD)], "doc_id long, text string, offset int").coalesce(1)
     pieces = packing.pack_documents(docs, os.path.join(folder, "byte_bpe_50k.tiktoken")).cache()
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     rows = sorted(pieces.collect(), key=lambda r: (r.doc_id, r.start))
     for doc, text in enumerate(ODD):
         own = [r for r in rows if r.doc_id == doc]
         assert [x for r in own for x in r.ids] == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
     sizes = [len(r.ids) for r in packing.sequences(pieces).collect()]
     assert sum(sizes) == sum(r.length for r in rows)
-    # every sequence is full or needs no padding
-    assert all(n <= 2048 and n & (n - 1) == 0 for n in sizes)
+    assert max(sizes) <= 2048
+
+
+def test_packing_cuts_little_and_pads_little(spark):
+    lengths = [1, 2, 30, 400, 700, 1100, 1500, 1990, 2048, 2049, 5000, 9000]
+    draw = random.Random(3)
+    texts = [" a" * (draw.choice(lengths) + draw.randrange(60)) for _ in range(1500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    rows = packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), with_ids=False).toPandas()
+    full = rows.groupby("sequence_id").length.sum()
+    assert full.max() <= 2048 and full.mean() > 0.95 * 2048
+    for _, own in rows.sort_values(["sequence_id", "offset"]).groupby("sequence_id"):
+        assert own.offset.tolist() == [0, *own.length.cumsum()[:-1]]
+    pieces = rows.groupby("doc_id").length.agg(["size", "sum"])
+    assert (pieces["size"] <= pieces["sum"] // 2048 + 4).all()
+    # pieces are long: a document's shortest rest is no smaller than it needs to be
+    assert len(rows) < 2.5 * len(texts)
 
 
 def test_mix_meets_its_targets(spark):
@@ -66,3 +81,12 @@ def test_templates_of_a_few_pages_of_a_large_site(spark):
     rows = [(k, f"http://h.example/{k}", f"<body>{box if k < 5 else ''}<p>Text {k}</p></body>") for k in range(80)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     assert {r.page_id: r.text for r in html_text.extract_main_text(pages).collect()} == {k: f"Text {k}" for k in range(80)}
+
+
+def test_pages_of_any_depth_and_odd_attributes():
+    # markup made up for this test
+    assert html_text.main_text("<div>" * 100_000 + "deep" + "</div>" * 100_000) == "deep"
+    assert len(html_text.mark_subtrees(html_text.parse("<div>" * 50_000 + "deep"))) == 50_000
+    assert html_text.main_text("<p data-x=it's>Hello</p><p>World isn't it</p><p title='a > b'>End</p>") == "Hello\nWorld isn't it\nEnd"
+    named = '<p class="share">A</p><div class="share-price">B</div><div class="share-box">C</div><div class=site-footer>D</div>'
+    assert html_text.main_text(named) == "A\nB"
