@@ -10,11 +10,15 @@ _STEPS = 1_000_000
 
 
 def bounded_rows(rows: DataFrame, key: str, most: int) -> DataFrame:
-    """About `most` rows, never more, chosen by a hash of `key`; all rows if there are fewer."""
+    """About `most` rows, never more, chosen by a hash of `key`; all rows if there are fewer.
+
+    The choice doesn't depend on how the rows are partitioned or ordered.
+    """
     share = most / max(1, rows.count())
+    place = F.xxhash64(F.lit("sample"), key)
     if share < 1:
-        rows = rows.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(_STEPS)) < int(share * _STEPS))
-    return rows.limit(most)
+        rows = rows.where(F.pmod(place, F.lit(_STEPS)) < int(share * _STEPS))
+    return rows.orderBy(place, *rows.columns).limit(most)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, most: int, learn: Column | None = None) -> pa.Table:
