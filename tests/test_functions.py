@@ -137,8 +137,13 @@ def test_sums_are_exact_in_any_partitioning(spark):
         exact = sum(map(Fraction, groups[k]))
         mean = exact / len(groups[k])
         assert got[:2] == [float(exact), round(exact) if abs(exact) < 2**63 else None]
-        # a large mean is as exact as a double
-        assert got[2] is None if abs(mean) >= 2**63 else abs(got[2] - round(mean)) <= (abs(mean) >= 1e9) * abs(mean) * 2.0**-51
+        if abs(mean) < 1e9:
+            assert got[2] == round(mean)
+        elif abs(mean) < 2**63:
+            # a large mean is as exact as a double, so next to a middle it can go either way
+            assert abs(got[2] - mean) <= 0.5 + abs(mean) * 2.0**-51
+        else:
+            assert got[2] is None
 
 
 def test_large_amounts_fail_no_job(spark):
