@@ -1,4 +1,4 @@
-"""Digest inputs computed from raw activity tables instead of a remote service.
+"""Digest inputs and weekly reviews computed from raw activity tables instead of a remote service.
 
 Coding time per editor, running distances per period and yesterday's
 bookmarks are what the digest's feeds report; here they are derived from the
@@ -9,6 +9,8 @@ UTC+8 (sessions and bookmarks).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,6 +79,17 @@ def coding_line_from_shares(shares: DataFrame) -> DataFrame:
     return per_day.select(*KEYS, line.alias("text"))
 
 
+def counted_runs(runs: DataFrame) -> DataFrame:
+    """subject_id, day and distance_km of runs with a finite positive distance,
+    once per (subject, start, distance); the day is local to the run's own offset."""
+    uniq = (
+        runs.where((F.col("distance_km") > 0) & (F.col("distance_km") < float("inf")))
+        .groupBy("subject_id", "started_at", "distance_km")
+        .agg(F.min("utc_offset_min").alias("utc_offset_min"))
+    )
+    return uniq.select("subject_id", local_day_of_instant("started_at", F.col("utc_offset_min")).alias("day"), "distance_km")
+
+
 def running_period_totals(runs: DataFrame, keys: DataFrame) -> DataFrame:
     """Yesterday, month-to-date and year-to-date distance for each key.
 
@@ -87,14 +100,9 @@ def running_period_totals(runs: DataFrame, keys: DataFrame) -> DataFrame:
     subject and day, and running sums over a subject's year give the rest.
     ``keys`` may hold repeats; the windows hold one row per calendar day.
     """
-    uniq = (
-        runs.where((F.col("distance_km") > 0) & (F.col("distance_km") < float("inf")))
-        .groupBy("subject_id", "started_at", "distance_km")
-        .agg(F.min("utc_offset_min").alias("utc_offset_min"))
-    )
-    day = local_day_of_instant("started_at", F.col("utc_offset_min"))
-    both = F.array(F.struct(day.alias("day"), F.lit(True).alias("own")), F.struct(F.date_add(day, 1).alias("day"), F.lit(False).alias("own")))
-    placed = uniq.select("subject_id", F.inline(both), "distance_km").select("*", *exact_parts("distance_km"))
+    day = F.col("day")
+    both = F.array(F.struct(day, F.lit(True).alias("own")), F.struct(F.date_add(day, 1).alias("day"), F.lit(False).alias("own")))
+    placed = counted_runs(runs).select("subject_id", F.inline(both), "distance_km").select("*", *exact_parts("distance_km"))
     asked = keys.select("subject_id", F.col("report_date").alias("day"), F.lit(True).alias("is_key"))
     timeline = (
         placed.unionByName(asked, allowMissingColumns=True)
@@ -144,3 +152,48 @@ def bookmarks_yesterday(bookmarks: DataFrame, k: int = 100, offset_minutes: int
         .where(F.col("url") != "")
         .select(*KEYS, "pos", "bookmark_id", bookmark_title(F.col("url"), F.col("title"), F.col("website_title")).alias("title"), "url")
     )
+
+
+def weekly_review(
+    daily: DataFrame, runs: DataFrame, sessions: DataFrame, bookmarks: DataFrame, offset_minutes: int = REPORT_OFFSET_MINUTES
+) -> DataFrame:
+    """Per subject and week (its Monday): steps, last weight, runs, coding time and bookmarks.
+
+    ``daily`` is a daily health table; a week without steps or weight has NULL
+    there, while the other columns are 0 when nothing happened.  Every source
+    is laid out as rows of the same columns, so that one aggregation with
+    partial sums before its shuffle brings them together, however many rows a
+    subject has.
+    """
+    counted = sessions.where((F.col("seconds") > 0) & (F.col("seconds") < float("inf")))
+    km, seconds = [f"km_{c}" for c in PARTS], [f"seconds_{c}" for c in PARTS]
+    rows = [
+        daily.select("subject_id", F.col("Date").alias("day"), F.col("StepCount").alias("steps"), F.col("BodyMass").alias("weight")),
+        counted_runs(runs).select(
+            "subject_id", "day", F.lit(1).alias("run"), *[c.alias(n) for c, n in zip(exact_parts("distance_km"), km)]
+        ),
+        counted.select(
+            "subject_id",
+            local_day_of_instant("started_at", offset_minutes).alias("day"),
+            *[c.alias(n) for c, n in zip(exact_parts("seconds"), seconds)],
+        ),
+        bookmarks.select("subject_id", local_day_of_instant("added_at", offset_minutes).alias("day"), F.lit(1).alias("bookmark")),
+    ]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)
+    weeks = stacked.groupBy("subject_id", F.trunc("day", "week").alias("week")).agg(
+        F.try_sum("steps").alias("steps"),
+        F.max(F.when(F.col("weight").isNotNull(), F.struct("day", "weight"))).alias("weighed"),
+        F.count("run").alias("n_runs"),
+        F.count("bookmark").alias("n_bookmarks"),
+        *[F.sum(c).alias(c) for c in km + seconds],
+    )
+    return weeks.select(
+        "subject_id",
+        "week",
+        "steps",
+        F.col("weighed.weight").alias("weight"),
+        "n_runs",
+        total_of(*km).alias("run_km"),
+        total_of(*seconds).alias("coding_s"),
+        "n_bookmarks",
+    )

@@ -124,3 +124,59 @@ def latest_any(classified: DataFrame, feed: str) -> DataFrame:
 def report_keys(payloads: DataFrame) -> DataFrame:
     """Distinct (subject_id, report_date): the digests to build."""
     return payloads.select("subject_id", "report_date").distinct()
+
+
+def feed_outages(status: DataFrame) -> DataFrame:
+    """Unbroken series of a subject's report dates on which a feed gave nothing usable.
+
+    ``status`` has one row per payload (see :func:`usable_payloads`).  A feed
+    counts from the first report date it has a payload on; later dates without
+    any payload count as down.  Columns: subject_id, feed, first_day, last_day,
+    n_days, n_failed (payloads on those days), reason (of the greatest
+    payload_id among them) and ongoing (the subject has no later report date).
+
+    Payloads are first reduced to one row per subject, feed and day, which
+    bounds the windows by the calendar.  Days on which nothing landed have no
+    row: the subject's report dates are numbered, and each row knows the dates
+    before and after its own, so an outage is what lies between two good days.
+    """
+    failed = ~F.col("usable")
+    daily = status.groupBy("subject_id", "report_date", "feed").agg(
+        F.max("usable").alias("up"),
+        F.count_if(failed).alias("n_failed"),
+        F.max(F.when(failed, F.struct("payload_id", "reason"))).alias("latest"),
+    )
+    subject = Window.partitionBy("subject_id")
+    dates = subject.orderBy("report_date")
+    numbered = daily.withColumns({"no": F.dense_rank().over(dates), "last_date": F.max("report_date").over(subject)})
+    by_number = subject.orderBy("no")
+    feed = Window.partitionBy("subject_id", "feed").orderBy("report_date")
+    known = numbered.select(
+        "*",
+        F.max("no").over(subject).alias("last_no"),
+        F.max("report_date").over(by_number.rangeBetween(-1, -1)).alias("date_before"),
+        F.max("report_date").over(by_number.rangeBetween(1, 1)).alias("date_after"),
+        F.count_if("up").over(feed).alias("n_up"),
+    )
+    # a good day and the bad ones behind it; before the first good day, bad ones alone
+    down = ~F.col("up")
+    series = known.groupBy("subject_id", "feed", "n_up").agg(
+        F.min(F.struct("no", "report_date", "up", "date_before", "date_after")).alias("head"),
+        F.sum(F.when(down, F.col("n_failed"))).alias("n_failed"),
+        F.max(F.when(down, F.col("latest"))).alias("latest"),
+        F.first("last_no").alias("last_no"),
+        F.first("last_date").alias("last_date"),
+    )
+    following = F.lead("head").over(Window.partitionBy("subject_id", "feed").orderBy("n_up"))
+    ends = series.withColumn("following", following)
+    first_no = F.col("head.no") + F.col("head.up").cast("int")
+    return ends.select(
+        "subject_id",
+        "feed",
+        F.when(F.col("head.up"), F.col("head.date_after")).otherwise(F.col("head.report_date")).alias("first_day"),
+        F.coalesce("following.date_before", "last_date").alias("last_day"),
+        (F.coalesce(F.col("following.no"), F.col("last_no") + 1) - first_no).alias("n_days"),
+        F.coalesce("n_failed", F.lit(0)).cast("long").alias("n_failed"),
+        F.col("latest.reason").alias("reason"),
+        F.col("following").isNull().alias("ongoing"),
+    ).where(F.col("n_days") > 0)

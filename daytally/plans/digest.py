@@ -11,6 +11,7 @@ from daytally.operators import digest as D
 from daytally.operators import feeds as FD
 from daytally.operators import messages as M
 from daytally.operators import sections as S
+from daytally.operators.health import daily_rollup
 from daytally.session import run_dir
 from daytally.sinks.tables import StoredTable
 from daytally.sources.tables import read_table
@@ -39,6 +40,11 @@ def usable_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_payload_triage(spark, _payloads(spark, tables_dir), run_dir(spark, "payload-triage"))
 
 
+def feed_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each subject's feeds were down, and why: digests leave a failing feed out silently."""
+    return FD.feed_outages(FD.usable_payloads(_payloads(spark, tables_dir)))
+
+
 def calendar_header(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.calendar_header(FD.report_keys(_payloads(spark, tables_dir)))
 
@@ -126,6 +132,12 @@ def running_period_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.running_period_totals(read_table(spark, tables_dir, "runs"), keys)
 
 
+def weekly_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Steps, weight, running, coding time and bookmarks per subject and week, from the raw tables."""
+    daily = daily_rollup(read_table(spark, tables_dir, "health_records"))
+    return A.weekly_review(daily, *[read_table(spark, tables_dir, t) for t in ("runs", "coding_sessions", "bookmarks")])
+
+
 # The archive's columns; giving them on read keeps the zero-padded month
 # folder ("02") a string instead of letting partition discovery infer 2.
 ARCHIVE_SCHEMA = (

@@ -92,6 +92,23 @@ def health_observed_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.observed_days(read_table(spark, tables_dir, "health_records"))
 
 
+def land_headers(files: DataFrame, landing: str, faults_path: str) -> DataFrame:
+    """subject_id, export_id and version of the well-formed exports in ``files``.
+
+    The greatest version is the newest: it orders exports by the instant of
+    their export date, those without a valid one first, then by export_id.
+    Headers are landed under ``landing``, and faulty exports listed in
+    ``faults_path`` with the reason.
+    """
+    spark = files.sparkSession
+    export_headers(files).write.parquet(f"{landing}/headers")
+    headers = spark.read.parquet(f"{landing}/headers")
+    headers.where(F.col("fault").isNotNull()).drop("export_date").write.mode("overwrite").parquet(faults_path)
+    date = parse_health_ts("export_date")
+    version = F.struct(date["instant_s"], date["tod_ns"] % 1000000000, F.col("export_id").alias("export_id"))
+    return headers.where(F.col("fault").isNull()).select("subject_id", "export_id", version.alias("version"))
+
+
 def run_newest_exports(spark: SparkSession, files: DataFrame, out_dir: str) -> DataFrame:
     """The rollup job over raw exports, of which each subject's newest counts.
 
@@ -102,16 +119,8 @@ def run_newest_exports(spark: SparkSession, files: DataFrame, out_dir: str) -> D
     :func:`run_daily_rollup`.
     """
     landing = f"{out_dir}/records/{uuid.uuid4().hex}"
-    export_headers(files).write.parquet(f"{landing}/headers")
-    headers = spark.read.parquet(f"{landing}/headers")
-    headers.where(F.col("fault").isNotNull()).drop("export_date").write.mode("overwrite").parquet(f"{out_dir}/faults")
-    date = parse_health_ts("export_date")
-    newest = (
-        headers.where(F.col("fault").isNull())
-        .groupBy("subject_id")
-        .agg(F.max(F.struct(date["instant_s"], date["tod_ns"] % 1000000000, F.col("export_id").alias("export_id"))).alias("newest"))
-        .select("subject_id", "newest.export_id")
-    )
+    headers = land_headers(files, landing, f"{out_dir}/faults")
+    newest = headers.groupBy("subject_id").agg(F.max("version").alias("newest")).select("subject_id", "newest.export_id")
     export_records(files.join(newest, ["subject_id", "export_id"], "left_semi")).write.parquet(f"{landing}/rows")
     records = spark.read.schema(SCHEMAS["health_records"]).parquet(f"{landing}/rows")
     return run_daily_rollup(spark, records, out_dir, newest)
@@ -122,6 +131,28 @@ def export_xml_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_newest_exports(spark, read_table(spark, tables_dir, "export_files"), run_dir(spark, "export-daily"))
 
 
+def run_export_changes(spark: SparkSession, files: DataFrame, out_dir: str) -> DataFrame:
+    """Records that each export kept, lost and gained against the subject's one before it.
+
+    Lists exports that are not well-formed in ``out_dir/faults``; they are left
+    out of the order.  Only exports that take part in a comparison are read.
+    """
+    headers = land_headers(files, f"{out_dir}/headers-{uuid.uuid4().hex}", f"{out_dir}/faults")
+    pairs = R.export_pairs(headers).checkpoint()
+    compared = pairs.select(F.explode(F.array("export_id", "previous_export_id")).alias("export_id")).distinct()
+    return R.export_changes(export_records(files.join(compared, "export_id", "left_semi")), pairs)
+
+
+def export_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each raw export lost and gained per record type, to see before it replaces the older one."""
+    return run_export_changes(spark, read_table(spark, tables_dir, "export_files"), run_dir(spark, "export-changes"))
+
+
+def health_daily_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily activity totals in which time that several sources recorded counts once."""
+    return R.deduplicated_totals(read_table(spark, tables_dir, "health_records"))
+
+
 def health_source_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where daily totals count activity that several sources recorded at the same time."""
     return R.source_overlap(read_table(spark, tables_dir, "health_records"))

@@ -289,3 +289,29 @@ def test_backfill_of_one_subject_keeps_the_others_of_that_day(spark, tmp_path):
     again = run_backfill(spark, one, recipients, out).collect()
     assert [(r.subject_id, r.recipient_id) for r in again] == [(1, 100)]
     assert sorted(r.subject_id for r in digest_table(spark, f"{out}/archive").read().collect()) == [1, 2]
+
+
+def test_outages_span_report_dates(spark):
+    def day(n):
+        return dt.date(2024, 3, n)
+
+    rows = [
+        (1, "poem", "a", 200, {}, None, 1, day(1)),
+        (2, "poem", "a", 500, None, None, 1, day(2)),
+        (3, "poem", "b", None, None, "timed out", 1, day(2)),
+        # nothing landed on the 5th; the 3rd and 4th are no report dates
+        (4, "news", "a", 200, {}, None, 1, day(5)),
+        (5, "poem", "a", 404, None, None, 1, day(6)),
+        (6, "poem", "b", 200, {}, None, 1, day(6)),
+        # the news feed counts from the 5th on and lands nothing later
+        (7, "quote", "a", 503, None, None, 1, day(7)),
+        (8, "poem", "a", 200, {}, None, 1, day(7)),
+        (9, "poem", "a", 500, None, None, 2, day(7)),
+    ]
+    status = FD.usable_payloads(payloads(spark, rows + rows[1:3]))
+    assert sorted(tuple(r) for r in FD.feed_outages(status).collect()) == [
+        (1, "news", day(6), day(7), 2, 0, None, True),
+        (1, "poem", day(2), day(5), 2, 2, "error", False),
+        (1, "quote", day(7), day(7), 1, 1, "http_503", True),
+        (2, "poem", day(7), day(7), 1, 1, "http_500", True),
+    ]

@@ -102,6 +102,20 @@ def test_newest_export_replaces_older_ones(spark, tmp_path):
     assert {r.subject_id for r in health.daily_table(spark, str(tmp_path)).read().collect()} == {2}
 
 
+def test_changes_between_exports(spark, tmp_path):
+    first = _export("2024-01-02 00:00:00 +0000", ("2024-01-01", 5), ("2024-01-01", 5), ("2024-01-01", 5), ("2024-01-01", 6))
+    second = _export("2024-01-03 00:00:00 +0000", ("2024-01-01", 5), ("2024-01-01", 5), ("2024-01-02", 7))
+    other = second.replace("StepCount", "HeartRate").replace("01-03", "01-04").replace("<Record ", '<Record device="new" ')
+    # the undated export comes first, whatever its id; subject 2 has nothing to compare
+    rows = [(1, 9, _export("?", ("2024-01-01", 5))), (1, 5, first), (1, 4, second), (1, 6, other), (1, 7, first[:-3]), (2, 8, first)]
+    got = health.run_export_changes(spark, _files(spark, rows), str(tmp_path)).collect()
+    steps, rate = "HKQuantityTypeIdentifierStepCount", "HKQuantityTypeIdentifierHeartRate"
+    assert sorted(tuple(r) for r in got) == [
+        (1, 4, 5, steps, 2, 2, 1), (1, 5, 9, steps, 1, 0, 3), (1, 6, 4, rate, 0, 0, 3), (1, 6, 4, steps, 0, 3, 0),
+    ]
+    assert [r.export_id for r in spark.read.parquet(f"{tmp_path}/faults").collect()] == [7]
+
+
 def test_snake_case():
     assert X.snake_case("sourceVersion") == "source_version"
     assert X.snake_case("totalEnergyBurnedUnit") == "total_energy_burned_unit"
