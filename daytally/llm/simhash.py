@@ -6,6 +6,10 @@ bits agree on at least two whole blocks.  So every pair of blocks, with its
 values, names a shard, and any two close fingerprints meet in one.  Each shard
 holds a BK-tree: a node's children are keyed by their distance to it, and a
 search follows only the edges that the radius allows.
+
+A shard of many fingerprints is split in the same way by the bytes of its two
+other blocks.  What then shares a shard differs in 16 bits only, so no tree can
+outgrow them, whatever the corpus.
 """
 
 from __future__ import annotations
@@ -26,6 +30,8 @@ from daytally.llm.words import slices
 SHINGLE = 3
 MOST_BITS = 2
 BLOCKS = 4
+#: shards of more fingerprints than this are split
+SHARD = 2000
 SEED = 42
 
 
@@ -113,20 +119,31 @@ def shard_links(values: list[int], labels: list[int], radius: int) -> Iterator[t
         tree.add(value, k)
 
 
-def close_links(prints: DataFrame, radius: int = MOST_BITS) -> DataFrame:
+def _agreeing(parts: list[F.Column], width: int) -> list[F.Column]:
+    """For each pair of parts, a number that is the same where both parts are."""
+    return [
+        F.lit(n).cast("long") * (1 << 2 * width) + parts[a] * (1 << width) + parts[b]
+        for n, (a, b) in enumerate(combinations(range(len(parts)), 2))
+    ]
+
+
+def close_links(prints: DataFrame, radius: int = MOST_BITS, largest: int = SHARD) -> DataFrame:
     """Links (a, b) between the nodes of distinct fingerprints; prints has fingerprint and node.
 
     The links connect exactly the fingerprints that chains of pairs within
     `radius` bits connect, without listing every such pair.  The radius may be
-    at most two bits less than the number of blocks allows.
+    at most two bits less than the number of blocks allows.  Shards of more than
+    `largest` fingerprints are split.
     """
     if not 0 <= radius <= BLOCKS - 2:
         raise ValueError(f"the radius must be from 0 to {BLOCKS - 2}")
     width = 64 // BLOCKS
     block = [F.shiftrightunsigned("fingerprint", width * k).bitwiseAND((1 << width) - 1) for k in range(BLOCKS)]
+    # the blocks that a shard leaves open, as one number
+    others = [[block[k] for k in range(BLOCKS) if k not in pair] for pair in combinations(range(BLOCKS), 2)]
     shards = [
-        F.lit(n).cast("long") * (1 << 2 * width) + block[a] * (1 << width) + block[b]
-        for n, (a, b) in enumerate(combinations(range(BLOCKS), 2))
+        F.struct(shard.alias("shard"), (high * (1 << width) + low).alias("rest"))
+        for shard, (high, low) in zip(_agreeing(block, width), others)
     ]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,8 +155,14 @@ def close_links(prints: DataFrame, radius: int = MOST_BITS) -> DataFrame:
                     b.append(y)
             yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
-    dealt = prints.select("fingerprint", "node", F.explode(F.array(*shards)).alias("shard"))
-    members = dealt.groupBy("shard").agg(F.collect_list("fingerprint").alias("values"), F.collect_list("node").alias("labels"))
+    dealt = prints.select("fingerprint", "node", F.inline(F.array(*shards)))
+    large = dealt.groupBy("shard").count().where(F.col("count") > largest).select("shard", F.lit(True).alias("large"))
+    octets = [F.shiftrightunsigned("rest", 8 * k).bitwiseAND(255) for k in range(4)]
+    splits = F.when(F.col("large"), F.array(*_agreeing(octets, 8))).otherwise(F.array(F.lit(-1).cast("long")))
+    split = dealt.join(large, "shard", "left").select("fingerprint", "node", "shard", F.explode(splits).alias("split"))
+    members = split.groupBy("shard", "split").agg(
+        F.collect_list("fingerprint").alias("values"), F.collect_list("node").alias("labels")
+    )
     return members.where(F.size("values") > 1).select("values", "labels").mapInArrow(search, "a long, b long")
 
 

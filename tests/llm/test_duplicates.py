@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import xxhash
 
 from daytally.llm import line_templates, minhash, simhash, substrings
 
@@ -38,6 +39,36 @@ def test_shards_hold_every_close_pair(spark):
     assert links == {(k, k + 40) for k in range(40)}
 
 
+def test_large_shards_are_split_without_losing_links(spark):
+    rng = np.random.default_rng(4)
+    # all agree on 32 bits, and many are near each other
+    values = sorted({int(x) << 32 | 77 for x in rng.integers(0, 1 << 9, 150)} | {int(x) << 40 | 77 for x in rng.integers(0, 1 << 9, 150)})
+    rows = spark.createDataFrame([(v, k) for k, v in enumerate(values)], "fingerprint long, node long")
+
+    def groups(links):
+        label = list(range(len(values)))
+        for _ in values:
+            before = list(label)
+            for a, b in links:
+                label[a] = label[b] = min(label[a], label[b])
+            if before == label:
+                return label
+
+    near = [(a, b) for b, y in enumerate(values) for a, x in enumerate(values[:b]) if (x ^ y).bit_count() <= 2]
+    for largest in (10, 1000):
+        links = {tuple(r) for r in simhash.close_links(rows, largest=largest).collect()}
+        assert all((values[a] ^ values[b]).bit_count() <= 2 for a, b in links)
+        assert groups(links) == groups(near)
+
+
+def test_fingerprint_bits_are_majorities():
+    text = "The cat\tsat on  THE mat, the cat sat On it \u0130"
+    words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text))
+    hashes = [xxhash.xxh64(" ".join(words[k : k + 3]), seed=42).intdigest() for k in range(len(words) - 2)]
+    expected = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+    assert simhash.simhash(text) == expected
+
+
 def _without_repeats(texts, size=35):
     own = [WORD.findall(t or "") for t in texts]
     seen = Counter(tuple(w[k : k + size]) for w in own for k in range(len(w) - size + 1))
@@ -71,6 +102,20 @@ def test_edits_take_the_next_document(spark):
     assert minhash.fingerprint_edits(docs.limit(0)).count() == 0
 
 
+def test_edits_do_not_depend_on_batches(spark):
+    texts = {k: f"{_text(k, 30)} é" for k in range(40)} | {40: None, 41: ""}
+    docs = spark.createDataFrame([*texts.items(), (7, texts[7])], "doc_id long, text string")
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    whole = sorted(minhash.fingerprint_edits(docs).collect())
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1")
+    try:
+        single = sorted(minhash.fingerprint_edits(docs).collect())
+    finally:
+        spark.conf.set(setting, before)
+    assert len(whole) == 43 and single == whole
+
+
 def test_minhash_groups_similar_texts(spark):
     long = _text(8, 400)
     texts = [long, long + " more", long, _text(9, 400), None, ""]
