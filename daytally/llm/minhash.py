@@ -13,7 +13,6 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +67,8 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
 
     Documents are dealt out in ranges of doc_id.  Each range also gets a copy of
     the first row of the range that follows it, so none needs another's rows.
+    Spark sorts a range, and its rows are read in a stream: a task holds one
+    batch of texts at a time, however large the range.
     """
     parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = [k / parts for k in range(1, parts)]
@@ -92,31 +93,39 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
         # a copy for another range is marked by a negative number
         return pd.Series([[p, -1 - hosts[k]] if heads[k] == i else [p] for p, k, i in zip(own, at, ids)])
 
-    def compute(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("place", "descending"), ("doc_id", "descending"), ("text", "descending")])
-        n = pc.sum(pc.greater_equal(table["place"], 0)).as_py() or 0
-        # the rows of this range, then the first of the next one
-        ids = table["doc_id"][:n]
-        texts = [t or "" for t in table["text"][: n + 1].to_pylist()]
-        edited = [_edited(a, b) for a, b in zip(texts, texts[1:])]
-        plain, changed = pa.array(texts, pa.large_string()), pa.array(edited, pa.large_string())
-        own = np.concatenate([signatures(plain[a:b]) for a, b in slices(plain)])
-        other = np.concatenate([np.zeros((0, VALUES), np.uint32), *(signatures(changed[a:b]) for a, b in slices(changed))])
-        return pa.table(
-            {
-                "doc_id": ids,
-                "n_chars": pa.array([len(t) for t in texts[:n]], pa.int64()),
-                "edited_sha256": pa.array([hashlib.sha256(t.encode()).hexdigest() for t in edited], pa.string()),
-                "fingerprint": pa.array(as_text(own[:n]), pa.string()),
-                "edited_fingerprint": pa.array(as_text(other), pa.string()),
-                "near_edited": likeness(own[:n], other),
-                "near_next": likeness(own[:n], own[1 : n + 1]),
-            }
-        )
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            # the last row so far still waits for the one that follows it
+            rows = pa.Table.from_batches([batch] if last is None else [last, batch])
+            last = batch.slice(len(batch) - 1) if len(batch) else last
+            part, place = np.asarray(rows["part"]), np.asarray(rows["place"])
+            own = np.flatnonzero((part[:-1] == part[1:]) & (place[:-1] >= 0))
+            texts = [t or "" for t in rows["text"].to_pylist()]
+            edited = [_edited(texts[k], texts[k + 1]) for k in own]
+            plain, changed = pa.array(texts, pa.large_string()), pa.array(edited, pa.large_string())
+            none = np.zeros((0, VALUES), np.uint32)
+            prints = np.concatenate([none, *(signatures(plain[a:b]) for a, b in slices(plain))])
+            other = np.concatenate([none, *(signatures(changed[a:b]) for a, b in slices(changed))])
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "doc_id": rows["doc_id"].take(pa.array(own)).combine_chunks(),
+                    "n_chars": pa.array([len(texts[k]) for k in own], pa.int64()),
+                    "edited_sha256": pa.array([hashlib.sha256(t.encode()).hexdigest() for t in edited], pa.string()),
+                    "fingerprint": pa.array(as_text(prints[own]), pa.string()),
+                    "edited_fingerprint": pa.array(as_text(other), pa.string()),
+                    "near_edited": likeness(prints[own], other),
+                    "near_next": likeness(prints[own], prints[own + 1]),
+                }
+            )
 
     placed = docs.select("doc_id", "text", F.explode(places("doc_id")).alias("place"))
     part = F.when(F.col("place") < 0, -1 - F.col("place")).otherwise(F.col("place"))
-    return placed.groupBy(part.alias("part")).applyInArrow(
+    # the rows of a range, then the first of the next one
+    in_order = placed.withColumn("part", part).repartition("part").sortWithinPartitions(
+        "part", F.desc("place"), F.desc("doc_id"), F.desc("text")
+    )
+    return in_order.mapInArrow(
         compute,
         "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
         "edited_fingerprint string, near_edited double, near_next double",
