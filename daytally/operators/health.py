@@ -8,7 +8,8 @@ and rounds once after aggregation.
 Plan shape: parse and validate row by row (narrow), then place the accepted
 samples by subject and day, once.  Dropping repeated ``(export_id, seq)``
 copies, reducing per metric and pivoting to one row per day all work on that
-placement, so the rollup has a single exchange.
+placement, so the rollup has a single exchange.  Its number of tasks follows
+the number of records, since all these steps hold a task's samples in memory.
 """
 
 from __future__ import annotations
@@ -52,6 +53,9 @@ DEFAULT_CATALOGUE: tuple[Metric, ...] = (
 # is greedy, so everything up to the last "TypeIdentifier" goes.
 TYPE_PREFIX_RE = r"(?d)^HK.*TypeIdentifier(.+)$"
 
+# About how many records a task is given when samples are placed by subject and day.
+RECORDS_PER_TASK = 100_000
+
 # Tags an export root is expected to hold as direct children.
 EXPECTED_TAGS = ("Record", "ActivitySummary", "Workout", "Export", "ExportDate", "Me")
 
@@ -130,21 +134,27 @@ def checked_records(records: DataFrame, catalogue=DEFAULT_CATALOGUE, *more: Colu
     )
 
 
-def samples_of(checked: DataFrame) -> DataFrame:
+def samples_of(checked: DataFrame, n_records: int | None = None) -> DataFrame:
     """The accepted samples among :func:`checked_records`, one row per distinct
     ``(export_id, seq)``, placed by subject and day.
 
     The value is in the column number as a double and in those of
     :data:`~daytally.functions.numbers.PARTS` for exact sums.
+
+    Samples are spread over one task for every ``RECORDS_PER_TASK`` of
+    ``n_records``, so that a task's memory doesn't grow with the table.  Without
+    that number the rows of ``checked`` are counted, which is cheap for a stored table.
     """
-    placed = checked.where(F.col("reason").isNull()).drop("type", "reason").repartition("subject_id", "day").distinct()
+    n_tasks = -(-(checked.count() if n_records is None else n_records) // RECORDS_PER_TASK)
+    accepted = checked.where(F.col("reason").isNull()).drop("type", "reason")
+    placed = accepted.repartition(max(n_tasks, 1), "subject_id", "day").distinct()
     text = strip_ws("value")
     return placed.select(*[c for c in placed.columns if c != "value"], text.try_cast("double").alias("number"), *exact_parts(text))
 
 
 def accepted_samples(records: DataFrame, catalogue=DEFAULT_CATALOGUE, *more: Column) -> DataFrame:
-    """Accepted catalogue samples of ``records``; see :func:`samples_of`."""
-    return samples_of(checked_records(records, catalogue, *more).where(F.col("reason").isNull()))
+    """Accepted catalogue samples of ``records``, which are counted first; see :func:`samples_of`."""
+    return samples_of(checked_records(records, catalogue, *more).where(F.col("reason").isNull()), records.count())
 
 
 def reduce_daily(samples: DataFrame, catalogue=DEFAULT_CATALOGUE) -> DataFrame:

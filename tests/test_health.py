@@ -154,3 +154,11 @@ def test_rollup_job_clears_a_subject_without_accepted_records(spark, tmp_path):
     assert [r.StepCount for r in run_daily_rollup(spark, two, str(out)).collect()] == [100]
     rejects = quarantine_table(spark, str(out)).read().collect()
     assert [(r.subject_id, r.reason) for r in rejects] == [(1, "bad_value")]
+
+
+@pytest.mark.parametrize("job", [H.accepted_samples, H.daily_long, H.daily_rollup])
+def test_tasks_follow_the_number_of_records(spark, monkeypatch, job):
+    monkeypatch.setattr(H, "RECORDS_PER_TASK", 10)
+    days = [f"2024-{1 + i % 12:02d}-{1 + i % 28:02d} 08:00:00" for i in range(205)]
+    records = _records(spark, [(i, P + "StepCount", day, "1") for i, day in enumerate(days)])
+    assert job(records).rdd.getNumPartitions() == 21

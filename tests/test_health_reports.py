@@ -37,6 +37,13 @@ def test_source_overlap_counts_each_second_once(spark):
     ]
 
 
+def test_overlap_tasks_follow_the_number_of_records(spark, monkeypatch):
+    monkeypatch.setattr(H, "RECORDS_PER_TASK", 10)
+    times = [f"2024-03-{1 + i % 28:02d} 08:00:{i % 50:02d} +0000" for i in range(205)]
+    records = spark.createDataFrame([_rec(i, "StepCount", t, t, "1") for i, t in enumerate(times)], SCHEMA)
+    assert R.source_overlap(records).rdd.getNumPartitions() == 21
+
+
 def test_totals_keep_very_large_and_very_small_values(spark):
     steps, km = "HKQuantityTypeIdentifierStepCount", "HKQuantityTypeIdentifierDistanceWalkingRunning"
     day = "2024-03-01 08:00:00 +0000"
