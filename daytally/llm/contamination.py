@@ -17,6 +17,8 @@ from daytally.llm.storage import tabled
 WINDOW = 10
 #: terms whose lists are intersected first
 RAREST = 2
+#: binary logarithm of the number of marks, a bit each, that `probably_among` broadcasts
+MARKS = 24
 
 _APART = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: stands behind the last word of a text, so that its place tells the number of words
@@ -61,6 +63,20 @@ def windows_of(items: DataFrame, size: int = WINDOW) -> DataFrame:
     return items.select("item_id", words.alias("words")).where(n > 0).select("item_id", F.explode(runs).alias("terms"))
 
 
+def probably_among(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows whose doc is in `docs`, and few others.
+
+    Each doc of `docs` sets one of 2^`MARKS` marks.  They are broadcast as 64-bit words, a few MB
+    however many documents there are, so that rows can be left out before a shuffle.  The more
+    docs there are, the more other rows stay.
+    """
+    mark = F.shiftrightunsigned("doc", 64 - MARKS)
+    word, bit = F.shiftright(mark, 6), mark.bitwiseAND(63).cast("int")
+    set_bit = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    words = docs.groupBy(word.alias("word")).agg(F.bit_or(set_bit).alias("marks"))
+    return rows.withColumn("word", word).join(F.broadcast(words), "word").where(F.getbit("marks", bit) == 1).drop("word", "marks")
+
+
 def find_phrases(index: DataFrame, phrases: DataFrame, slack: int = 0) -> DataFrame:
     """doc, phrase and start: where each phrase occurs in the documents, once each.
 
@@ -96,7 +112,7 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slack: int = 0) -> DataFr
     width = 2 * slack + 1
     near = F.sequence(F.floor((F.col("at") - slack) / width), F.floor((F.col("at") + slack) / width))
     left = left.withColumn("cell", F.explode(near))
-    within = index.join(first.select("doc").distinct(), "doc", "left_semi").withColumn("cell", F.floor(F.col("pos") / width))
+    within = probably_among(index, first).withColumn("cell", F.floor(F.col("pos") / width))
     found = left.join(within.select("doc", "term", "cell", "pos"), ["doc", "term", "cell"])
     return whole(found.where(F.abs(F.col("pos") - F.col("at")) <= slack), F.col("length")).select("doc", "phrase", "start", "length")
 

@@ -7,6 +7,7 @@ from hashlib import sha256
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from daytally.llm import contamination, fill_in_middle, importance
 
@@ -125,3 +126,10 @@ def test_draw_matches_brute_force(spark, longest):
 def test_draw_from_nothing(spark):
     empty = spark.createDataFrame([], KIND)
     assert importance.draw_like_target(empty, empty).count() == 0
+
+
+def test_postings_of_other_documents_are_left_out_before_the_lookup(spark):
+    rows = spark.range(100_000).select(F.xxhash64("id").alias("doc"), "id")
+    kept = contamination.probably_among(rows, rows.where("id % 100 = 0"))
+    assert kept.where("id % 100 = 0").count() == 1000
+    assert kept.count() < 1100
