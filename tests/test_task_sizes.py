@@ -44,3 +44,8 @@ def tasks(job, capsys):
 
 def test_deduplicated_totals(records, capsys):
     assert tasks(R.deduplicated_totals(records), capsys) == {21}
+
+
+def test_weekly_review(spark, records, capsys):
+    others = [spark.createDataFrame([], SCHEMAS[name]) for name in ("runs", "coding_sessions", "bookmarks")]
+    assert tasks(A.weekly_review(H.daily_rollup(records), *others), capsys) == {21}
