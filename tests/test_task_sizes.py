@@ -49,3 +49,7 @@ def test_deduplicated_totals(records, capsys):
 def test_weekly_review(spark, records, capsys):
     others = [spark.createDataFrame([], SCHEMAS[name]) for name in ("runs", "coding_sessions", "bookmarks")]
     assert tasks(A.weekly_review(H.daily_rollup(records), *others), capsys) == {21}
+
+
+def test_csv_lines(records, capsys):
+    assert tasks(H.daily_csv_lines(H.daily_rollup(records)), capsys) == {21}
