@@ -53,3 +53,8 @@ def test_weekly_review(spark, records, capsys):
 
 def test_csv_lines(records, capsys):
     assert tasks(H.daily_csv_lines(H.daily_rollup(records)), capsys) == {21}
+
+
+def test_stored_rollup(spark, records, placed, tmp_path):
+    run_daily_rollup(spark, records, str(tmp_path))
+    assert max(placed) == 21
