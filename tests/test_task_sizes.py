@@ -58,3 +58,10 @@ def test_csv_lines(records, capsys):
 def test_stored_rollup(spark, records, placed, tmp_path):
     run_daily_rollup(spark, records, str(tmp_path))
     assert max(placed) == 21
+
+
+def test_stream(spark, records, placed, tmp_path):
+    records.write.parquet(f"{tmp_path}/landed")
+    landed = spark.readStream.schema(records.schema).parquet(f"{tmp_path}/landed")
+    start_daily_stream(DailyStore(spark, f"{tmp_path}/store"), landed, f"{tmp_path}/checkpoint").awaitTermination()
+    assert placed[-1] == 21
