@@ -65,3 +65,11 @@ def test_stream(spark, records, placed, tmp_path):
     landed = spark.readStream.schema(records.schema).parquet(f"{tmp_path}/landed")
     start_daily_stream(DailyStore(spark, f"{tmp_path}/store"), landed, f"{tmp_path}/checkpoint").awaitTermination()
     assert placed[-1] == 21
+
+
+def test_merge(spark, records, placed, tmp_path):
+    store = DailyStore(spark, str(tmp_path))
+    store.merge(records.where("seq < 100"), "earlier")
+    store.merge(records.where("seq >= 100"), "later")
+    # the days of the later batch are made from the samples of both
+    assert placed[-2:] == [10, 21]
