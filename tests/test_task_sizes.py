@@ -73,3 +73,7 @@ def test_merge(spark, records, placed, tmp_path):
     store.merge(records.where("seq >= 100"), "later")
     # the days of the later batch are made from the samples of both
     assert placed[-2:] == [10, 21]
+
+
+def test_monthly_report(records, capsys):
+    assert tasks(R.monthly_report(H.daily_rollup(records)), capsys) == {21}
