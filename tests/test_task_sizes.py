@@ -77,3 +77,7 @@ def test_merge(spark, records, placed, tmp_path):
 
 def test_monthly_report(records, capsys):
     assert tasks(R.monthly_report(H.daily_rollup(records)), capsys) == {21}
+
+
+def test_daily_long(records, capsys):
+    assert tasks(H.daily_long(records), capsys) == {21}
