@@ -239,10 +239,13 @@ def observed_days(records: DataFrame, catalogue=DEFAULT_CATALOGUE) -> DataFrame:
     )
 
 
-def daily_csv_lines(daily: DataFrame, catalogue=DEFAULT_CATALOGUE) -> DataFrame:
+def daily_csv_lines(daily: DataFrame, catalogue=DEFAULT_CATALOGUE, subjects: DataFrame | None = None) -> DataFrame:
     """Render a daily table as CSV lines per subject: ``line_no`` 1 is the
     header, then one line per day in date order.
 
+    ``subjects`` names those who get a header, also without any day; by default
+    they are the subjects of ``daily``.
+
     Null is an empty cell, whole-number metrics have no decimal point, n-decimal
     metrics show exactly n decimals, and unrounded metrics show the shortest
     text that reads back as the same double.  The per-subject numbering window
@@ -268,7 +271,7 @@ def daily_csv_lines(daily: DataFrame, catalogue=DEFAULT_CATALOGUE) -> DataFrame:
         (F.row_number().over(w) + 1).cast("int").alias("line_no"),
         F.concat_ws(",", *cells).alias("line"),
     )
-    return csv_headers(daily, catalogue).unionByName(body)
+    return csv_headers(daily if subjects is None else subjects, catalogue).unionByName(body)
 
 
 def csv_headers(subjects: DataFrame, catalogue=DEFAULT_CATALOGUE) -> DataFrame:

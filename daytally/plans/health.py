@@ -57,9 +57,7 @@ def run_daily_rollup(
         daily = with_bucket(H.pivot_daily(H.reduce_daily(H.samples_of(checked))), "subject_id")
         stored = daily_table(spark, out_dir).replace(daily, given, ["subject_id"])
     daily = stored.join(given, ["subject_id", "bucket"], "left_semi").select("subject_id", "Date", *names)
-    without_days = given.join(daily, "subject_id", "left_anti")
-    lines = H.daily_csv_lines(daily).unionByName(H.csv_headers(without_days))
-    write_text_files(lines, f"{out_dir}/csv", "subject_id", "line_no")
+    write_text_files(H.daily_csv_lines(daily, subjects=given), f"{out_dir}/csv", "subject_id", "line_no")
     return daily
 
 

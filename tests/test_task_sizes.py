@@ -7,6 +7,7 @@ import pytest
 from daytally.operators import activity as A
 from daytally.operators import health as H
 from daytally.operators import health_reports as R
+from daytally.plans import health
 from daytally.plans.health import run_daily_rollup
 from daytally.sources.tables import SCHEMAS
 from daytally.streaming.daily_store import DailyStore, start_daily_stream
@@ -60,6 +61,16 @@ def test_stored_rollup(spark, records, placed, tmp_path):
     assert max(placed) == 21
 
 
+def test_csv_files_of_stored_rollup_read_the_days_once(spark, records, monkeypatch, capsys, tmp_path):
+    """Finding out who gets a header must not bring all days' subjects together."""
+    lines = []
+    monkeypatch.setattr(health, "write_text_files", lambda df, *_: lines.append(df))
+    run_daily_rollup(spark, records, str(tmp_path))
+    capsys.readouterr()
+    lines[0].explain()
+    assert capsys.readouterr().out.count("FileScan parquet") == 1
+
+
 def test_stream(spark, records, placed, tmp_path):
     records.write.parquet(f"{tmp_path}/landed")
     landed = spark.readStream.schema(records.schema).parquet(f"{tmp_path}/landed")
