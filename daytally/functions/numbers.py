Daily health values: read each sample's text once

Symptom: health_daily_upsert spends nearly half of its CPU on reducing samples to days, and a merge repeats that for all stored samples of the months it touches.
Evidence: Spark merged the number columns into the output of the step that drops copies, where nothing is shared, so one value was stripped nine times and parsed again for each column. Means recomputed their total as often.
Fix: The stripped text and the total are columns of their own, which all later columns read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1496 -> 1192 s, shuffle 2.48 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.41 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6419 -> 4927 s, shuffle 15.15 -> 15.15 GB, spill 0.00 -> 0.00 GB, read 8.25 -> 8.20 GB, longest task 33 -> 34 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1417 -> 1200 s, shuffle 2.44 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.45 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -63,12 +63,15 @@ def whole_total(whole: Column | str, part: Column | str, huge: Column | str) ->
     return F.when(col_(huge).isNull(), F.coalesce(*[F.bround(d, 0).try_cast("long") for d in _decimals(whole, part)]))
 
 
-def whole_mean(whole: Column | str, part: Column | str, huge: Column | str, count: Column | str) -> Column:
+def whole_mean(
+    whole: Column | str, part: Column | str, huge: Column | str, count: Column | str, total: Column | str | None = None
+) -> Column:
     """The mean over ``count`` as a whole number, half to even; NULL beyond 64 bits.
 
     Next to the middle of two whole numbers, where a double could mislead, the exact sums decide.
+    ``total`` is what :func:`total_of` gives, where a column has it already: the mean is used several times.
     """
-    mean = total_of(whole, part, huge) / col_(count)
+    mean = (total_of(whole, part, huge) if total is None else col_(total)) / col_(count)
     below = F.floor(mean)
     # twice the total against twice what it would be in the middle
     over = (col_(whole) * 2 - (below * 2 + 1) * col_(count)).cast("decimal(10,0)") + (col_(part) + col_(part))

@@ -148,8 +148,10 @@ def samples_of(checked: DataFrame, n_records: int | None = None) -> DataFrame:
     n_tasks = -(-(checked.count() if n_records is None else n_records) // RECORDS_PER_TASK)
     accepted = checked.where(F.col("reason").isNull()).drop("type", "reason")
     placed = accepted.repartition(max(n_tasks, 1), "subject_id", "day").distinct()
-    text = strip_ws("value")
-    return placed.select(*[c for c in placed.columns if c != "value"], text.try_cast("double").alias("number"), *exact_parts(text))
+    # a column of its own, so that the text is stripped and read once for all that is made from it
+    placed = placed.withColumn("value", strip_ws("value"))
+    others = [c for c in placed.columns if c != "value"]
+    return placed.select(*others, F.col("value").try_cast("double").alias("number"), *exact_parts("value"))
 
 
 def accepted_samples(records: DataFrame, catalogue=DEFAULT_CATALOGUE, *more: Column) -> DataFrame:
@@ -176,14 +178,15 @@ def reduce_daily(samples: DataFrame, catalogue=DEFAULT_CATALOGUE) -> DataFrame:
         F.sum("duration_s").alias("duration_sum"),
         F.max_by(F.struct("number", "duration_s"), F.struct("tod_ns", "export_id", "seq")).alias("pick"),
     )
+    g = g.withColumn("total", total_of(*PARTS))
     is_last = F.col("metric").isin(lasts)
     is_mean = F.col("metric").isin(means)
     return g.select(
         "subject_id",
         "day",
         "metric",
-        F.when(is_last, F.col("pick.number")).otherwise(total_of(*PARTS) / F.when(is_mean, F.col("n_samples")).otherwise(1)).alias("value"),
-        F.when(is_mean, whole_mean(*PARTS, "n_samples")).when(~is_last, whole_total(*PARTS)).alias("rounded"),
+        F.when(is_last, F.col("pick.number")).otherwise(F.col("total") / F.when(is_mean, F.col("n_samples")).otherwise(1)).alias("value"),
+        F.when(is_mean, whole_mean(*PARTS, "n_samples", "total")).when(~is_last, whole_total(*PARTS)).alias("rounded"),
         "n_samples",
         F.when(is_last, F.col("pick.duration_s")).otherwise(F.col("duration_sum")).alias("duration_s"),
     )

@@ -67,6 +67,22 @@ def test_daily_long_durations(spark):
     assert long[("2024-03-01", "BodyMass")].n_samples == 3
 
 
+def test_text_of_a_sample_is_stripped_once(spark, tmp_path, capsys):
+    H.checked_records(_records(spark, ROLLUP_CASE)).write.parquet(f"{tmp_path}/checked")
+    H.samples_of(spark.read.parquet(f"{tmp_path}/checked")).explain("formatted")
+    assert capsys.readouterr().out.count("regexp_replace(value") == 1
+
+
+def test_odd_values_and_copies(spark):
+    values = [" 1e3\n", "\u00a0.5", "1e400", None, ""]  # made up for the test
+    records = _records(spark, [(i, P + "HeartRate", "2024-03-01 08:00:00", v) for i, v in enumerate(values)])
+    records = records.unionByName(records).unionByName(records.withColumn("subject_id", F.lit(None).cast("long")))
+    long = {r.subject_id: (r.value, r.n_samples, r.duration_s) for r in H.daily_long(records).collect()}
+    assert long == {1: (500.25, 2, 1200), None: (500.25, 2, 1200)}
+    assert {r.subject_id: r.HeartRate for r in H.daily_rollup(records).collect()} == {1: 500, None: 500}
+    assert H.daily_long(records.limit(0)).collect() == []
+
+
 def test_last_value_uses_wall_clock(spark):
     rows = [
         (1, 10, 0, P + "BodyMass", "s", None, None, None, "x", "2024-03-01 21:00:00 +0800", "2024-03-01 21:00:00 +0800", "60"),
