Daily CSV lines: make the rollup once for files and result

Symptom: health_daily_csv takes 2,170 CPU seconds per GB of records, several times what one rollup needs.
Evidence: The returned lines were not stored, so writing the files ran the whole rollup and reading the result ran it again. Each time the headers parsed all records once more to find the subjects: 12.2 million rows read for 2.4 million records.
Fix: The daily table is kept while its lines are made, and the lines are stored. Files and result are read from them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2187 -> 1033 s, shuffle 2.29 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 0.75 GB, longest task 31 -> 34 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 10926 -> 3949 s, shuffle 14.67 -> 7.52 GB, spill 0.00 -> 0.00 GB, read 9.65 -> 4.59 GB, longest task 42 -> 49 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 2259 -> 755 s, shuffle 2.27 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 0.72 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -79,8 +79,15 @@ def health_record_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def health_daily_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CSV lines of each subject's daily rollup (header, then days in order),
-    also written as one file per subject."""
-    lines = H.daily_csv_lines(H.daily_rollup(read_table(spark, tables_dir, "health_records")))
+    also written as one file per subject.
+
+    The rollup and its lines are stored as soon as they are made, since headers,
+    files and the caller each read them."""
+    stored = run_dir(spark, "health-csv-lines")
+    with scratch_table(H.daily_rollup(read_table(spark, tables_dir, "health_records"))) as daily:
+        lines = H.daily_csv_lines(daily)
+        lines.write.parquet(stored)
+    lines = spark.read.schema(lines.schema).parquet(stored)
     write_text_files(lines, run_dir(spark, "health-csv"), "subject_id", "line_no")
     return lines
 

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daytally.operators import health as H
+from daytally.plans import health
 from daytally.plans.sql import load_sql
 from tests.conftest import duck_rows, same_rows
 
@@ -83,6 +84,25 @@ def test_odd_values_and_copies(spark):
     assert H.daily_long(records.limit(0)).collect() == []
 
 
+def test_csv_job_reads_no_record_twice(spark, tmp_path, monkeypatch, capsys):
+    """Files and result both come from stored lines, not from another rollup."""
+    records = _records(spark, ROLLUP_CASE)
+    records = records.unionByName(records).unionByName(records.withColumn("subject_id", F.lit(None).cast("long")))
+    records.write.parquet(f"{tmp_path}/some/health_records.parquet")
+    records.limit(0).write.parquet(f"{tmp_path}/none/health_records.parquet")
+    written = []
+    monkeypatch.setattr(health, "write_text_files", lambda lines, *_: written.append(lines))
+    result = health.health_daily_csv(spark, f"{tmp_path}/some")
+    for lines in (*written, result):
+        capsys.readouterr()
+        lines.explain()
+        plan = capsys.readouterr().out
+        assert plan.count("FileScan parquet") == 1 and "Aggregate" not in plan
+        assert same_rows(lines.collect(), H.daily_csv_lines(H.daily_rollup(records)).collect())
+    assert len(written) == 1 and result.count() == 8
+    assert health.health_daily_csv(spark, f"{tmp_path}/none").collect() == []
+
+
 def test_last_value_uses_wall_clock(spark):
     rows = [
         (1, 10, 0, P + "BodyMass", "s", None, None, None, "x", "2024-03-01 21:00:00 +0800", "2024-03-01 21:00:00 +0800", "60"),
