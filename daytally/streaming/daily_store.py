@@ -60,11 +60,13 @@ class DailyStore:
             write_partitioned(rejects.withColumn("batch", F.lit(str(batch_id))), f"{self.state_dir}/quarantine", ["batch"])
 
             new = checked.where(F.col("reason").isNull())
-            touched = self.samples.folder_names(new)
             parts = self.samples.manifest()[1]
-            crowded = {name for name in touched if len(parts.get(name, ())) >= self.most_parts}
+            full = {name for name, versions in parts.items() if len(versions) >= self.most_parts}
+            # the batch is looked through for its folders only when one may have to be written back as one
+            crowded = full & self.samples.folder_names(new) if full else full
             merged = new.unionByName(self.samples.read(crowded)).distinct() if crowded else new
-            self.samples.write(merged, replaced=crowded)
+            written = self.samples.write(merged, replaced=crowded)
+            touched = {name for name, versions in written.items() if versions != parts.get(name)}
         reduced = H.reduce_daily(H.samples_of(self.samples.read(touched).drop(*FOLDERS)), self.catalogue)
         self.table.write(self._with_folders(H.pivot_daily(reduced, self.catalogue), "Date"), replaced=touched)
 
